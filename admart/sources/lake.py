@@ -91,12 +91,17 @@ class Lake:
         writer.parquet(target)
         return self.read(name, schema=df.schema)
 
-    def read(self, name: str, schema=None) -> DataFrame:
-        """The current version of a table (or a plain Parquet folder written by ``append``)."""
+    def read(self, name: str, schema=None, merge_schema: bool = False) -> DataFrame:
+        """The current version of a table (or a plain Parquet folder written by ``append``).
+
+        With ``merge_schema``, files written before a column was added read it as NULL.
+        """
         location = self.current_version(name) or self.table_path(name)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
+        if merge_schema:
+            reader = reader.option("mergeSchema", "true")
         return reader.parquet(location)
 
     # -- append-only and partition-level writes ---------------------------------------
@@ -122,7 +127,7 @@ class Lake:
         staged = self.spark.read.schema(df.schema).parquet(staged_path)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(location))
-        return self.read(name, schema=df.schema)
+        return self.read(name, merge_schema=True)
 
 
 def partition_key(c) -> "F.Column":
