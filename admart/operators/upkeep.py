@@ -99,3 +99,21 @@ def file_range_profile(df_with_file: DataFrame, column: str, value) -> DataFrame
     return prof.select(
         F.regexp_extract("_file", r"([^/]+)$", 1).alias("file_name"), "row_count", "min_value", "max_value",
         F.coalesce((F.col("min_value") <= v) & (v <= F.col("max_value")), F.lit(False)).alias("may_contain"))
+
+
+def compaction_layout(df: DataFrame, rows_per_file: int, part: str) -> DataFrame:
+    """Rows arranged so each ``part`` value is written as about rows / rows_per_file files.
+
+    Every partition value gets ceil(rows / rows_per_file) hash buckets and the
+    shuffle is on (value, bucket): a task holds about one file's worth of rows,
+    so a large day is spread over many tasks while its file count stays
+    bounded. The per-value counts are one row per partition value, a table
+    bounded by the partition calendar, and are broadcast.
+    """
+    counts = (df.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
+              .select(part, F.greatest(F.ceil(F.col("_n") / F.lit(rows_per_file)), F.lit(1)).alias("_files")))
+    total = counts.agg(F.sum("_files").alias("t")).first()["t"] or 1
+    keyed = df.join(F.broadcast(counts), part)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_files"))
+    return (keyed.withColumn("_bucket", bucket).repartition(int(total), part, "_bucket")
+            .drop("_files", "_bucket").select(*df.columns))
