@@ -42,20 +42,25 @@ def upsert(target: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
 
 
 def rewrite_partitions(target: DataFrame, new_rows: DataFrame, key: str, part: str,
-                       replaced_keys: DataFrame | None = None) -> DataFrame:
-    """Next state of every partition an upsert changes; untouched partitions are not read again.
+                       replaced_keys: DataFrame | None = None,
+                       parts: list | None = None) -> tuple[DataFrame, list]:
+    """Next state of every partition an upsert changes, and the list of those partitions.
 
     ``replaced_keys`` (default: the keys of ``new_rows``) lose their old rows;
     keys among them without a new row are thereby deleted. A partition is
     touched when it receives a new row or holds an old row of a replaced key
-    (a key whose date moved leaves its old partition). Keys match NULL-safely.
+    (a key whose date or status moved leaves its old partition). Callers that
+    already know the touched partitions pass ``parts`` and skip the lookup.
+    The partition list is bounded by the partition column's calendar, so it is
+    collected and used as a literal filter that prunes the scan.
     """
     keys = (replaced_keys if replaced_keys is not None else new_rows.select(key)).select(key).distinct()
-    old_parts = target.join(keys, target[key].eqNullSafe(keys[key]), "left_semi").select(part)
-    parts = old_parts.unionByName(new_rows.select(part)).distinct()
-    in_parts = target.join(parts, part, "left_semi")
+    if parts is None:
+        old_parts = target.join(keys, target[key].eqNullSafe(keys[key]), "left_semi").select(part)
+        parts = [r[0] for r in old_parts.unionByName(new_rows.select(part)).distinct().collect()]
+    in_parts = target.filter(F.col(part).isin(parts))
     kept = in_parts.join(keys, in_parts[key].eqNullSafe(keys[key]), "left_anti")
-    return kept.unionByName(new_rows, allowMissingColumns=True)
+    return kept.unionByName(new_rows, allowMissingColumns=True), parts
 
 
 def reject_repeated_keys(source: DataFrame, key: str) -> None:

@@ -53,9 +53,9 @@ def campaign_merge_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     source = _campaigns_stamped_by(bronze, MERGE_CUTOFF, True, AT)
     I.reject_repeated_keys(source, "campaign_id")
     current = lake.read(name)
-    rows = I.rewrite_partitions(current, source.withColumn("status_part", partition_key("status")),
-                                "campaign_id", "status_part")
-    return lake.replace_partitions(rows.select(*current.columns), name, ["status_part"]).drop("status_part")
+    rows, parts = I.rewrite_partitions(current, source.withColumn("status_part", partition_key("status")),
+                                       "campaign_id", "status_part")
+    return lake.replace_partitions(rows.select(*current.columns), name, ["status_part"], parts).drop("status_part")
 
 
 def campaign_update_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -112,8 +112,8 @@ def backfill_performance(lake: Lake, name: str, bronze: DataFrame, dates: list[s
                .select(*cleaning.PERFORMANCE_COLUMNS, cleaning.stamp(at).alias("_silver_processed_at"))
                .withColumn("metric_month", month_key("date")))
     current = lake.read(name)
-    rows = I.rewrite_partitions(current, rebuilt, "performance_id", "metric_month", replaced_keys=touched)
-    return lake.replace_partitions(rows.select(*current.columns), name, ["metric_month"]).drop("metric_month")
+    rows, parts = I.rewrite_partitions(current, rebuilt, "performance_id", "metric_month", replaced_keys=touched)
+    return lake.replace_partitions(rows.select(*current.columns), name, ["metric_month"], parts).drop("metric_month")
 
 
 def performance_ingest_date_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -165,8 +165,8 @@ def load_fact_incremental(lake: Lake, name: str, metrics: DataFrame, built_at) -
         .withColumn("perf_month", month_key("performance_date"))
     if target is None:
         return lake.publish(new, name, ["perf_month"]).drop("perf_month")
-    rows = I.rewrite_partitions(target, new, "performance_id", "perf_month")
-    return lake.replace_partitions(rows, name, ["perf_month"]).drop("perf_month")
+    rows, parts = I.rewrite_partitions(target, new, "performance_id", "perf_month")
+    return lake.replace_partitions(rows, name, ["perf_month"], parts).drop("perf_month")
 
 
 def fact_performance_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ Three write styles cover every layer:
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSIONS = "_versions"
+# Partition values that appear unescaped in folder names.
+_PLAIN_VALUE = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -113,11 +116,15 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.table_path(name))
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str],
+                           touched: list | None = None) -> DataFrame:
         """Rewrite only the partitions that ``df`` holds rows for, in the current version.
 
         ``df`` is first staged under the table so that the overwrite never reads
-        the files it replaces.
+        the files it replaces. ``touched`` lists every partition value the
+        change affects (single partition column); values with no row left are
+        overwritten as empty, so a row that moves out of a partition leaves no
+        stale copy behind.
         """
         location = self.current_version(name)
         if location is None:
@@ -127,6 +134,15 @@ class Lake:
         staged = self.spark.read.schema(df.schema).parquet(staged_path)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(location))
+        if touched:
+            (part,) = partition_by
+            written = {r[0] for r in staged.select(part).distinct().collect()}
+            data_schema = df.drop(part).schema
+            for value in sorted(set(touched) - written):
+                if value is None or not _PLAIN_VALUE.match(str(value)):
+                    raise ValueError(f"cannot empty partition {part}={value!r} in place")
+                empty = self.spark.createDataFrame([], data_schema)
+                empty.write.mode("overwrite").parquet(f"{location}/{part}={value}")
         return self.read(name, merge_schema=True)
 
 
