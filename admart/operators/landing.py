@@ -15,7 +15,8 @@ def read_raw_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
     is then picked by name, so feeds that order their columns differently load
     the same way. Empty fields read as NULL.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return raw.select(*[F.col(c).cast("string") for c in FEED_COLUMNS[feed]])
 
 

@@ -244,3 +244,22 @@ LEGACY_SILVER_KPIS_SQL = with_silver(
     f"{_legacy_sql('conversions', 'clicks', 4, 100)} AS cvr, {_legacy_sql('cost', 'clicks', 2)} AS cpc, "
     f"{_legacy_sql('cost', 'conversions', 2)} AS cpa FROM silver_performance")
 
+
+
+WAREHOUSE_SLICES = 8
+
+
+def warehouse_partitioned_read(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reload the warehouse copy of silver performance, then read it back in parallel key slices.
+
+    With a JDBC warehouse the slices become ranged queries on the key, one
+    per task; with the folder warehouse they are contiguous key ranges.
+    """
+    wh = FolderWarehouse(spark, run_folder(spark, "warehouse_partitioned_read") + "/warehouse")
+    report = reload_warehouse(wh, "performance", Inputs(spark, sf_dir).silver_performance)
+    if not report["reloaded"]:
+        raise RuntimeError("silver performance breaks the warehouse contract; nothing to read back")
+    return wh.partitioned_read("silver_performance", "performance_id", WAREHOUSE_SLICES)
+
+
+WAREHOUSE_PARTITIONED_READ_SQL = SILVER_PERFORMANCE_SQL
