@@ -72,10 +72,15 @@ def type_advertisers(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _dedup(typed: DataFrame, key: str, business: list[str], count_as: str | None = None) -> DataFrame:
-    """Newest version per typed key; ties on the business columns, then lineage."""
-    ordered = typed.select(key, TS, *[c for c in business if c != key],
-                           *[c for c in _lineage(typed) if c != TS])
+def _dedup(typed: DataFrame, key: str, business: list[str], count_as: str | None = None,
+           lineage: bool = False) -> DataFrame:
+    """Newest version per typed key; ties on the business columns, then lineage.
+
+    Lineage columns ride through the shuffle only when asked for: fields inside
+    the winning struct cannot be pruned by the optimizer afterwards.
+    """
+    extra = [c for c in _lineage(typed) if c != TS] if lineage else []
+    ordered = typed.select(key, TS, *[c for c in business if c != key], *extra)
     return dedup_latest(ordered, key, count_as=count_as)
 
 
@@ -85,17 +90,17 @@ CAMPAIGN_COLUMNS = ["campaign_id", "advertiser_id", "campaign_name", "campaign_t
 ADVERTISER_COLUMNS = ["advertiser_id", "advertiser_name", "industry", "country", "account_manager"]
 
 
-def latest_performance(bronze: DataFrame, count_as: str | None = None) -> DataFrame:
+def latest_performance(bronze: DataFrame, count_as: str | None = None, lineage: bool = False) -> DataFrame:
     """Typed, deduplicated but not yet validated performance rows."""
-    return _dedup(type_performance(bronze), "performance_id", PERFORMANCE_COLUMNS, count_as)
+    return _dedup(type_performance(bronze), "performance_id", PERFORMANCE_COLUMNS, count_as, lineage)
 
 
-def latest_campaigns(bronze: DataFrame, count_as: str | None = None) -> DataFrame:
-    return _dedup(type_campaigns(bronze), "campaign_id", CAMPAIGN_COLUMNS, count_as)
+def latest_campaigns(bronze: DataFrame, count_as: str | None = None, lineage: bool = False) -> DataFrame:
+    return _dedup(type_campaigns(bronze), "campaign_id", CAMPAIGN_COLUMNS, count_as, lineage)
 
 
-def latest_advertisers(bronze: DataFrame, count_as: str | None = None) -> DataFrame:
-    return _dedup(type_advertisers(bronze), "advertiser_id", ADVERTISER_COLUMNS, count_as)
+def latest_advertisers(bronze: DataFrame, count_as: str | None = None, lineage: bool = False) -> DataFrame:
+    return _dedup(type_advertisers(bronze), "advertiser_id", ADVERTISER_COLUMNS, count_as, lineage)
 
 
 # -- validation ------------------------------------------------------------------------
@@ -157,7 +162,7 @@ def standardize_campaigns(latest: DataFrame) -> DataFrame:
 
 def clean_campaigns(bronze: DataFrame, at, keep_lineage: bool = False) -> DataFrame:
     """One current row per campaign id, trimmed; nothing is filtered."""
-    latest = standardize_campaigns(latest_campaigns(bronze))
+    latest = standardize_campaigns(latest_campaigns(bronze, lineage=keep_lineage))
     extra = _lineage(latest) if keep_lineage else []
     return latest.select(*CAMPAIGN_COLUMNS, stamp(at).alias("_silver_processed_at"), *extra)
 
@@ -173,7 +178,7 @@ def standardize_advertisers(latest: DataFrame) -> DataFrame:
 
 def clean_advertisers(bronze: DataFrame, at, keep_lineage: bool = False) -> DataFrame:
     """One current row per advertiser id, standardised; nothing is filtered."""
-    latest = standardize_advertisers(latest_advertisers(bronze))
+    latest = standardize_advertisers(latest_advertisers(bronze, lineage=keep_lineage))
     extra = _lineage(latest) if keep_lineage else []
     return latest.select(*ADVERTISER_COLUMNS, stamp(at).alias("_silver_processed_at"), *extra)
 

@@ -10,6 +10,7 @@ against its high-water mark, so a rerun never duplicates a key.
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,6 +37,7 @@ FEEDS = ["advertisers", "campaigns", "performance"]
 @dataclass
 class RunResult:
     stages_done: list[str] = field(default_factory=list)
+    seconds: dict[str, float] = field(default_factory=dict)
     suite: DataFrame | None = None
     summary: DataFrame | None = None
     failed_stage: str | None = None
@@ -95,6 +97,7 @@ def run_pipeline(spark: SparkSession, root: str, feeds: dict[str, DataFrame], at
     gold: dict[str, DataFrame] = {}
 
     def stage(name: str, work) -> bool:
+        started = time.perf_counter()
         try:
             work()
         except Exception:
@@ -102,6 +105,7 @@ def run_pipeline(spark: SparkSession, root: str, feeds: dict[str, DataFrame], at
             result.failed_stage = name
             raise
         result.stages_done.append(name)
+        result.seconds[name] = round(time.perf_counter() - started, 3)
         return stop_after == name
 
     publishers = {"advertisers": publish_advertisers, "campaigns": publish_campaigns,

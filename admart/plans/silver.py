@@ -88,7 +88,7 @@ def publish_campaigns(lake: Lake, bronze: DataFrame, at, warehouse=None) -> Data
 
 def publish_advertisers(lake: Lake, bronze: DataFrame, at, warehouse=None) -> DataFrame:
     """Clean advertisers; the lake copy keeps the bronze lineage, partitioned by industry."""
-    latest = cleaning.standardize_advertisers(cleaning.latest_advertisers(bronze, count_as="_rows"))
+    latest = cleaning.standardize_advertisers(cleaning.latest_advertisers(bronze, count_as="_rows", lineage=True))
     latest, obs = _observed(latest, "silver_advertisers", F.lit(True))
     silver = latest.select(*cleaning.ADVERTISER_COLUMNS, cleaning.stamp(at).alias("_silver_processed_at"),
                            *cleaning.LINEAGE)
