@@ -29,6 +29,46 @@ def _in_cents(c: Column) -> Column:
     return (c.cast(_CENTS) * F.lit(100)).cast("decimal(32,0)")
 
 
+# Below this magnitude a value with 2 decimal places, read as a double and times 100,
+# rounds back to its exact number of cents (the error stays far below half a cent).
+_EXACT_CENTS_BOUND = 10 ** 13
+_LONG_HEADROOM = 2 ** 61
+
+
+def _cents_as_long(value: Column) -> Column:
+    """A double holding a value with at most 2 places, as its exact number of cents.
+
+    Spark multiplies decimals and rounds doubles through BigDecimal, so the cents
+    are floor(value * 100 + 0.5) in double arithmetic, which is exact below
+    ``_EXACT_CENTS_BOUND``; callers guard the magnitude.
+    """
+    return F.floor(value * F.lit(100.0) + F.lit(0.5)).cast("long")
+
+
+def _long_ratio(numerator: Column, denominator: Column, places: int, factor: int) -> Column:
+    """The rounded ratio times 10^places in 64-bit arithmetic; NULL when a value is too large.
+
+    The guards (on the double values, which stay on fast paths) keep 2|N| + D
+    below 2^63, so no step can overflow.
+    """
+    k = factor * 10 ** places
+    n_bound = float(min(_EXACT_CENTS_BOUND, _LONG_HEADROOM // (k * 100)))
+    nd, dd = numerator.cast("double"), denominator.cast("double")
+    fits = (F.abs(nd) < F.lit(n_bound)) & (F.abs(dd) < F.lit(float(_EXACT_CENTS_BOUND)))
+    n = _cents_as_long(nd) * F.lit(k).cast("long")
+    d = _cents_as_long(dd)
+    magnitude = F.call_function("div", F.abs(n) * F.lit(2).cast("long") + d, d * F.lit(2).cast("long"))
+    return F.when(fits, F.when(n < 0, -magnitude).otherwise(magnitude))
+
+
+def _decimal_ratio(numerator: Column, denominator: Column, places: int, factor: int) -> Column:
+    """The rounded ratio times 10^places in 38-digit decimals, for values too large for a long."""
+    n = _in_cents(numerator) * F.lit(factor * 10 ** places).cast("decimal(12,0)")
+    d = _in_cents(denominator)
+    magnitude = F.call_function("div", F.abs(n) * 2 + d, d * 2)
+    return F.when(n < 0, -magnitude).otherwise(magnitude)
+
+
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int = 2,
                   factor: int = 1, scale_after: int = 1) -> Column:
     """numerator / denominator * factor, rounded half away from zero; NULL if an input is NULL.
@@ -36,12 +76,12 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
     The denominator must be positive; the caller decides what happens otherwise.
     ``scale_after`` multiplies the rounded value exactly (the retired silver rule
     rounds a fraction to 4 places and then shows it as a percentage).
+    The 64-bit path covers every realistic value; ``coalesce`` evaluates the
+    decimal path only for rows where it overflows.
     """
-    n = _in_cents(_col(numerator)) * F.lit(factor * 10 ** places).cast("decimal(12,0)")
-    d = _in_cents(_col(denominator))
-    magnitude = F.call_function("div", F.abs(n) * 2 + d, d * 2)
-    signed = F.when(n < 0, -magnitude).otherwise(magnitude)
-    return signed.cast("double") / F.lit(float(10 ** places) / scale_after)
+    n, d = _col(numerator), _col(denominator)
+    scaled = F.coalesce(_long_ratio(n, d, places, factor), _decimal_ratio(n, d, places, factor))
+    return scaled.cast("double") / F.lit(float(10 ** places) / scale_after)
 
 
 def safe_divide(numerator: Column | str, denominator: Column | str, places: int = 2,
@@ -113,9 +153,10 @@ def row_tier(cost: Column | str, revenue: Column | str) -> Column:
     >= 0 'Fair', else 'Poor' (a NULL revenue is 'Poor').
     """
     cst, rev = _col(cost), _col(revenue)
+    # Sums instead of products: decimal addition stays on Spark's fast path.
     return (F.when(~F.coalesce(cst > 0, F.lit(False)), F.lit("Unknown"))
-            .when(rev >= cst * 2, F.lit("Excellent"))
-            .when(rev * 2 >= cst * 3, F.lit("Good"))
+            .when(rev >= cst + cst, F.lit("Excellent"))
+            .when(rev + rev >= cst + cst + cst, F.lit("Good"))
             .when(rev >= cst, F.lit("Fair"))
             .otherwise(F.lit("Poor")))
 

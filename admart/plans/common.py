@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart.operators import cleaning, marts
+from admart.session import run_folder
+from admart.sources.lake import Lake
 from admart.sources.schemas import bronze_ddl
 
 # Run parameters used when a job is started without explicit ones: the run
@@ -36,31 +38,59 @@ TABLES = {
 
 def read_bronze(spark: SparkSession, sf_dir: str, feed: str) -> DataFrame:
     """A landed feed with its declared all-string schema plus lineage columns."""
-    return spark.read.schema(bronze_ddl(feed)).parquet(f"{sf_dir.rstrip('/')}/{TABLES[feed]}.parquet")
+    return spread_small_input(
+        spark.read.schema(bronze_ddl(feed)).parquet(f"{sf_dir.rstrip('/')}/{TABLES[feed]}.parquet"))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the session has cores over all of them.
+
+    A Parquet file is split only at row-group boundaries, so a small table may
+    arrive as one or two splits and leave typing and the first aggregation to
+    a single core. Inputs with at least as many splits as cores (any table of
+    real size) are returned unchanged; the round-robin spread cannot pile a
+    hot key into one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 class Inputs:
-    """Lazily derived layers over one folder of landed tables."""
+    """Lazily derived layers over one folder of landed tables.
+
+    With ``materialize``, the three silver tables (the deduplicating shuffles)
+    are computed once, written as tables in a fresh folder under the shared
+    root and read back, so jobs that read many models derived from them scan
+    silver instead of deduplicating bronze again for every branch. Spark does
+    not reuse those shuffles by itself: column pruning gives every branch a
+    different plan.
+    """
 
     def __init__(self, spark: SparkSession, sf_dir: str, at: str = AT, as_of: str = AS_OF,
-                 built_at: str = BUILT_AT):
+                 built_at: str = BUILT_AT, materialize: bool = False):
         self.spark, self.sf_dir = spark, sf_dir
         self.at, self.as_of, self.built_at = at, as_of, built_at
+        self._lake = Lake(spark, run_folder(spark, "models")) if materialize else None
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return self._lake.publish(df, name) if self._lake is not None else df
 
     def bronze(self, feed: str) -> DataFrame:
         return read_bronze(self.spark, self.sf_dir, feed)
 
     @cached_property
     def silver_advertisers(self) -> DataFrame:
-        return cleaning.clean_advertisers(self.bronze("advertisers"), self.at)
+        return self._keep(cleaning.clean_advertisers(self.bronze("advertisers"), self.at), "silver_advertisers")
 
     @cached_property
     def silver_campaigns(self) -> DataFrame:
-        return cleaning.clean_campaigns(self.bronze("campaigns"), self.at)
+        return self._keep(cleaning.clean_campaigns(self.bronze("campaigns"), self.at), "silver_campaigns")
 
     @cached_property
     def silver_performance(self) -> DataFrame:
-        return cleaning.clean_performance(self.bronze("performance"), self.at)
+        return self._keep(cleaning.clean_performance(self.bronze("performance"), self.at), "silver_performance")
 
     @cached_property
     def metrics(self) -> DataFrame:

@@ -263,8 +263,11 @@ def run_suite(models: dict[str, DataFrame | None], as_of) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The 103 declared tests over silver and gold for the run date."""
-    inputs = Inputs(spark, sf_dir)
+    """The 103 declared tests over silver and gold for the run date.
+
+    Silver is written once and read back, since the tests read it through many models.
+    """
+    inputs = Inputs(spark, sf_dir, materialize=True)
     gold = {"int_campaigns_enriched": inputs.enriched, "int_performance_metrics": inputs.metrics,
             "dim_advertisers": inputs.dim_advertisers, "dim_campaigns": inputs.dim_campaigns,
             "fact_performance": inputs.fact, "campaign_performance_summary": inputs.summary}
