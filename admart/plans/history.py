@@ -66,8 +66,9 @@ def campaign_attribute_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _history_sql(source: str, key: str, typed: list[str], order: list[str], final_cols: str) -> str:
     order_sql = ", ".join(f"{c} DESC NULLS LAST" for c in order)
-    return (f"SELECT {final_cols}, _ingestion_timestamp AS updated_at, _ingestion_timestamp AS valid_from, "
-            f"lead(_ingestion_timestamp) OVER (PARTITION BY {key} ORDER BY _ingestion_timestamp) AS valid_to FROM ("
+    return (f"SELECT {final_cols}, _ingestion_timestamp::TIMESTAMP AS updated_at, "
+            f"_ingestion_timestamp::TIMESTAMP AS valid_from, lead(_ingestion_timestamp::TIMESTAMP) OVER "
+            f"(PARTITION BY {key} ORDER BY _ingestion_timestamp) AS valid_to FROM ("
             f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key}, _ingestion_timestamp ORDER BY {order_sql}) "
             f"AS rn FROM (SELECT {', '.join(typed)}, _ingestion_timestamp FROM {source})) "
             f"WHERE rn = 1 AND {key} IS NOT NULL)")
@@ -87,13 +88,13 @@ SNAPSHOT_ADVERTISERS_SQL = ADVERTISER_HISTORY_SQL
 CAMPAIGNS_AS_OF_SQL = (
     "SELECT campaign_id, advertiser_id, campaign_name, campaign_type, status, objective, start_date, end_date, "
     f"budget_daily, budget_total, valid_from, valid_to FROM ({CAMPAIGN_HISTORY_SQL}) "
-    f"WHERE valid_from <= TIMESTAMPTZ '{CAMPAIGNS_AS_OF_TS}+00' "
-    f"AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '{CAMPAIGNS_AS_OF_TS}+00')")
+    f"WHERE valid_from <= TIMESTAMP '{CAMPAIGNS_AS_OF_TS}' "
+    f"AND (valid_to IS NULL OR valid_to > TIMESTAMP '{CAMPAIGNS_AS_OF_TS}')")
 PERFORMANCE_WITH_CAMPAIGN_AS_OF_SQL = with_silver(
     f", h AS ({CAMPAIGN_HISTORY_SQL}) SELECT p.performance_id, p.campaign_id, p.date, p.cost, p.revenue, h.status, "
     "h.budget_daily, h.budget_total, h.valid_from AS version_from FROM silver_performance p LEFT JOIN h "
-    "ON p.campaign_id = h.campaign_id AND h.valid_from < CAST(p.date + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' "
-    "AND (h.valid_to IS NULL OR h.valid_to >= CAST(p.date + 1 AS TIMESTAMP) AT TIME ZONE 'UTC')")
+    "ON p.campaign_id = h.campaign_id AND h.valid_from < CAST(p.date + 1 AS TIMESTAMP) "
+    "AND (h.valid_to IS NULL OR h.valid_to >= CAST(p.date + 1 AS TIMESTAMP))")
 CAMPAIGN_ATTRIBUTE_CHANGES_SQL = (
     "SELECT campaign_id, valid_from AS changed_at, column_name, old_value, new_value FROM ("
     "SELECT campaign_id, valid_from, 'status' AS column_name, lag(status) OVER w AS old_value, status AS new_value, "

@@ -245,12 +245,13 @@ BRONZE_RETENTION_PRUNE_SQL = (
     f"WITH b AS (SELECT *, {sql_int('performance_id')} AS k FROM performance_loads), "
     f"m AS (SELECT k, max(_ingestion_timestamp) AS kept_from FROM b "
     f"WHERE _ingestion_timestamp <= TIMESTAMPTZ '{RETENTION_CUTOFF}+00' GROUP BY k) "
-    "SELECT b.* EXCLUDE (k) FROM b LEFT JOIN m ON b.k IS NOT DISTINCT FROM m.k "
+    "SELECT b.* EXCLUDE (k) REPLACE (b._ingestion_timestamp::TIMESTAMP AS _ingestion_timestamp) "
+    "FROM b LEFT JOIN m ON b.k IS NOT DISTINCT FROM m.k "
     "WHERE m.kept_from IS NULL OR b._ingestion_timestamp >= m.kept_from")
 
 BRONZE_LOAD_HISTORY_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY loaded_at, batch_id) - 1 AS BIGINT) AS version, batch_id, loaded_at, "
-    "source_file, ingest_date, row_count FROM (SELECT _batch_id AS batch_id, min(_ingestion_timestamp) AS loaded_at, "
+    "source_file, ingest_date, row_count FROM (SELECT _batch_id AS batch_id, min(_ingestion_timestamp)::TIMESTAMP AS loaded_at, "
     "min(_source_file) AS source_file, min(ingest_date) AS ingest_date, count(*) AS row_count FROM performance_loads "
     "GROUP BY _batch_id)")
 

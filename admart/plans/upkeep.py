@@ -65,4 +65,5 @@ def _zorder_sql():
 
 
 ZORDER_CLUSTER_PERFORMANCE_SQL = _zorder_sql()
-CONVERT_PARQUET_TO_LAKE_SQL = "SELECT * FROM performance_loads"
+CONVERT_PARQUET_TO_LAKE_SQL = (
+    "SELECT * REPLACE (_ingestion_timestamp::TIMESTAMP AS _ingestion_timestamp) FROM performance_loads")
