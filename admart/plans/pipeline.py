@@ -22,7 +22,7 @@ from admart.plans.incremental import load_fact_incremental
 from admart.plans.quality import run_suite, suite_models
 from admart.plans.silver import publish_advertisers, publish_campaigns, publish_performance, reload_warehouse
 from admart.session import run_folder
-from admart.sources.lake import Lake
+from admart.sources.lake import Lake, materialize
 from admart.sources.schemas import FEED_COLUMNS
 from admart.sources.warehouse import FolderWarehouse
 
@@ -67,18 +67,18 @@ def build_gold(spark: SparkSession, lake: Lake, silver_advertisers: DataFrame, s
     Staging and intermediate models are published as views; the dimensions
     and the summary are replaced, the fact is loaded incrementally.
     """
-    marts.stg_advertisers(silver_advertisers).createOrReplaceTempView("stg_advertisers")
-    marts.stg_campaigns(silver_campaigns).createOrReplaceTempView("stg_campaigns")
-    marts.stg_performance(silver_performance).createOrReplaceTempView("stg_performance")
-    enriched = marts.campaigns_enriched(silver_campaigns, silver_advertisers, as_of)
-    metrics = marts.performance_metrics(silver_performance)
-    enriched.createOrReplaceTempView("int_campaigns_enriched")
-    metrics.createOrReplaceTempView("int_performance_metrics")
-    dim_a = lake.publish(marts.dim_advertisers(silver_advertisers, built_at), "core/dim_advertisers")
-    dim_c = lake.publish(marts.dim_campaigns(enriched, built_at), "core/dim_campaigns")
+    materialize(lake, marts.stg_advertisers(silver_advertisers), "staging", "stg_advertisers", "view")
+    materialize(lake, marts.stg_campaigns(silver_campaigns), "staging", "stg_campaigns", "view")
+    materialize(lake, marts.stg_performance(silver_performance), "staging", "stg_performance", "view")
+    enriched = materialize(lake, marts.campaigns_enriched(silver_campaigns, silver_advertisers, as_of),
+                           "intermediate", "int_campaigns_enriched", "view")
+    metrics = materialize(lake, marts.performance_metrics(silver_performance), "intermediate",
+                          "int_performance_metrics", "view")
+    dim_a = materialize(lake, marts.dim_advertisers(silver_advertisers, built_at), "core", "dim_advertisers")
+    dim_c = materialize(lake, marts.dim_campaigns(enriched, built_at), "core", "dim_campaigns")
     fact = load_fact_incremental(lake, "core/fact_performance", metrics, built_at)
-    summary = lake.publish(marts.campaign_performance_summary(fact, dim_c, dim_a),
-                           "analytics/campaign_performance_summary")
+    summary = materialize(lake, marts.campaign_performance_summary(fact, dim_c, dim_a), "analytics",
+                          "campaign_performance_summary")
     return {"int_campaigns_enriched": enriched, "int_performance_metrics": metrics, "dim_advertisers": dim_a,
             "dim_campaigns": dim_c, "fact_performance": fact, "campaign_performance_summary": summary}
 

@@ -160,3 +160,18 @@ def month_key(c) -> "F.Column":
     """yyyy-MM of a date, for month partitions."""
     col = F.col(c) if isinstance(c, str) else c
     return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit("none"))
+
+
+def materialize(lake: Lake, df: DataFrame, layer: str, name: str, kind: str = "table",
+                partition_by: list[str] | None = None) -> DataFrame:
+    """Publish a model in its layer: as a temporary view, or as a table under ``layer/name``.
+
+    Views cost nothing until read and suit the staging and intermediate layers;
+    tables are written once and suit the marts that many readers query.
+    """
+    if kind == "view":
+        df.createOrReplaceTempView(f"{layer}_{name}" if layer else name)
+        return df
+    if kind != "table":
+        raise ValueError(f"unknown materialization {kind!r}")
+    return lake.publish(df, f"{layer}/{name}" if layer else name, partition_by)
