@@ -24,3 +24,15 @@ def _pairs():
 def test_job_matches_reference_sql(spark, data_dir, job, sql):
     sf_dir = f"{data_dir}/sf0.01"
     assert compare_query(job(spark, sf_dir), duck_connection(sf_dir), sql) == []
+
+
+ODD_JOBS = {"silver_clean_performance", "silver_clean_campaigns", "silver_clean_advertisers", "performance_metrics",
+            "campaign_performance_summary", "quality_suite", "fact_incremental_replay", "snapshot_campaigns",
+            "performance_with_campaign_as_of", "check_table_contract", "segment_performance"}
+
+
+@pytest.mark.parametrize("job, sql", [p for p in _pairs() if p.id in ODD_JOBS])
+def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, job, sql):
+    """The tables with NULLs, repeated rows and repeated keys give the same answers as well."""
+    sf_dir = f"{data_dir}/odd"
+    assert compare_query(job(spark, sf_dir), duck_connection(sf_dir), sql) == []
