@@ -20,9 +20,9 @@ from admart.session import build_session
 
 
 def _jobs() -> dict:
-    from admart.plans import gold, history, incremental, pipeline, quality, reports, silver, upkeep
+    from admart.plans import gold, history, incremental, medallion, quality, reports, silver, upkeep
     found = {}
-    for module in (silver, gold, quality, reports, history, incremental, pipeline, upkeep):
+    for module in (silver, gold, quality, reports, history, incremental, medallion, upkeep):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "sf_dir"] and not name.startswith("_"):
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.command == "run":
         from admart.operators.landing import read_raw_csv
-        from admart.plans.pipeline import run_pipeline
+        from admart.plans.medallion import run_pipeline
         feeds = {f: read_raw_csv(spark, getattr(args, f), f) for f in ("advertisers", "campaigns", "performance")}
         try:
             result = run_pipeline(spark, args.root, feeds, args.at, args.as_of)

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job that also has a DuckDB formulation returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ import inspect
 
 import pytest
 
-from admart.plans import gold, history, incremental, pipeline, quality, reports, silver, upkeep
+from admart.plans import gold, history, incremental, medallion, quality, reports, silver, upkeep
 from tests.compare import compare_query, duck_connection
 
-MODULES = [silver, gold, quality, reports, history, incremental, pipeline, upkeep]
+MODULES = [silver, gold, quality, reports, history, incremental, medallion, upkeep]
 
 
 def _pairs():
@@ -21,7 +21,7 @@ def _pairs():
 
 
 @pytest.mark.parametrize("job, sql", list(_pairs()))
-def test_job_matches_reference_sql(spark, data_dir, job, sql):
+def test_job_matches_its_sql(spark, data_dir, job, sql):
     sf_dir = f"{data_dir}/sf0.01"
     assert compare_query(job(spark, sf_dir), duck_connection(sf_dir), sql) == []
 
@@ -32,7 +32,7 @@ ODD_JOBS = {"silver_clean_performance", "silver_clean_campaigns", "silver_clean_
 
 
 @pytest.mark.parametrize("job, sql", [p for p in _pairs() if p.id in ODD_JOBS])
-def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, job, sql):
+def test_job_matches_its_sql_on_odd_rows(spark, data_dir, job, sql):
     """The tables with NULLs, repeated rows and repeated keys give the same answers as well."""
     sf_dir = f"{data_dir}/odd"
     assert compare_query(job(spark, sf_dir), duck_connection(sf_dir), sql) == []
