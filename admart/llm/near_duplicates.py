@@ -35,7 +35,7 @@ TREES = 10
 BRANCHES = 3
 DEPTH = 4
 #: A node or group with more documents, or more shingles in total, is branched or dealt out in blocks.
-NODE_DOCS = 600
+NODE_DOCS = 2000
 NODE_SHINGLES = 1_500_000
 
 _RNG = np.random.Generator(np.random.PCG64(7))

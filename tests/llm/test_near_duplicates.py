@@ -33,7 +33,7 @@ def edited(rng, words, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("node_docs", [600, 8])
+@pytest.mark.parametrize("node_docs", [2000, 8])
 def test_groups_equal_brute_force(spark, node_docs):
     rng = random.Random(5)
     texts = [None, "", " \t ", "one", "ONE", "one two three", "One  two\nthree", "Ünë zwei drei vier fünf sechs"]
