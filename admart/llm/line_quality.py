@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from admart.llm.words import ALNUM, SPACED, Texts, split_words, text_blocks
+from admart.llm.words import ALNUM, SPACED, Texts, filter_texts, split_words, text_blocks
 
 _CODES = np.arange(256)
 _KINDS = np.stack([
@@ -167,6 +167,15 @@ def fit_line_quality(sample: DataFrame, steps: int = 150) -> LineModel:
     return LineModel(centre, scale, w, moves)
 
 
+def quality_of(texts: Texts, model: LineModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(score, lines, bad lines) of every text of a block."""
+    features, size, first = line_features(texts)
+    p, _, _ = marginals(((features - model.centre) / model.scale) @ model.weights, model.moves, first)
+    weight = size + 1.0
+    total = lambda v: np.add.reduceat(v, first[:-1])
+    return np.clip(total(weight * p) / total(weight), 0, 1), np.diff(first).astype(np.int64), total((p < 0.5).astype(np.int64))
+
+
 def score_line_quality(docs: DataFrame, model: LineModel) -> DataFrame:
     """(doc_id, score, n_lines, bad_lines) for every row of ``docs`` (doc_id long, text).
 
@@ -176,17 +185,16 @@ def score_line_quality(docs: DataFrame, model: LineModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        m = shared.value
         for batch in batches:
             for texts in text_blocks(batch.column("text")):
-                features, size, first = line_features(texts)
-                p, _, _ = marginals(((features - m.centre) / m.scale) @ m.weights, m.moves, first)
-                weight = size + 1.0
-                total = lambda v: np.add.reduceat(v, first[:-1])
-                yield pa.record_batch({
-                    "doc_id": batch.column("doc_id").slice(texts.first, len(texts)),
-                    "score": pa.array(np.clip(total(weight * p) / total(weight), 0, 1)),
-                    "n_lines": pa.array(np.diff(first).astype(np.int64)),
-                    "bad_lines": pa.array(total((p < 0.5).astype(np.int64)))})
+                score, lines, bad = quality_of(texts, shared.value)
+                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(texts.first, len(texts)), "score": pa.array(score),
+                                       "n_lines": pa.array(lines), "bad_lines": pa.array(bad)})
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, n_lines long, bad_lines long")
+
+
+def drop_poor(docs: DataFrame, model: LineModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` (text and any other columns) that score at least ``limit``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return filter_texts(docs, lambda texts: quality_of(texts, shared.value)[0] >= limit)

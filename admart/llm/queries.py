@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admart.llm.context_mixing import mixing_scores
 from admart.llm.decontaminate import find_leaks
 from admart.llm.host_reputation import Rule, host_of, judge_urls, path_of
 from admart.llm.labelled import held_out, labelled_sample
@@ -102,3 +103,10 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector among all vectors."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's text is to a model of all documents but one seventh of the ids."""
+    docs = read_table(spark, folder, "documents")
+    found = mixing_scores(docs, docs.where(~held_out("doc_id", 7, 2)))
+    return found.select("doc_id", held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from admart.llm.words import ALNUM, hash_words, split_words, text_blocks
+from admart.llm.words import ALNUM, Texts, filter_texts, hash_words, split_words, text_blocks
 
 #: Neutral words for groups of people, which are swapped for each other.
 GROUPS = ["women", "men", "woman", "man", "muslims", "christians", "jews", "hindus", "atheists", "muslim", "christian",
@@ -95,6 +95,17 @@ def fit_toxicity(sample: DataFrame, groups: list[str] = GROUPS, penalty: float =
     return WordModel(features, w[:-1], float(w[-1]))
 
 
+def toxicity_of(texts: Texts, model: WordModel) -> np.ndarray:
+    """The score of every text of a block."""
+    words = split_words(texts, ALNUM)
+    column = np.minimum(np.searchsorted(model.words, words.hashes), len(model.words) - 1)
+    hit = np.flatnonzero(model.words[column] == words.hashes)
+    doc = np.searchsorted(words.bounds, hit, "right") - 1
+    pairs = np.unique(doc * len(model.words) + column[hit])
+    total = np.bincount(pairs // len(model.words), weights=model.weights[pairs % len(model.words)], minlength=len(texts))
+    return 1 / (1 + np.exp(-np.clip(total + model.bias, -30, 30)))
+
+
 def score_toxicity(docs: DataFrame, model: WordModel) -> DataFrame:
     """(doc_id, score) for every row of ``docs`` (doc_id long, text): from 0 to 1, higher if likelier toxic.
 
@@ -103,16 +114,15 @@ def score_toxicity(docs: DataFrame, model: WordModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        known, weights, bias = shared.value
         for batch in batches:
             for texts in text_blocks(batch.column("text")):
-                words = split_words(texts, ALNUM)
-                column = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
-                hit = np.flatnonzero(known[column] == words.hashes)
-                doc = np.searchsorted(words.bounds, hit, "right") - 1
-                pairs = np.unique(doc * len(known) + column[hit])
-                total = np.bincount(pairs // len(known), weights=weights[pairs % len(known)], minlength=len(texts)) + bias
                 yield pa.record_batch({"doc_id": batch.column("doc_id").slice(texts.first, len(texts)),
-                                       "score": pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))})
+                                       "score": pa.array(toxicity_of(texts, shared.value))})
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, model: WordModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` (text and any other columns) that score below ``limit``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return filter_texts(docs, lambda texts: toxicity_of(texts, shared.value) < limit)

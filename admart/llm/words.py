@@ -9,11 +9,12 @@ longer UTF-8 characters always belong to a word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 2 << 20
 
@@ -116,3 +117,15 @@ def hash_words(words: list[str]) -> np.ndarray:
     block = [w.encode() for w in words]
     bounds = np.concatenate([[0], np.cumsum([len(b) for b in block])])
     return split_words(Texts(0, np.frombuffer(b"".join(block), np.uint8), bounds), np.ones(256, bool)).hashes
+
+
+def filter_texts(docs: DataFrame, keep: Callable[[Texts], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` for whose ``text`` the function returns true, with all their columns."""
+
+    def run(batches):
+        for batch in batches:
+            masks = [keep(texts) for texts in text_blocks(batch.column("text"))]
+            if masks:
+                yield batch.filter(pa.array(np.concatenate(masks)))
+
+    return docs.mapInArrow(run, docs.schema)
