@@ -23,26 +23,40 @@ from admart.llm.storage import Scratch
 
 TOKENIZER = "byte_bpe_50k.json"
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 class _SpacedWords(dict):
-    """Token ids, as packed bytes, of words with the space before them; unknown ones are tokenized on first use."""
+    """Token ids, as packed bytes, of words with the space before them."""
 
     def __init__(self, tokenizer, dtype: str):
         super().__init__()
         self.tokenizer, self.dtype = tokenizer, dtype
+        # In a byte-level vocabulary, each character of a token stands for one byte.
+        self.bytes_of = np.zeros(tokenizer.get_vocab_size(), np.int64)
+        for token, id_ in tokenizer.get_vocab().items():
+            self.bytes_of[id_] = len(token)
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(self) >= REMEMBERED:
+        return self.encode(" " + word)
+
+    def learn(self, words: set[str]) -> None:
+        """Tokenize new words together: one call for all costs far less than one for each."""
+        new = words.difference(self)
+        if len(self) + len(new) > REMEMBERED:
             self.clear()
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+            new = words
+        new = [w for w in new if 0 < len(w) <= 64]
+        if not new:
+            return
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(new)], add_special_tokens=False)[0].ids, self.dtype)
+        ends = np.cumsum([len(w.encode()) + 1 for w in new])
+        cuts = [0, *(np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1).tolist()]
+        packed, width = ids.tobytes(), ids.itemsize
+        self.update((w, packed[a * width:b * width]) for w, a, b in zip(new, cuts[:-1], cuts[1:], strict=True))
 
 
 class TextEncoder:
@@ -59,11 +73,12 @@ class TextEncoder:
         self.dtype = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.words = _SpacedWords(tokenizer, self.dtype)
 
-    def encode(self, text: str) -> bytes:
-        if "  " in text:
-            return self.words.encode(text)
-        first, *rest = text.split(" ")
-        return self.words.encode(first) + b"".join(map(self.words.__getitem__, rest))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of every text."""
+        parts = [None if "  " in text else text.split(" ") for text in texts]
+        self.words.learn({word for part in parts if part for word in part[1:]})
+        return [self.words.encode(text) if part is None else
+                self.words.encode(part[0]) + b"".join(map(self.words.__getitem__, part[1:])) for text, part in zip(texts, parts, strict=True)]
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -85,9 +100,9 @@ def tokenize(docs: DataFrame, end_id: int, tokenizer: str | None) -> DataFrame:
         end = np.array([end_id], encoder.dtype).tobytes()
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for lo in range(0, batch.num_rows, 500):
-                some = batch.slice(lo, 500)
-                ids = [encoder.encode(text or "") + end for text in some.column("text").to_pylist()]
+            for lo in range(0, batch.num_rows, 200):
+                some = batch.slice(lo, 200)
+                ids = [x + end for x in encoder.encode([text or "" for text in some.column("text").to_pylist()])]
                 n = np.array([len(x) for x in ids], np.int64) // len(end)
                 sums = np.cumsum(n)
                 yield pa.record_batch({"doc_id": some.column("doc_id"), "ids": pa.array(ids, pa.binary()), "n": pa.array(n),

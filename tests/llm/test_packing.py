@@ -21,8 +21,9 @@ def ids_of(text):
 
 def test_words_give_the_ids_of_the_text():
     encoder = TextEncoder(PATH)
-    for text in TEXTS[:-4] + TEXTS[-3:]:
-        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == ids_of(text), repr(text)
+    texts = [t for t in TEXTS if t is not None]
+    for some in (texts, texts[::-1], [" ".join(texts[3:9])]):
+        assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(some)] == [ids_of(t) for t in some]
 
 
 @pytest.mark.parametrize("length", [7, 1024])
