@@ -45,7 +45,7 @@ class _SpacedWords(dict):
 
     def learn(self, words: set[str]) -> None:
         """Tokenize new words together: one call for all costs far less than one for each."""
-        new = words.difference(self)
+        new = [w for w in words if w not in self]
         if len(self) + len(new) > REMEMBERED:
             self.clear()
             new = words
