@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 
 from admart.session import build_session
@@ -47,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("--output", help="write the rows as Parquet here instead of printing them")
     args = parser.parse_args(argv)
 
+    logging.basicConfig(level=logging.WARNING, format="%(message)s")
+    logging.getLogger("admart").setLevel(logging.INFO)
     spark = build_session(args.master)
     if args.command == "run":
         from admart.operators.landing import read_raw_csv
@@ -61,11 +64,13 @@ def main(argv: list[str] | None = None) -> int:
         print(f"stage seconds: {result.seconds}")
         return 1 if result.tests_failed else 0
     df = _jobs()[args.name](spark, args.tables)
+    if args.name == "quality_suite":
+        df = df.persist()
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
     else:
         df.show(args.show, truncate=False)
-    return 0
+    return int(args.name == "quality_suite" and not df.filter("status = 'fail'").isEmpty())
 
 
 if __name__ == "__main__":

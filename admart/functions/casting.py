@@ -19,13 +19,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of digits, optionally followed by a fraction.
-INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # A plain decimal number: digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # A calendar date written exactly as yyyy-MM-dd.
-STRICT_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+STRICT_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # yyyy-M-d, optionally followed by 'T' or a space and anything.
-LENIENT_DATE_TEXT = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([T ].*)?$"
+LENIENT_DATE_TEXT = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})([T ].*)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -13,9 +13,9 @@ def read_raw_csv(spark: SparkSession, path: str, feed: str) -> DataFrame:
 
     No type inference: the header names the columns and each business column
     is then picked by name, so feeds that order their columns differently load
-    the same way. Empty fields read as NULL.
+    the same way. Empty fields read as NULL; a doubled quote inside quotes is a quote.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
+    raw = (spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return raw.select(*[F.col(c).cast("string") for c in FEED_COLUMNS[feed]])
 

@@ -111,10 +111,14 @@ def dim_campaigns(enriched: DataFrame, built_at) -> DataFrame:
 
 
 def fact_performance(metrics: DataFrame, built_at) -> DataFrame:
-    """The performance fact: one row per metrics row, with build stamps."""
+    """The performance fact: one row per metrics row, with build stamps.
+
+    Columns that the metrics have gained come last.
+    """
+    gained = [c for c in metrics.columns if c not in METRICS_COLUMNS and c != "silver_loaded_at"]
     return metrics.select(*METRICS_COLUMNS,
                           F.col("silver_loaded_at").alias("last_updated_at"),
-                          stamp(built_at).alias("built_at"))
+                          stamp(built_at).alias("built_at"), *gained)
 
 
 def campaign_day_totals(fact: DataFrame, date_col: str = "performance_date") -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from admart.functions import kpis as K
 from admart.plans.common import AS_OF, BUILT_AT, Inputs, sql_ratio, with_silver
+from admart.session import run_folder
+from admart.sources.lake import Lake, month_key
 
 
 def performance_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -19,17 +21,24 @@ def campaigns_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Inputs(spark, sf_dir).enriched
 
 
+def _published(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    return Lake(spark, run_folder(spark, name) + "/lake").publish(df, f"core/{name}", partition_by)
+
+
 def dim_advertisers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return Inputs(spark, sf_dir).dim_advertisers
+    """The advertiser dimension, written as a table and read back."""
+    return _published(spark, Inputs(spark, sf_dir).dim_advertisers, "dim_advertisers")
 
 
 def dim_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return Inputs(spark, sf_dir).dim_campaigns
+    """The campaign dimension, written as a table and read back."""
+    return _published(spark, Inputs(spark, sf_dir).dim_campaigns, "dim_campaigns")
 
 
 def fact_performance_full(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """First build of the performance fact from the per-row metrics."""
-    return Inputs(spark, sf_dir).fact
+    """First build of the performance fact from the per-row metrics, written by month and read back."""
+    fact = Inputs(spark, sf_dir).fact.withColumn("perf_month", month_key("performance_date"))
+    return _published(spark, fact.hint("rebalance", "perf_month"), "fact_performance", ["perf_month"]).drop("perf_month")
 
 
 def campaign_performance_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

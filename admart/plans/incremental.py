@@ -158,13 +158,19 @@ def bronze_load_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_fact_incremental(lake: Lake, name: str, metrics: DataFrame, built_at) -> DataFrame:
-    """Load metrics rows newer than the fact's high-water mark, rewriting only touched month partitions."""
-    target = lake.read(name, merge_schema=True) if lake.exists(name) else None
+    """Load metrics rows newer than the fact's high-water mark, rewriting only touched month partitions.
+
+    The new rows are computed once and kept beside the fact: finding the
+    months they touch and replacing their keys reads them several times.
+    Columns that only the new rows have are NULL on the rows already there.
+    """
+    target = lake.read(name) if lake.exists(name) else None
     mark = I.high_water_mark(target)
     new = marts.fact_performance(I.rows_after_mark(metrics, mark), built_at) \
         .withColumn("perf_month", month_key("performance_date"))
     if target is None:
         return lake.publish(new, name, ["perf_month"]).drop("perf_month")
+    new = lake.publish(new, f"{name}_load")
     rows, parts = I.rewrite_partitions(target, new, "performance_id", "perf_month")
     return lake.replace_partitions(rows, name, ["perf_month"], parts).drop("perf_month")
 

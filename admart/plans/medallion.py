@@ -23,7 +23,7 @@ from admart.plans.quality import run_suite, suite_models
 from admart.plans.silver import publish_advertisers, publish_campaigns, publish_performance, reload_warehouse
 from admart.session import run_folder
 from admart.sources.lake import Lake, materialize
-from admart.sources.schemas import FEED_COLUMNS
+from admart.sources.schemas import FEED_COLUMNS, bronze_ddl
 from admart.sources.warehouse import FolderWarehouse
 
 log = logging.getLogger("admart")
@@ -56,7 +56,7 @@ def land(lake: Lake, warehouse, raw: DataFrame, feed: str, at, source_file: str)
     if warehouse is not None:
         # The load date prunes the read to this load's partition; the batch id picks this load in it.
         ts = F.lit(str(at)).cast("timestamp")
-        this_load = (lake.read(f"bronze/{feed}").filter(F.col("ingest_date") == F.to_date(ts))
+        this_load = (lake.read(f"bronze/{feed}", schema=bronze_ddl(feed)).filter(F.col("ingest_date") == F.to_date(ts))
                      .filter(F.col("_batch_id") == F.date_format(ts, "yyyyMMdd_HHmmss")))
         warehouse.append(this_load, f"bronze_{feed}")
     log.info("landed %d %s rows from %s", rows, feed, source_file)
@@ -119,7 +119,7 @@ def run_pipeline(spark: SparkSession, root: str, feeds: dict[str, DataFrame], at
             return result
     for feed in FEEDS:
         def clean(f=feed):
-            bronze = lake.read(f"bronze/{f}")
+            bronze = lake.read(f"bronze/{f}", schema=bronze_ddl(f))
             table = publishers[f](lake, bronze, at)
             silver[f] = table.select(*[c for c in table.columns if c not in cleaning.LINEAGE])
         if stage(f"silver_clean_{feed}", clean):
@@ -154,7 +154,7 @@ def _land_only(spark: SparkSession, sf_dir: str, feed: str) -> DataFrame:
     lake = Lake(spark, f"{root}/lake")
     land(lake, FolderWarehouse(spark, f"{root}/warehouse"), feed_rows(spark, sf_dir)[feed], feed, AT,
          landing.export_file_name(feed, AT))
-    return lake.read(f"bronze/{feed}").select(*FEED_COLUMNS[feed], *cleaning.LINEAGE)
+    return lake.read(f"bronze/{feed}", schema=bronze_ddl(feed)).select(*FEED_COLUMNS[feed], *cleaning.LINEAGE)
 
 
 def bronze_ingest_advertisers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,13 +19,17 @@ SESSION_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "admart", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "admart", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A session with admart's settings. On a cluster, pass the cluster's master."""
+    """A session with admart's settings. On a cluster, pass the cluster's master.
+
+    The number of shuffle partitions is the cluster's own unless given.
+    """
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.ui.showConsoleProgress", "false"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**SESSION_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -4,27 +4,33 @@ Three write styles cover every layer:
 
 * ``append``: bronze is append-only and partitioned by load date; a rerun
   appends again and later dedup makes the copies harmless.
-* ``publish``: a whole-table replacement. Each publish writes a new version
-  folder; readers take the newest version that Spark's commit marked with
-  ``_SUCCESS``, so a stopped or failed write is never seen and a table is
-  never read half-written. The previous version stays until upkeep removes it.
-* ``replace_partitions``: rewrites only the partitions present in the new
-  rows (dynamic partition overwrite) of the current version, staging the rows
-  first so a job never overwrites the files it is reading.
+* ``publish``: a whole-table replacement in a new folder.
+* ``replace_partitions``: new folders for the partitions that change; the
+  others stay where they are.
+
+Published tables have a small index file for every state: the table's columns
+and the folders that hold its rows. It is written last, under its final name
+in one step, and readers take the newest. So a write that stops anywhere leaves
+the table as it was, a table without rows can still be read, and files written
+before a column was added read it as NULL.
 """
 
 from __future__ import annotations
 
-import re
+import json
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-VERSIONS = "_versions"
-# Partition values that appear unescaped in folder names.
-_PLAIN_VALUE = re.compile(r"^[A-Za-z0-9_.-]+$")
+INDEX = "_index"
+DATA = "_data"
+# Every write has its own folder, which Spark reads as a partition column of this name.
+WRITE = "_write"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,44 +74,69 @@ class Lake:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    # -- versioned whole-table writes -------------------------------------------------
-
-    def current_version(self, name: str) -> str | None:
-        """Folder of the newest committed version, or None if the table was never published."""
-        base = f"{self.table_path(name)}/{VERSIONS}"
-        for version in reversed(list_dirs(self.spark, base)):
-            if path_exists(self.spark, f"{base}/{version}/_SUCCESS"):
-                return f"{base}/{version}"
-        return None
+    # -- published tables -------------------------------------------------------------
+
+    def _current(self, name: str) -> dict | None:
+        """The newest index of a table: its columns, partition column and folders; None if it was never published."""
+        fs, folder = _fs(self.spark, f"{self.table_path(name)}/{INDEX}")
+        if not fs.exists(folder):
+            return None
+        names = sorted(st.getPath().getName() for st in fs.listStatus(folder))
+        names = [n for n in names if n.endswith(".json")]
+        if not names:
+            return None
+        (row,) = self.spark.read.text(f"{folder.toString()}/{names[-1]}", wholetext=True).collect()
+        return json.loads(row.value)
+
+    def _switch(self, name: str, schema: StructType, part: str | None, folders: list[str]) -> None:
+        """Make these folders the table: the index gets its final name only when it is complete."""
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        fs, draft = _fs(self.spark, f"{self.table_path(name)}/{INDEX}/{version}.draft")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps({"schema": schema.jsonValue(), "part": part, "folders": folders}).encode()))
+        out.close()
+        if not fs.rename(draft, _fs(self.spark, f"{self.table_path(name)}/{INDEX}/{version}.json")[1]):
+            raise OSError(f"cannot switch {name} to its new rows")
+
+    def _write(self, df: DataFrame, name: str, part: str | None, max_records_per_file: int | None = None) -> list[str]:
+        """Write rows to a new folder, which no reader knows yet, and return the folders that hold them."""
+        folder = f"{WRITE}={uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
+        if part:
+            writer = writer.partitionBy(part)
+        path = f"{self.table_path(name)}/{DATA}/{folder}"
+        writer.parquet(path)
+        return [f"{folder}/{d}" for d in list_dirs(self.spark, path) if "=" in d] if part else [folder]
 
     def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None or path_exists(self.spark, self.table_path(name) + "/_SUCCESS")
+        return self._current(name) is not None or path_exists(self.spark, self.table_path(name) + "/_SUCCESS")
 
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
                 max_records_per_file: int | None = None) -> DataFrame:
-        """Replace the table with ``df`` as a new version and return the table as readers see it."""
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        target = f"{self.table_path(name)}/{VERSIONS}/{version}"
-        writer = df.write.mode("errorifexists")
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        return self.read(name, schema=df.schema)
+        """Replace the table with ``df`` and return the table as readers see it."""
+        (part,) = partition_by or [None]
+        folders = self._write(df, name, part, max_records_per_file)
+        self._switch(name, df.schema, part, folders)
+        return self.read(name)
 
     def read(self, name: str, schema=None, merge_schema: bool = False) -> DataFrame:
-        """The current version of a table (or a plain Parquet folder written by ``append``).
+        """The current state of a table, or a plain Parquet folder written by ``append``.
 
-        With ``merge_schema``, files written before a column was added read it as NULL.
+        ``schema`` declares the columns of a plain folder, which may then be
+        without files; ``merge_schema`` finds those that only some files have.
         """
-        location = self.current_version(name) or self.table_path(name)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        if merge_schema:
-            reader = reader.option("mergeSchema", "true")
-        return reader.parquet(location)
+        index = self._current(name)
+        if index is None:
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.option("mergeSchema", str(merge_schema).lower()).parquet(self.table_path(name))
+        columns = StructType.fromJson(index["schema"])
+        if not index["folders"]:
+            return self.spark.createDataFrame([], columns)
+        base = f"{self.table_path(name)}/{DATA}"
+        return (self.spark.read.schema(columns).option("basePath", base)
+                .parquet(*[f"{base}/{folder}" for folder in index["folders"]]).select(*columns.names))
 
     # -- append-only and partition-level writes ---------------------------------------
 
@@ -118,32 +149,23 @@ class Lake:
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str],
                            touched: list | None = None) -> DataFrame:
-        """Rewrite only the partitions that ``df`` holds rows for, in the current version.
+        """Replace only the partitions that ``df`` holds rows for.
 
-        ``df`` is first staged under the table so that the overwrite never reads
-        the files it replaces. ``touched`` lists every partition value the
-        change affects (single partition column); values with no row left are
-        overwritten as empty, so a row that moves out of a partition leaves no
-        stale copy behind.
+        ``touched`` lists every partition value the change affects; those
+        without a row left are dropped, so a row that moves out of a partition
+        leaves no stale copy behind. Columns new in ``df`` are added to the table.
         """
-        location = self.current_version(name)
-        if location is None:
+        index = self._current(name)
+        if index is None:
             return self.publish(df, name, partition_by)
-        staged_path = f"{self.table_path(name)}/_staging/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staged_path)
-        staged = self.spark.read.schema(df.schema).parquet(staged_path)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(location))
-        if touched:
-            (part,) = partition_by
-            written = {r[0] for r in staged.select(part).distinct().collect()}
-            data_schema = df.drop(part).schema
-            for value in sorted(set(touched) - written):
-                if value is None or not _PLAIN_VALUE.match(str(value)):
-                    raise ValueError(f"cannot empty partition {part}={value!r} in place")
-                empty = self.spark.createDataFrame([], data_schema)
-                empty.write.mode("overwrite").parquet(f"{location}/{part}={value}")
-        return self.read(name, merge_schema=True)
+        (part,) = partition_by
+        new = self._write(df, name, part)
+        value = lambda folder: unquote(folder.rsplit("/", 1)[-1].split("=", 1)[1])
+        gone = {NULL_PARTITION if v is None else str(v) for v in touched or []} | {value(f) for f in new}
+        columns = StructType.fromJson(index["schema"])
+        columns = StructType([*columns.fields, *[f for f in df.schema.fields if f.name not in columns.names]])
+        self._switch(name, columns, part, [f for f in index["folders"] if value(f) not in gone] + new)
+        return self.read(name)
 
 
 def partition_key(c) -> "F.Column":

@@ -42,3 +42,9 @@ def test_strip_spaces_keeps_tabs(spark):
     df = _one_column(spark, ["  a b  ", "\tx\t", " "])
     assert [r[0] for r in df.select(C.strip_spaces("s")).collect()] == ["a b", "\tx\t", ""]
     assert df.select(F.upper(C.strip_spaces("s"))).count() == 3
+
+
+def test_a_closing_line_feed_is_not_part_of_a_value(spark):
+    row = spark.createDataFrame([("12\n", "2024-01-01\n")], "n string, d string").select(
+        C.to_int("n").alias("n"), C.to_strict_date("d").alias("d")).first()
+    assert tuple(row) == (None, None)

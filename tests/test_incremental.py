@@ -88,3 +88,16 @@ def test_rewrite_partitions_moves_keys_between_partitions(spark):
     rows, parts = I.rewrite_partitions(target, new, "k", "part")
     assert sorted(parts) == ["p1", "p2"]
     assert sorted(tuple(r) for r in rows.collect()) == [(1, "x", "p1"), (2, "Y", "p1")]
+
+
+def test_fact_load_onto_an_empty_fact_and_with_a_new_column(spark, scratch):
+    from admart.operators import marts
+    from admart.plans.incremental import load_fact_incremental
+    from admart.sources.lake import Lake
+    lake = Lake(spark, scratch)
+    loaded = lambda load, key: marts.performance_metrics(cleaning.clean_performance(
+        bronze(spark, "performance", [(key, "1", "2024-01-01", "10", "5", "1", "2.00", "4.00", load)]), f"2024-02-0{load} 00:00:00"))
+    load_fact_incremental(lake, "fact", loaded(1, "1").limit(0), "2024-02-01 06:00:00")
+    load_fact_incremental(lake, "fact", loaded(1, "1"), "2024-02-01 06:00:00")
+    fact = load_fact_incremental(lake, "fact", loaded(2, "2").withColumn("channel", F.lit("web")), "2024-02-02 06:00:00")
+    assert sorted((r.performance_id, r.channel) for r in fact.collect()) == [(1, None), (2, "web")]

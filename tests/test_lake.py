@@ -1,18 +1,35 @@
-import os
-
+import pytest
 from pyspark.sql import functions as F
 
 from admart.sources.lake import Lake, partition_key
 
 
-def test_uncommitted_versions_are_invisible(spark, scratch):
+def test_a_stopped_write_changes_nothing(spark, scratch, monkeypatch):
+    lake = Lake(spark, scratch)
+    old = spark.createDataFrame([(1, "On Hold"), (2, "b")], "a int, part string")
+    lake.publish(old, "t", ["part"])
+    monkeypatch.setattr(Lake, "_switch", lambda *a: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        lake.replace_partitions(spark.createDataFrame([(3, "b")], old.schema), "t", ["part"], ["On Hold", "b"])
+    assert sorted(tuple(r) for r in lake.read("t").collect()) == [(1, "On Hold"), (2, "b")]
+
+
+def test_any_partition_value_can_be_emptied(spark, scratch):
+    lake = Lake(spark, scratch)
+    values = ["On Hold", "50% off/now", "a=b:c", "ü {x} [1]*", None]
+    lake.publish(spark.createDataFrame([(k, v) for k, v in enumerate(values)], "a int, part string"), "t", ["part"])
+    moved = spark.createDataFrame([(k, "z") for k in range(5)], "a int, part string")
+    lake.replace_partitions(moved, "t", ["part"], [*values, "z"])
+    assert sorted(tuple(r) for r in lake.read("t").collect()) == [(k, "z") for k in range(5)]
+
+
+def test_empty_tables_and_new_columns(spark, scratch):
     lake = Lake(spark, scratch)
-    lake.publish(spark.createDataFrame([(1,)], "a int"), "t")
-    # A stopped write: a newer version folder holding data but no commit marker.
-    half = f"{scratch}/t/_versions/99999999999999999999-stopped".replace("file:", "")
-    spark.createDataFrame([(2,)], "a int").write.parquet(half)
-    os.remove(os.path.join(half, "_SUCCESS"))
-    assert [r.a for r in lake.read("t").collect()] == [1]
+    none = spark.createDataFrame([], "a int, part string")
+    assert lake.publish(none, "t", ["part"]).collect() == [] and lake.read("t").columns == ["a", "part"]
+    lake.replace_partitions(spark.createDataFrame([(1, "p")], none.schema), "t", ["part"])
+    wide = lake.replace_partitions(spark.createDataFrame([(2, 7, "q")], "a int, b int, part string"), "t", ["part"])
+    assert sorted((r.a, r.b, r.part) for r in wide.collect()) == [(1, None, "p"), (2, 7, "q")]
 
 
 def test_replace_partitions_empties_partitions_that_lose_all_rows(spark, scratch):
