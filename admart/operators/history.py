@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from admart.operators.dedup import TS, latest_per_key
+from admart.operators.incremental import reject_repeated_keys
 
 
 def history_from_loads(typed: DataFrame, key: str, business: list[str], standardize=None) -> DataFrame:
@@ -44,6 +45,8 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, key: str, at, updat
     * an equal or older one changes nothing;
     * with ``invalidate_hard_deletes``, an open key missing from the source is
       closed at ``at``; when it returns it opens no earlier than that close.
+
+    A source that repeats a key is rejected.
     """
     at_col = at if isinstance(at, Column) else F.lit(str(at)).cast("timestamp")
     business = [c for c in source.columns if c != updated_at]
@@ -51,6 +54,7 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, key: str, at, updat
     if history is None:
         return src.select(*business, "updated_at", F.col("updated_at").alias("valid_from"),
                           F.lit(None).cast("timestamp").alias("valid_to"))
+    reject_repeated_keys(source, key)
     closed = history.filter(F.col("valid_to").isNotNull())
     open_rows = history.filter(F.col("valid_to").isNull())
     last_close = closed.groupBy(key).agg(F.max("valid_to").alias("_last_close"))
@@ -68,10 +72,12 @@ def scd2_merge(history: DataFrame | None, source: DataFrame, key: str, at, updat
                         valid_from.alias("valid_from"), valid_to.alias("valid_to"))
 
     no_end = F.lit(None).cast("timestamp")
+    # A change dated before the open version began, as after a return, takes effect when that version began.
+    changed = F.greatest("s_updated_at", "o_valid_from")
     keep_open = version("o_", F.col("o_valid_from"), no_end)
-    close_open = version("o_", F.col("o_valid_from"), F.when(newer, F.col("s_updated_at")).otherwise(at_col))
+    close_open = version("o_", F.col("o_valid_from"), F.when(newer, changed).otherwise(at_col))
     open_new = version("s_", F.col("s_updated_at"), no_end)
-    rows = (F.when(newer, F.array(close_open, open_new))
+    rows = (F.when(newer, F.array(close_open, version("s_", changed, no_end)))
             .when(deleted, F.array(close_open))
             .when(in_open, F.array(keep_open))
             .otherwise(F.array(open_new)))

@@ -140,7 +140,7 @@ def status_counts(silver_campaigns: DataFrame) -> DataFrame:
     return silver_campaigns.groupBy("status").agg(F.count(F.lit(1)).alias("campaigns"))
 
 
-def approx_active_campaigns_by_day(silver_performance: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_active_campaigns_by_day(silver_performance: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct campaigns per metric day from mergeable HLL sketches.
 
     The sketch keeps exact coupons while a day has few campaigns and switches

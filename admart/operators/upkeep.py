@@ -67,26 +67,27 @@ def zorder_key(columns: list[Column], bits: int = 16) -> Column:
     return key
 
 
-def zorder_cluster(df: DataFrame, columns: list[str], files: int, bits: int = 16) -> DataFrame:
+def zorder_cluster(df: DataFrame, columns: list[str], files: int, bits: int = 6) -> DataFrame:
     """Rows ordered along a Z-curve over ``columns`` and cut into ``files`` contiguous ranges.
 
-    Each column (integers, or dates as day numbers) is scaled linearly from
-    its min-max range onto ``bits`` bits, so the curve uses its whole
-    resolution whatever the ids' magnitude; the bounds are two scalars per
-    column from one aggregate.
+    Each column (integers, or dates as day numbers) is cut at its approximate
+    quantiles into ``2 ** bits`` ranges of about equally many rows, so a few
+    extreme values cannot squeeze the others into one range. The cuts of all
+    columns come from one aggregate.
     """
     def numeric(c: str) -> Column:
         col = F.col(c)
         return F.unix_date(col) if dict(df.dtypes)[c] == "date" else col.cast("long")
 
-    bounds = df.agg(*[F.min(numeric(c)).alias(f"lo{i}") for i, c in enumerate(columns)],
-                    *[F.max(numeric(c)).alias(f"hi{i}") for i, c in enumerate(columns)]).first()
-    top = (1 << bits) - 1
-    scaled = []
-    for i, c in enumerate(columns):
-        lo, hi = bounds[f"lo{i}"] or 0, bounds[f"hi{i}"] or 0
-        span = max(hi - lo, 1)
-        scaled.append(F.coalesce(F.floor((numeric(c) - F.lit(lo)) * F.lit(top) / F.lit(span)), F.lit(0)))
+    shares = [k / (1 << bits) for k in range(1, 1 << bits)]
+    cuts = df.agg(*[F.percentile_approx(numeric(c), shares).alias(f"c{i}") for i, c in enumerate(columns)]).first()
+
+    # A bucket is the number of cuts up to the value; a value that fills several ranges has the last of them.
+    def bucket(values: list | None, value: Column) -> Column:
+        points = F.array(*[F.lit(v).cast("long") for v in sorted(set(values or []))]).cast("array<bigint>")
+        return F.coalesce(F.size(F.filter(points, lambda cut: cut <= value)), F.lit(0))
+
+    scaled = [bucket(cuts[f"c{i}"], numeric(c)) for i, c in enumerate(columns)]
     keyed = df.withColumn("_z", zorder_key(scaled, bits))
     return keyed.repartitionByRange(files, "_z").sortWithinPartitions("_z").drop("_z")
 

@@ -54,11 +54,8 @@ def land(lake: Lake, warehouse, raw: DataFrame, feed: str, at, source_file: str)
     lake.append(stamped, f"bronze/{feed}", ["ingest_date"])
     rows = obs.get["rows"]
     if warehouse is not None:
-        # The load date prunes the read to this load's partition; the batch id picks this load in it.
-        ts = F.lit(str(at)).cast("timestamp")
-        this_load = (lake.read(f"bronze/{feed}", schema=bronze_ddl(feed)).filter(F.col("ingest_date") == F.to_date(ts))
-                     .filter(F.col("_batch_id") == F.date_format(ts, "yyyyMMdd_HHmmss")))
-        warehouse.append(this_load, f"bronze_{feed}")
+        # The rows just landed, not all of this batch id: two loads may share a stamp.
+        warehouse.append(landing.lineage_stamp(raw, at, source_file), f"bronze_{feed}")
     log.info("landed %d %s rows from %s", rows, feed, source_file)
     return rows
 

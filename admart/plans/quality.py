@@ -64,7 +64,7 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
 
 def check_unique(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repeated key values in the silver tables and the gold models."""
-    models = _models(Inputs(spark, sf_dir))
+    models = _models(Inputs(spark, sf_dir, materialize=True))
     return _stack([Q.check_unique(models[m], m, c) for m, c in UNIQUE_DEFAULTS])
 
 

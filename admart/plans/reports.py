@@ -13,7 +13,7 @@ REVENUE_SINCE_DAY = "2024-06-30"
 
 
 def segment_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return R.segment_performance(Inputs(spark, sf_dir).summary)
+    return R.segment_performance(Inputs(spark, sf_dir, materialize=True).summary)
 
 
 def budget_pacing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,12 +22,12 @@ def budget_pacing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def daily_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return R.daily_trend(Inputs(spark, sf_dir).fact)
+    return R.daily_trend(Inputs(spark, sf_dir, materialize=True).fact)
 
 
 def roi_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Top and bottom ten campaigns by all-time ROI."""
-    return R.roi_leaderboard(Inputs(spark, sf_dir).summary, LEADERBOARD_K)
+    return R.roi_leaderboard(Inputs(spark, sf_dir, materialize=True).summary, LEADERBOARD_K)
 
 
 def campaign_budget_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def approx_cpc_quantiles_by_type(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts of the bronze, silver and gold tables, stacked."""
-    return R.layer_counts(layer_tables(Inputs(spark, sf_dir)))
+    return R.layer_counts(layer_tables(Inputs(spark, sf_dir, materialize=True)))
 
 
 def layer_tables(inputs: Inputs) -> list[tuple[str, str, DataFrame]]:

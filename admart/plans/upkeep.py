@@ -9,7 +9,7 @@ from admart.operators import upkeep
 from admart.plans.common import Inputs, read_bronze
 from admart.plans.silver import SILVER_COLUMNS
 from admart.session import run_folder
-from admart.sources.lake import Lake, month_key
+from admart.sources.lake import Lake
 from admart.sources.schemas import bronze_ddl
 
 ZORDER_FILES = 64
@@ -43,8 +43,8 @@ def file_range_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     the hot campaign could be inside."""
     silver = Inputs(spark, sf_dir).silver_performance
     lake = Lake(spark, run_folder(spark, "file_range_profile") + "/lake")
-    table = lake.publish(silver.withColumn("metric_month", month_key("date")).hint("rebalance", "metric_month"),
-                         "silver/performance", ["metric_month"])
+    # One file for each task, so that no two files share a name.
+    table = lake.publish(silver.hint("rebalance"), "silver/performance")
     with_file = table.select("campaign_id", F.col("_metadata.file_path").alias("_file"))
     return upkeep.file_range_profile(with_file, "campaign_id", PROFILE_VALUE)
 

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from admart.operators import cleaning
@@ -78,3 +79,18 @@ def test_attribute_changes(spark):
     got = sorted((r["changed_at"], r["column_name"], r["old_value"], r["new_value"]) for r in changes.collect())
     assert got == [(stamp(2), "status", "Active", "Paused"), (stamp(5), "budget_daily", "100.00", "150.00"),
                    (stamp(5), "budget_total", "1000.00", None), (stamp(5), "status", "Paused", "Active")]
+
+
+def test_ranges_never_invert_and_repeated_keys_are_rejected(spark):
+    t = [stamp(k) for k in range(9)]
+    schema = "k int, name string, updated_at timestamp"
+    snap = lambda rows: spark.createDataFrame(rows, schema)
+    h = H.scd2_merge(None, snap([(1, "a", t[0])]), "k", t[0])
+    h = H.scd2_merge(h, snap([]), "k", t[5])  # deleted
+    h = H.scd2_merge(h, snap([(1, "a", t[1])]), "k", t[6])  # back, open from the close at t5
+    h = H.scd2_merge(h, snap([(1, "b", t[3])]), "k", t[7])  # a late change, dated before that
+    rows = sorted((r.valid_from, r.valid_to or t[8], r.name) for r in h.collect())
+    assert all(a <= b for a, b, _ in rows) and rows[-1][2] == "b"
+    assert [r.name for r in H.as_of(h, t[6]).collect()] == ["b"]
+    with pytest.raises(ValueError):
+        H.scd2_merge(h, snap([(1, "b", t[3]), (1, "c", t[3])]), "k", t[8])
