@@ -8,6 +8,8 @@ locations without any transaction log.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,14 +69,17 @@ def zorder_key(columns: list[Column], bits: int = 16) -> Column:
     return key
 
 
-def zorder_cluster(df: DataFrame, columns: list[str], files: int, bits: int = 6) -> DataFrame:
+def zorder_cluster(df: DataFrame, columns: list[str], files: int) -> DataFrame:
     """Rows ordered along a Z-curve over ``columns`` and cut into ``files`` contiguous ranges.
 
     Each column (integers, or dates as day numbers) is cut at its approximate
-    quantiles into ``2 ** bits`` ranges of about equally many rows, so a few
-    extreme values cannot squeeze the others into one range. The cuts of all
-    columns come from one aggregate.
+    quantiles into ranges of about equally many rows, so a few extreme values
+    cannot squeeze the others into one range. There are as many combinations of
+    ranges as files, so a file seldom spans several. The cuts of all columns
+    come from one aggregate.
     """
+    bits = max(1, round(math.log2(files) / len(columns)))
+
     def numeric(c: str) -> Column:
         col = F.col(c)
         return F.unix_date(col) if dict(df.dtypes)[c] == "date" else col.cast("long")
