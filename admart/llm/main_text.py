@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -144,8 +145,15 @@ def extract_main_text(pages: DataFrame, length: int = 6, least_pages: int = 3) -
     a host are read together. ``repeated_words`` counts the words of such
     passages anywhere in the visible text.
     """
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.xxhash64(host_of(F.col("url"))).alias("host"))
-    sizes = rows.groupBy("host").agg(F.greatest(F.ceil(F.count("*") / GROUP_PAGES), F.ceil(F.sum(F.length("html")) / GROUP_BYTES),
+    def packed(batches):
+        for batch in batches:
+            bodies = [zlib.compress((page or "").encode(), 3) for page in batch.column("html").to_pylist()]
+            yield batch.drop_columns(["html"]).append_column("html", pa.array(bodies, pa.binary()))
+
+    # Pages travel compressed. The size is taken before, from the table itself.
+    host = F.xxhash64(host_of(F.col("url")))
+    rows = pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(packed, "page_id long, url string, host long, html binary")
+    sizes = pages.groupBy(host.alias("host")).agg(F.greatest(F.ceil(F.count("*") / GROUP_PAGES), F.ceil(F.sum(F.length("html")) / GROUP_BYTES),
                                                 F.lit(1)).alias("parts"))
     parted = rows.join(sizes.where("parts > 1"), "host", "left").withColumn(
         "grp", F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))))).drop("host", "parts")
@@ -154,7 +162,7 @@ def extract_main_text(pages: DataFrame, length: int = 6, least_pages: int = 3) -
         for table, bounds in whole_groups(batches, "grp"):
             page = table.column("html")
             for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                found = main_texts(page.slice(lo, hi - lo).to_pylist(), length, least_pages)
+                found = main_texts([zlib.decompress(x).decode() for x in page.slice(lo, hi - lo).to_pylist()], length, least_pages)
                 some = table.slice(lo, hi - lo)
                 yield from pa.table({"page_id": some.column("page_id"), "url": some.column("url"), "text": pa.array([t for t, _ in found], pa.string()),
                                      "repeated_words": pa.array([n for _, n in found], pa.int64())}).to_batches()
