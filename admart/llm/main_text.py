@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from admart.llm.decontaminate import suffix_order
 from admart.llm.grouped import whole_groups
 from admart.llm.host_reputation import host_of
+from admart.llm.storage import Scratch
 
 #: Pages and bytes of a host that are read together; larger hosts are dealt out by page.
 GROUP_PAGES = 500
@@ -153,9 +154,11 @@ def extract_main_text(pages: DataFrame, length: int = 6, least_pages: int = 3) -
     # Pages travel compressed. The size is taken before, from the table itself.
     host = F.xxhash64(host_of(F.col("url")))
     rows = pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(packed, "page_id long, url string, host long, html binary")
-    sizes = pages.groupBy(host.alias("host")).agg(F.greatest(F.ceil(F.count("*") / GROUP_PAGES), F.ceil(F.sum(F.length("html")) / GROUP_BYTES),
-                                                F.lit(1)).alias("parts"))
-    parted = rows.join(sizes.where("parts > 1"), "host", "left").withColumn(
+    parts = F.greatest(F.ceil(F.count("*") / GROUP_PAGES), F.ceil(F.sum(F.length("html")) / GROUP_BYTES), F.lit(1))
+    # Stored, this table has a known size: while it is small, the join sends it to the pages and not the pages around.
+    large = Scratch(pages.sparkSession, "main-text").keep(
+        pages.groupBy(host.alias("host")).agg(parts.alias("parts")).where("parts > 1"))
+    parted = rows.join(large, "host", "left").withColumn(
         "grp", F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))))).drop("host", "parts")
 
     def run(batches):
