@@ -10,6 +10,7 @@ one record on each side, so only the very last sequence needs padding.
 
 from __future__ import annotations
 
+import json
 import os
 from itertools import accumulate
 
@@ -22,63 +23,43 @@ from pyspark.sql import functions as F
 from admart.llm.storage import Scratch
 
 TOKENIZER = "byte_bpe_50k.json"
-#: Words whose ids a worker remembers.
-REMEMBERED = 600_000
+#: Where a byte-level BPE tokenizer begins new pieces.
+PIECES = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-class _SpacedWords(dict):
-    """Token ids, as packed bytes, of words with the space before them."""
-
-    def __init__(self, tokenizer, dtype: str):
-        super().__init__()
-        self.tokenizer, self.dtype = tokenizer, dtype
-        # In a byte-level vocabulary, each character of a token stands for one byte.
-        self.bytes_of = np.zeros(tokenizer.get_vocab_size(), np.int64)
-        for token, id_ in tokenizer.get_vocab().items():
-            self.bytes_of[id_] = len(token)
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        return self.encode(" " + word)
-
-    def learn(self, words: set[str]) -> None:
-        """Tokenize new words together: one call for all costs far less than one for each."""
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = words
-        new = [w for w in new if 0 < len(w) <= 64]
-        if not new:
-            return
-        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(new)], add_special_tokens=False)[0].ids, self.dtype)
-        ends = np.cumsum([len(w.encode()) + 1 for w in new])
-        cuts = [0, *(np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1).tolist()]
-        packed, width = ids.tobytes(), ids.itemsize
-        self.update((w, packed[a * width:b * width]) for w, a, b in zip(new, cuts[:-1], cuts[1:], strict=True))
+def _bytes_by_character() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: its own if that is printable."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
 class TextEncoder:
-    """A byte-level BPE tokenizer that reuses the ids of words seen before.
+    """The ids that a byte-level BPE file of the tokenizers library stands for.
 
-    Such a tokenizer always begins a new piece at a single space between two
-    other characters, so a text's ids are those of its space-separated parts.
-    Texts with two spaces in a row are tokenized as a whole.
+    They are computed by tiktoken, in a quarter of the time. It merges the pair
+    with the lowest id first, so the file's merges must be numbered in order.
     """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
+
         tokenizer = Tokenizer.from_file(path)
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        with open(path, encoding="utf-8") as file:
+            merges = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in json.load(file)["model"]["merges"]]
+        if merges != sorted(merges):
+            raise ValueError(f"{path}: merges are not numbered in order")
+        byte = _bytes_by_character()
+        special = {token.content: id_ for id_, token in tokenizer.get_added_tokens_decoder().items()}
+        ranks = {bytes(byte[c] for c in token): id_ for token, id_ in vocabulary.items() if token not in special}
         self.dtype = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.words = _SpacedWords(tokenizer, self.dtype)
+        self._encoding = tiktoken.Encoding(path, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of every text."""
-        parts = [None if "  " in text else text.split(" ") for text in texts]
-        self.words.learn({word for part in parts if part for word in part[1:]})
-        return [self.words.encode(text) if part is None else
-                self.words.encode(part[0]) + b"".join(map(self.words.__getitem__, part[1:])) for text, part in zip(texts, parts, strict=True)]
+    def encode(self, text: str) -> bytes:
+        """The packed ids of a text."""
+        return np.array(self._encoding.encode(text, allowed_special="all"), self.dtype).tobytes()
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -87,7 +68,6 @@ _encoders: dict[str, TextEncoder] = {}
 def _encoder(path: str | None) -> TextEncoder:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     if path not in _encoders:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _encoders[path] = TextEncoder(path)
     return _encoders[path]
 
@@ -102,7 +82,7 @@ def tokenize(docs: DataFrame, end_id: int, tokenizer: str | None) -> DataFrame:
         for batch in batches:
             for lo in range(0, batch.num_rows, 200):
                 some = batch.slice(lo, 200)
-                ids = [x + end for x in encoder.encode([text or "" for text in some.column("text").to_pylist()])]
+                ids = [encoder.encode(text or "") + end for text in some.column("text").to_pylist()]
                 n = np.array([len(x) for x in ids], np.int64) // len(end)
                 sums = np.cumsum(n)
                 yield pa.record_batch({"doc_id": some.column("doc_id"), "ids": pa.array(ids, pa.binary()), "n": pa.array(n),
