@@ -2,12 +2,13 @@
 
 A text is coded as binary decisions. Each word is a path through a Huffman
 tree of the corpus' commonest words. Other words take the path of an escape;
-which word it is then follows from its own count and from its spelling. Several predictors guess each decision, each from counts
-gathered over the whole corpus in a table hashed by a different context: the
-decision alone, also the word before it, also the two words before it. Their
-log-odds are added up with weights that a gate picks by how much the contexts
-have seen. While a text is scored, its weights are refined: each stretch of
-words is predicted first and learnt from afterwards.
+which known word it is then follows from its own count, and a word that the
+corpus lacks is spelled out. Several predictors guess each decision, each from
+counts gathered over the whole corpus in a table hashed by a different context:
+the decision alone, also the word before it, also the two words before it.
+Their log-odds are added up with weights that a gate picks by how much the
+contexts have seen. While a text is scored, its weights are refined: each
+stretch of words is predicted first and learnt from afterwards.
 """
 
 from __future__ import annotations
@@ -181,7 +182,7 @@ class MixingModel:
 
     def __init__(self, code: Code, counts: np.ndarray, new_words: float):
         self.code = code
-        #: The share of spelled tokens that no text has shown before.
+        #: The share of escapes that stand for a word which no text has shown before.
         self.new_words = new_words
         tables = np.split(counts, np.cumsum([2 << bits for bits in SLOTS]))
         letters = tables[-1].reshape(64 * 64, 64) + 0.02
@@ -219,9 +220,9 @@ class MixingModel:
             self.weights[gate] = w
         self.without = None  # only needed for fitting
 
-    def score(self, texts: Texts, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per text, the log10 probability of its decisions; per token, whether it is spelled, and as how likely."""
-        made, spelled = decisions(texts, tokens, self.code)
+    def score(self, texts: Texts, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probability of each text's decisions, and which tokens are escapes."""
+        made, escaped = decisions(texts, tokens, self.code)
         seen = [table[slots] for table, slots in zip(self.tables, made.slots, strict=True)]
         gate = TRUST[seen[1]] * 4 + TRUST[seen[2]]
         parts = [(self.weights[:, k, None] * ODDS + (k == 0) * self.weights[:, 3, None]).astype(np.float32).reshape(-1) for k in range(3)]
@@ -242,8 +243,12 @@ class MixingModel:
             total += np.bincount(where, weights=np.log10(right), minlength=len(texts))
             for k in range(3):
                 own[k] += RATE * np.bincount(where, weights=(1 - right) * given[k], minlength=len(texts))
-        token, place, other = spelling(texts, tokens, spelled)
-        return total, spelled, np.bincount(token, weights=self.letters[place] - _OTHERS * other, minlength=len(tokens.text))
+        return total, escaped
+
+    def spell(self, texts: Texts, tokens: Tokens, which: np.ndarray) -> np.ndarray:
+        """The log10 probability of the bytes of the chosen tokens; 0 for all others."""
+        token, place, other = spelling(texts, tokens, which)
+        return np.bincount(token, weights=self.letters[place] - _OTHERS * other, minlength=len(tokens.text))
 
 
 def _add_counts(code: Code):
@@ -265,9 +270,13 @@ def mixing_scores(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
 
     Returns doc_id, n_tokens (words and one end), n_known (those that occur in
     ``learn_from``), train_tokens, base_score (of a plain word-count model),
-    and score (the log10 probability of the text). Null texts count as empty. Three passes over ``learn_from``
-    gather word counts, the predictors' counts and what the weights are fitted
-    on, all of them sums over all texts. Only tables of fixed size go to the driver.
+    score and bits_per_byte. ``score`` is the log10 probability of the text's
+    tokens, where, as in the plain model, all words that ``learn_from`` lacks
+    are one and the same token. ``bits_per_byte`` also spells those words, which
+    gives the length of the whole text in code, over its bytes and one for its
+    end. Null texts count as empty. Three passes over ``learn_from`` gather word
+    counts, the predictors' counts and what the weights are fitted on, all of
+    them sums over all texts. Only tables of fixed size go to the driver.
     """
     scratch = Scratch(docs.sparkSession, "context-mixing")
     counts = scratch.keep(count_words(learn_from))
@@ -276,7 +285,7 @@ def mixing_scores(docs: DataFrame, learn_from: DataFrame) -> DataFrame:
     others = total - int(c.sum())
     code = huffman(words, c, others)
     model = MixingModel(code, gather(learn_from, _add_counts(code), sum(2 << bits for bits in SLOTS) + 64 ** 3),
-                        new_words=(once + 1) / (others + 2))
+                        new_words=(once + 1) / (others + 2) if others else 1.0)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     model.fit(gather(learn_from, lambda *block: shared.value.add_cells(*block), GATES * LEVELS ** 3 * 2))
     return score_texts(docs, counts, scratch, model, others)

@@ -109,4 +109,4 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document's text is to a model of all documents but one seventh of the ids."""
     docs = read_table(spark, folder, "documents")
     found = mixing_scores(docs, docs.where(~held_out("doc_id", 7, 2)))
-    return found.select("doc_id", held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return found.select("doc_id", held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

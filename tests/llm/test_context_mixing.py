@@ -45,6 +45,8 @@ def test_scores(spark):
         assert (out[k].n_tokens, out[k].n_known, out[k].train_tokens) == (len(words), sum(c[w] > 0 for w in words), total)
         assert math.isclose(out[k].base_score, sum(math.log10((c[w] + 1) / (total + len(c) + 1)) for w in words), rel_tol=1e-9)
         assert out[k].score < 0 and math.isfinite(out[k].score)
+        bits = -out[k].score * math.log2(10) / (len((text or "").encode()) + 1)  # without the spelling of new words
+        assert out[k].bits_per_byte > bits + 0.1 if out[k].n_known < len(words) else math.isclose(out[k].bits_per_byte, bits)
     assert sum(out[k].score for k in range(40)) > 0.75 * sum(out[k].base_score for k in range(40))
 
 
