@@ -23,7 +23,7 @@ def spark():
     session = build_session("local[4]", "admart-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="admart-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="admart-tests-"))
     yield session
 
 
