@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from admart.operators import cleaning
 from admart.operators import history as H
+from admart.operators.dedup import TS
 from admart.plans.common import (ADVERTISER_ORDER, ADVERTISER_TYPED, AT, CAMPAIGN_ORDER, CAMPAIGN_TYPED,
                                  read_bronze, with_silver)
 from admart.session import run_folder
@@ -27,16 +28,40 @@ def advertiser_history(spark: SparkSession, sf_dir: str) -> DataFrame:
                                 cleaning.standardize_advertisers)
 
 
+def take_snapshot(lake: Lake, name: str, source: DataFrame, key: str, at) -> DataFrame:
+    """Bring a stored history up to date with ``source`` (one row per key, with ``updated_at``) at time ``at``.
+
+    The first snapshot creates the table. Later ones open and close versions,
+    also of keys that vanished or returned; readers see the old table until then.
+    """
+    history = lake.read(name) if lake.exists(name) else None
+    return lake.publish(H.scd2_merge(history, source, key, at), name)
+
+
+def _snapshot_after_last_load(lake: Lake, name: str, loads: DataFrame, key: str, columns: list[str], type_rows,
+                              standardize, clean) -> DataFrame:
+    """Store the history of all earlier loads, then take the snapshot that follows the last one."""
+    last = loads.agg(F.max(TS)).first()[0]
+    earlier = type_rows(loads.filter(F.col(TS) < F.lit(last).cast("timestamp")))
+    lake.publish(H.history_from_loads(earlier, key, columns, standardize), name)
+    silver = clean(loads, AT, keep_lineage=True).filter(F.col(key).isNotNull())
+    return take_snapshot(lake, name, silver.select(*columns, F.col(TS).alias("updated_at")), key, AT)
+
+
 def snapshot_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build and publish the campaign history table."""
+    """Bring the stored campaign history up to date with the last load."""
     lake = Lake(spark, run_folder(spark, "snapshot_campaigns") + "/lake")
-    return lake.publish(campaign_history(spark, sf_dir), "snapshots/campaigns")
+    return _snapshot_after_last_load(lake, "snapshots/campaigns", read_bronze(spark, sf_dir, "campaigns"), "campaign_id",
+                                     cleaning.CAMPAIGN_COLUMNS, cleaning.type_campaigns,
+                                     cleaning.standardize_campaigns, cleaning.clean_campaigns)
 
 
 def snapshot_advertisers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build and publish the advertiser history table."""
+    """Bring the stored advertiser history up to date with the last load."""
     lake = Lake(spark, run_folder(spark, "snapshot_advertisers") + "/lake")
-    return lake.publish(advertiser_history(spark, sf_dir), "snapshots/advertisers")
+    return _snapshot_after_last_load(lake, "snapshots/advertisers", read_bronze(spark, sf_dir, "advertisers"),
+                                     "advertiser_id", cleaning.ADVERTISER_COLUMNS, cleaning.type_advertisers,
+                                     cleaning.standardize_advertisers, cleaning.clean_advertisers)
 
 
 def campaigns_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from admart.operators import cleaning
 from admart.operators import history as H
+from admart.plans.history import take_snapshot
+from admart.sources.lake import Lake
 from tests.helpers import bronze, stamp
 
 # Made-up campaign loads for the test: an update, an unchanged rerun, a status flip
@@ -94,3 +96,14 @@ def test_ranges_never_invert_and_repeated_keys_are_rejected(spark):
     assert [r.name for r in H.as_of(h, t[6]).collect()] == ["b"]
     with pytest.raises(ValueError):
         H.scd2_merge(h, snap([(1, "b", t[3]), (1, "c", t[3])]), "k", t[8])
+
+
+def test_snapshots_update_a_stored_history(spark, scratch):
+    t = [stamp(k) for k in range(5)]
+    lake = Lake(spark, scratch)
+    snap = lambda rows, at: take_snapshot(lake, "names", spark.createDataFrame(rows, "k int, name string, updated_at timestamp"), "k", at)
+    snap([(1, "a", t[0]), (2, "x", t[0])], t[0])
+    snap([(1, "b", t[1])], t[2])  # 1 changed, 2 is gone
+    snap([(1, "b", t[1]), (2, "x", t[0])], t[3])  # 2 is back
+    assert sorted((r.k, r.name, r.valid_from, r.valid_to or t[4]) for r in lake.read("names").collect()) == [
+        (1, "a", t[0], t[1]), (1, "b", t[1], t[4]), (2, "x", t[0], t[2]), (2, "x", t[2], t[4])]
