@@ -7,9 +7,13 @@ often later steps read it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from admart.session import run_folder
 
+#: The column of ``numbered`` tables that names a row.
+ROW = "_row"
+
 
 class Scratch:
     """One run's intermediate tables, in a fresh folder under ``spark.checkpoint.dir``."""
@@ -27,6 +31,11 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows, stored with a unique number each in the column ``ROW``, so that every later read gives the same ones."""
+    return scratch.keep(df.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table of a corpus folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -17,7 +17,7 @@ from admart.llm.labelled import labelled_sample
 from admart.llm.line_quality import drop_poor, fit_line_quality
 from admart.llm.near_duplicates import near_duplicates
 from admart.llm.packing import pack
-from admart.llm.storage import Scratch, read_table
+from admart.llm.storage import ROW, Scratch, numbered, read_table
 from admart.llm.toxicity import drop_toxic, fit_toxicity
 
 #: Labelled documents that each classifier is fitted on, at most.
@@ -38,9 +38,18 @@ def remove_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are alike to 0.8 or more."""
-    others = near_duplicates(docs, width=5, percent=80).where("not kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest doc_id of each group whose five-word shingles are alike to 0.8 or more.
+
+    Rows count as documents of their own, also if they repeat a doc_id or have none.
+    """
+    scratch = Scratch(spark, "near-duplicate-stage")
+    rows = numbered(docs, scratch)
+    alike = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), width=5, percent=80)
+    members = scratch.keep(alike.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW]
+    groups = members.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = members.join(groups, "component_id").where(F.col(ROW) != F.col("first")).select(ROW)
+    return rows.join(others, ROW, "left_anti").select(docs.columns)
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, remove_near_duplicates, run
 
 
 def corpus(spark, folder):
@@ -38,3 +38,12 @@ def test_stages(spark, scratch):
     toxic, junk, copies, leaks = set(range(200, 260)), set(range(260, 320)), set(range(320, 330)), set(range(330, 335))
     assert left == [everything - toxic, everything - toxic - junk, everything - toxic - junk - copies, set(range(200))]
     assert {r.doc_id for r in run(spark, scratch).collect()} == set(range(200)) and leaks
+
+
+def test_copies_with_repeated_or_missing_ids(spark, scratch):
+    """A table that was loaded twice keeps one row of each text, and so do rows without an id."""
+    rows = [(1, "a b c d e f"), (2, "g h i j k l"), (None, "m n o p q r"), (None, "s t u v w x")] * 2 + [(1, "another text with this id")]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    out = remove_near_duplicates(spark, docs, scratch)
+    assert out.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in out.collect()) == sorted({(d or 0, t) for d, t in rows})
