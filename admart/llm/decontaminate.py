@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admart.llm.storage import Scratch
+from admart.llm.storage import ROW, Scratch, numbered
 from admart.llm.words import ALNUM, Texts, split_words, text_blocks
 
 #: Every so many positions, the index keeps a suffix's position.
@@ -237,23 +237,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, phrase_b
     block, with one pass over the documents for each.
     """
     results, items, texts, size = [], [], [], 0
-    scratch = None
+    scratch = rows = None
     for row in benchmark.where("item_id is not null").select("item_id", "text").toLocalIterator():
         if items and size + len(row.text or "") > phrase_bytes:
-            scratch = scratch or Scratch(docs.sparkSession, "decontaminate")
-            results.append(scratch.keep(search(docs, phrases_of(items, texts, window)).withColumn("copy", F.lit(len(results)))))
+            if rows is None:
+                # Blocks' results are merged by row: a doc_id may be repeated or null.
+                scratch = Scratch(docs.sparkSession, "decontaminate")
+                rows = numbered(docs.select("doc_id", "text"), scratch)
+                docs = rows.select(F.col(ROW).alias("doc_id"), "text")
+            results.append(scratch.keep(search(docs, phrases_of(items, texts, window))))
             items, texts, size = [], [], 0
         items.append(row.item_id)
         texts.append(row.text)
         size += len(row.text or "")
     found = search(docs, phrases_of(items, texts, window))
     if results:
-        found = scratch.keep(found.withColumn("copy", F.lit(len(results))))
+        found = scratch.keep(found)
         for more in results:
             found = found.union(more)
         first = F.sort_array(F.flatten(F.collect_list("spans")))
         empty = F.slice(first, 1, 0)
-        found = found.groupBy("doc_id", "n_words").agg(
+        found = found.groupBy(F.col("doc_id").alias(ROW), "n_words").agg(
             F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"), F.aggregate(first, empty, _merge).alias("spans"))
+        found = found.join(rows.select(ROW, "doc_id"), ROW)
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end_word"] - s["first_word"])
     return found.select("doc_id", "n_words", covered.alias("n_hit"), "items", "spans")

@@ -62,6 +62,15 @@ def test_leaks_equal_brute_force(spark, phrase_bytes):
     assert all(r.n_hit == sum(s.end_word - s.first_word for s in r.spans) for r in out)
 
 
+@pytest.mark.parametrize("phrase_bytes", [16 << 20, 5])
+def test_repeated_and_missing_ids(spark, phrase_bytes):
+    docs = [(1, "a b c"), (1, "a b c"), (1, "x y z"), (None, "a b c"), (None, "x y z"), (None, "x y z")]
+    items = spark.createDataFrame([(1, "a b"), (2, "b c"), (3, "q r")], "item_id long, text string")
+    out = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items, 2, phrase_bytes).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, sorted(r["items"])) for r in out) == \
+        [(0, 3, 0, []), (0, 3, 0, []), (0, 3, 3, [1, 2]), (1, 3, 0, []), (1, 3, 3, [1, 2]), (1, 3, 3, [1, 2])]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
