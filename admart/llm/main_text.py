@@ -5,10 +5,15 @@ their suffixes sorted, so passages that stand on several pages lie next to each
 other. Elements whose tag or class says what they are need no such evidence:
 an article is kept whole, menus, adverts, forms and the like go. All other
 text loses the words that such repeated passages cover and keeps its unique runs.
+
+The pages of a large host are dealt out to several groups. Its passages are
+first counted by hash over the whole host, and each group is told which of its
+own are repeated.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
@@ -23,8 +28,9 @@ from admart.llm.decontaminate import suffix_order
 from admart.llm.grouped import whole_groups
 from admart.llm.host_reputation import host_of
 from admart.llm.storage import Scratch
+from admart.llm.words import mix
 
-#: Pages and bytes of a host that are read together; larger hosts are dealt out by page.
+#: Pages and bytes of a host that are read together; larger hosts are dealt out by page, after their passages are counted.
 GROUP_PAGES = 500
 GROUP_BYTES = 16 << 20
 
@@ -123,12 +129,46 @@ def repeated_words(streams: list[list[str]], length: int, pages: int) -> list[np
     return [inside[a:b - 1] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
-def main_texts(pages: list[str], length: int, least_pages: int) -> list[tuple[str, int]]:
-    """(main text, repeated words) of pages of one host."""
+def passage_hashes(streams: list[list[str]], length: int, hosts: list[int]) -> list[np.ndarray]:
+    """Per stream, the hash of its host and the ``length`` words that begin at each word but the last ones."""
+    codes: dict[str, int] = {}
+    found = []
+    for stream, host in zip(streams, hosts, strict=True):
+        for w in stream:
+            if w not in codes:
+                codes[w] = int.from_bytes(hashlib.blake2b(w.encode(), digest_size=8).digest(), "little")
+        words = np.array([codes[w] for w in stream], np.uint64)
+        n = max(len(words) - length + 1, 0)
+        hashes = np.full(n, host, np.int64).view(np.uint64)
+        for k in range(length):
+            hashes = mix(hashes + words[k:k + n])
+        found.append(hashes.view(np.int64))
+    return found
+
+
+def known_words(streams: list[list[str]], length: int, host: int, repeated: np.ndarray) -> list[np.ndarray]:
+    """Per stream, which words lie in a passage whose hash is in ``repeated``."""
+    out = []
+    for stream, hashes in zip(streams, passage_hashes(streams, length, [host] * len(streams)), strict=True):
+        change = np.zeros(len(stream) + 1, np.int64)
+        hit = np.flatnonzero(np.isin(hashes, repeated))
+        change[hit] += 1
+        change[hit + length] -= 1
+        out.append(np.cumsum(change[:-1]) > 0)
+    return out
+
+
+def words_of(blocks: list[Block]) -> list[str]:
+    return [w for b in blocks for w in b.text.split(" ")]
+
+
+def main_texts(pages: list[str], length: int, least_pages: int, known: tuple[int, np.ndarray] | None = None) -> list[tuple[str, int]]:
+    """(main text, repeated words) of pages of one host: all of them, or some with what is ``known``, the host and its repeated passages."""
     blocks = [blocks_of(p) for p in pages]
-    streams = [[w for b in page for w in b.text.split(" ")] for page in blocks]
+    streams = [words_of(page) for page in blocks]
+    marks = repeated_words(streams, length, least_pages) if known is None else known_words(streams, length, *known)
     out = []
-    for page, words, repeated in zip(blocks, streams, repeated_words(streams, length, least_pages), strict=True):
+    for page, words, repeated in zip(blocks, streams, marks, strict=True):
         if any(b.article for b in page):
             text = " ".join(b.text for b in page if b.article)
         else:
@@ -137,6 +177,33 @@ def main_texts(pages: list[str], length: int, least_pages: int) -> list[tuple[st
     return out
 
 
+def host_passages(pages: DataFrame, length: int, least_pages: int) -> DataFrame:
+    """(grp, passage): the hashes of passages that stand on ``least_pages`` pages of a host, for each group that has them.
+
+    ``pages`` has host, grp and the compressed html.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for lo in range(0, batch.num_rows, GROUP_PAGES):
+                some = batch.slice(lo, GROUP_PAGES)
+                streams = [words_of(blocks_of(zlib.decompress(page.as_buffer()).decode())) for page in some.column("html")]
+                own = [np.unique(x) for x in passage_hashes(streams, length, some.column("host").to_pylist())]
+                grp = np.repeat(some.column("grp").to_numpy(), [len(x) for x in own])
+                passage = np.concatenate(own)
+                order = np.lexsort((grp, passage))
+                grp, passage = grp[order], passage[order]
+                first = np.flatnonzero(np.concatenate([[True], (grp[1:] != grp[:-1]) | (passage[1:] != passage[:-1])])[:len(grp)])
+                yield pa.record_batch({"passage": pa.array(passage[first]), "grp": pa.array(grp[first]),
+                                       "pages": pa.array(np.diff(np.append(first, len(grp))))})
+
+    # Dealt out by passage once, the rows need no other shuffle for both sums.
+    parts = pages.select("host", "grp", "html").mapInArrow(run, "passage long, grp long, pages long").repartition("passage") \
+        .groupBy("passage", "grp").agg(F.sum("pages").alias("pages"))
+    return parts.groupBy("passage").agg(F.sum("pages").alias("pages"), F.collect_list("grp").alias("grps")) \
+        .where(F.col("pages") >= least_pages).select(F.explode("grps").alias("grp"), "passage")
+
+
 def extract_main_text(pages: DataFrame, length: int = 6, least_pages: int = 3) -> DataFrame:
     """(page_id, url, text, repeated_words) for every row of ``pages`` (page_id long, url, html).
 
@@ -159,15 +226,21 @@ def extract_main_text(pages: DataFrame, length: int = 6, least_pages: int = 3) -
     large = Scratch(pages.sparkSession, "main-text").keep(
         pages.groupBy(host.alias("host")).agg(parts.alias("parts")).where("parts > 1"))
     parted = rows.join(large, "host", "left").withColumn(
-        "grp", F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))))).drop("host", "parts")
+        "grp", F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))))).withColumn("host", F.when(F.col("parts") > 1, F.col("host")))
+    rows = parted.select("grp", "page_id", "url", "html", "host", F.lit(None).cast("long").alias("passage"))
+    if not large.isEmpty():
+        rows = rows.unionByName(host_passages(parted.where("host is not null"), length, least_pages), allowMissingColumns=True)
 
     def run(batches):
         for table, bounds in whole_groups(batches, "grp"):
-            page = table.column("html")
             for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                found = main_texts([zlib.decompress(x).decode() for x in page.slice(lo, hi - lo).to_pylist()], length, least_pages)
-                some = table.slice(lo, hi - lo)
+                group = table.slice(lo, hi - lo)
+                passage = group.column("passage")
+                some = group.filter(passage.is_null())
+                large_host = some.column("host")[0].as_py()
+                known = None if large_host is None else (large_host, passage.drop_null().to_numpy())
+                found = main_texts([zlib.decompress(x).decode() for x in some.column("html").to_pylist()], length, least_pages, known)
                 yield from pa.table({"page_id": some.column("page_id"), "url": some.column("url"), "text": pa.array([t for t, _ in found], pa.string()),
                                      "repeated_words": pa.array([n for _, n in found], pa.int64())}).to_batches()
 
-    return parted.repartition("grp").sortWithinPartitions("grp").mapInArrow(run, "page_id long, url string, text string, repeated_words long")
+    return rows.repartition("grp").sortWithinPartitions("grp").mapInArrow(run, "page_id long, url string, text string, repeated_words long")

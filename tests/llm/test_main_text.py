@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from admart.llm import main_text
 from admart.llm.main_text import blocks_of, extract_main_text, repeated_words
 
 FURNITURE = ('<head><title>T</title><style>p{}</style><script>var t="</p><article>";</script></head><body><nav><ul><li><a href="/x>">Menu</a>'
@@ -43,3 +44,15 @@ def test_hosts(spark):
     out = {r.page_id: r.text for r in extract_main_text(df).collect()}
     assert out == {**{k: f"page{k} tells{k} its{k} own{k} story{k}" for k in range(5)}, 9: line, 10: "", 11: "", 12: line, 13: ("long " * 50_000).strip()}
     assert extract_main_text(df.limit(0)).collect() == []
+
+
+def test_large_hosts_count_passages_over_all_pages(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    lines = [" ".join(f"Line{k}w{j}" for j in range(8)) for k in range(30)]
+    rows = [(k, f"http://{'ab'[k % 2]}.com/{k}", f"<div>{lines[rng.integers(30)]}</div><div>own{k} words{k}</div><div>{lines[rng.integers(30)]}</div>")
+            for k in range(120)] + [(200, "http://a.com/", None), (201, "http://a.com/z", f"<article>{lines[0]}</article>")]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    whole = sorted(map(tuple, extract_main_text(df).collect()))
+    monkeypatch.setattr(main_text, "GROUP_PAGES", 5)
+    assert sorted(map(tuple, extract_main_text(df).collect())) == whole
+    assert 0 < sum(r[3] > 0 for r in whole)
