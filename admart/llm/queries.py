@@ -17,6 +17,7 @@ from admart.llm.labelled import held_out, labelled_sample
 from admart.llm.licenses import scan_licenses
 from admart.llm.line_quality import fit_line_quality, score_line_quality
 from admart.llm.main_text import extract_main_text
+from admart.llm.mixing import take_counts
 from admart.llm.near_duplicates import near_duplicates
 from admart.llm.neighbours import nearest_neighbours
 from admart.llm.packing import pack
@@ -110,3 +111,9 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = mixing_scores(docs, docs.where(~held_out("doc_id", 7, 2)))
     return found.select("doc_id", held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes in which sources weigh 5, 2 and 1 in turn, repeated three times at most."""
+    taken = take_counts(read_table(spark, folder, "documents"), weights=[5, 2, 1], most=3)
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

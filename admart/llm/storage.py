@@ -6,13 +6,15 @@ often later steps read it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from admart.session import run_folder
 
 #: The column of ``numbered`` tables that names a row.
 ROW = "_row"
+#: The column of ``ranked`` tables that holds a row's place in the order, from 0.
+PLACE = "_place"
 
 
 class Scratch:
@@ -36,6 +38,22 @@ def numbered(df: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.keep(df.withColumn(ROW, F.monotonically_increasing_id()))
 
 
+def ranked(df: DataFrame, order: list[str], scratch: Scratch) -> DataFrame:
+    """The rows, stored in the given order, with their places in it in the column ``PLACE``.
+
+    Rows are sorted by ranges. Each range counts its rows, and a running sum of
+    these counts, one number a range, gives the place at which a range begins.
+    """
+    rows = scratch.keep(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                        .withColumn("_nth", F.monotonically_increasing_id()))
+    # The id holds the number of the range above 33 bits for that of the row.
+    parts = rows.groupBy(F.shiftright("_nth", 33).alias("_part")).agg(F.count("*").alias("_rows"))
+    begin = parts.select("_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_begin"))
+    nth = F.col("_nth").bitwiseAND(F.lit((1 << 33) - 1))
+    return (rows.withColumn("_part", F.shiftright("_nth", 33)).join(F.broadcast(begin), "_part")
+            .withColumn(PLACE, F.col("_begin") + nth).select(*df.columns, PLACE))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table of a corpus folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

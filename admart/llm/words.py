@@ -93,9 +93,9 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
-def split_words(texts: Texts, kind: np.ndarray) -> Words:
-    """The lower-cased (A-Z only) words of every text, as 64-bit hashes with their places."""
-    data = LOWER[texts.data]
+def split_words(texts: Texts, kind: np.ndarray, lower: bool = True) -> Words:
+    """The words of every text, lower-cased (A-Z only) if asked for, as 64-bit hashes with their places."""
+    data = LOWER[texts.data] if lower else texts.data
     n = len(data)
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = kind[data]
