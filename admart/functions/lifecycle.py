@@ -31,16 +31,16 @@ def campaign_state(status: Column | str, start: Column | str, end: Column | str,
     """Lifecycle state, case-sensitive.
 
     'Active' becomes 'Running' inside the flight (both ends included),
-    'Scheduled' before it and 'Ended' after it; an 'Active' campaign with a
-    missing flight date is 'Unknown'. 'Paused', 'Completed' and 'Draft' pass
-    through; any other status is 'Unknown'.
+    'Scheduled' before it and 'Ended' after it. One flight date may be enough
+    to tell: without a start, an 'Active' campaign is 'Ended' after its end;
+    without an end, it is 'Scheduled' before its start. 'Paused', 'Completed'
+    and 'Draft' pass through; everything else is 'Unknown'.
     """
     s, b, e, d = _col(status), _col(start), _col(end), _date(as_of)
     active = s == "Active"
-    dated = b.isNotNull() & e.isNotNull()
-    return (F.when(active & dated & (b <= d) & (d <= e), F.lit("Running"))
-            .when(active & dated & (d < b), F.lit("Scheduled"))
-            .when(active & dated & (d > e), F.lit("Ended"))
+    return (F.when(active & (b <= d) & (d <= e), F.lit("Running"))
+            .when(active & (d < b), F.lit("Scheduled"))
+            .when(active & (d > e), F.lit("Ended"))
             .when(s.isin("Paused", "Completed", "Draft"), s)
             .otherwise(F.lit("Unknown")))
 

@@ -34,42 +34,60 @@ def _lineage(df: DataFrame) -> list[str]:
 
 # -- typing ----------------------------------------------------------------------------
 
+# How silver types the columns of each feed; all others stay text.
+PERFORMANCE_TYPES = {"performance_id": C.to_int, "campaign_id": C.to_int, "date": C.to_strict_date,
+                     "impressions": C.to_bigint, "clicks": C.to_bigint, "conversions": C.to_bigint,
+                     "cost": C.to_money, "revenue": C.to_money}
+CAMPAIGN_TYPES = {"campaign_id": C.to_int, "advertiser_id": C.to_int, "start_date": C.to_lenient_date,
+                  "end_date": C.to_lenient_date, "budget_daily": C.to_money, "budget_total": C.to_money}
+ADVERTISER_TYPES = {"advertiser_id": C.to_int}
+
+PERFORMANCE_COLUMNS = ["performance_id", "campaign_id", "date"] + MEASURES
+CAMPAIGN_COLUMNS = ["campaign_id", "advertiser_id", "campaign_name", "campaign_type", "status",
+                    "objective", "start_date", "end_date", "budget_daily", "budget_total"]
+ADVERTISER_COLUMNS = ["advertiser_id", "advertiser_name", "industry", "country", "account_manager"]
+
+
+def _typed(bronze: DataFrame, columns: list[str], types: dict) -> DataFrame:
+    return bronze.select(*[types.get(c, F.col)(c).alias(c) for c in columns], *_lineage(bronze))
+
+
 def type_performance(bronze: DataFrame) -> DataFrame:
     """Typed performance columns followed by the bronze lineage."""
-    return bronze.select(
-        C.to_int("performance_id").alias("performance_id"),
-        C.to_int("campaign_id").alias("campaign_id"),
-        C.to_strict_date("date").alias("date"),
-        C.to_bigint("impressions").alias("impressions"),
-        C.to_bigint("clicks").alias("clicks"),
-        C.to_bigint("conversions").alias("conversions"),
-        C.to_money("cost").alias("cost"),
-        C.to_money("revenue").alias("revenue"),
-        *_lineage(bronze),
-    )
+    return _typed(bronze, PERFORMANCE_COLUMNS, PERFORMANCE_TYPES)
 
 
 def type_campaigns(bronze: DataFrame) -> DataFrame:
     """Typed campaign columns (text untouched) followed by the bronze lineage."""
-    return bronze.select(
-        C.to_int("campaign_id").alias("campaign_id"),
-        C.to_int("advertiser_id").alias("advertiser_id"),
-        "campaign_name", "campaign_type", "status", "objective",
-        C.to_lenient_date("start_date").alias("start_date"),
-        C.to_lenient_date("end_date").alias("end_date"),
-        C.to_money("budget_daily").alias("budget_daily"),
-        C.to_money("budget_total").alias("budget_total"),
-        *_lineage(bronze),
-    )
+    return _typed(bronze, CAMPAIGN_COLUMNS, CAMPAIGN_TYPES)
 
 
 def type_advertisers(bronze: DataFrame) -> DataFrame:
     """Typed advertiser key, text untouched, followed by the bronze lineage."""
-    return bronze.select(
-        C.to_int("advertiser_id").alias("advertiser_id"),
-        "advertiser_name", "industry", "country", "account_manager",
-        *_lineage(bronze),
-    )
+    return _typed(bronze, ADVERTISER_COLUMNS, ADVERTISER_TYPES)
+
+
+def typing_losses(bronze: DataFrame, feed: str, types: dict) -> DataFrame:
+    """Per typed column of a feed: NULL values, filled values that typing loses, when, and the commonest of them.
+
+    Values are counted by column before the columns' own totals, so a value that
+    is lost in many rows reaches the second step as one. Every column has a row.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().alias("empty"),
+                               F.when(cast(c).isNull(), F.col(c)).alias("lost")) for c, cast in types.items()])
+    counts = (bronze.select(TS, F.explode(cells).alias("cell")).groupBy("cell.column_name", "cell.empty", "cell.lost")
+              .agg(F.count("*").alias("n"), F.min(TS).alias("first"), F.max(TS).alias("last")))
+    lost = F.col("lost").isNotNull()
+    totals = counts.groupBy("column_name").agg(
+        F.sum("n").alias("total_rows"), F.sum(F.when(F.col("empty"), F.col("n"))).alias("null_values"),
+        F.sum(F.when(lost, F.col("n"))).alias("lost_values"), F.min(F.when(lost, F.col("first"))).alias("first_lost_at"),
+        F.max(F.when(lost, F.col("last"))).alias("last_lost_at"),
+        F.min(F.when(lost, F.struct(-F.col("n"), F.col("lost").alias("value"))))["value"].alias("commonest_lost_value"))
+    names = bronze.sparkSession.createDataFrame([(c,) for c in types], "column_name string")
+    number = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    return names.join(totals, "column_name", "left").select(
+        F.lit(feed).alias("feed"), "column_name", number("total_rows"), number("null_values"), number("lost_values"),
+        "first_lost_at", "last_lost_at", "commonest_lost_value")
 
 
 def _dedup(typed: DataFrame, key: str, business: list[str], count_as: str | None = None,
@@ -84,12 +102,6 @@ def _dedup(typed: DataFrame, key: str, business: list[str], count_as: str | None
     return dedup_latest(ordered, key, count_as=count_as)
 
 
-PERFORMANCE_COLUMNS = ["performance_id", "campaign_id", "date"] + MEASURES
-CAMPAIGN_COLUMNS = ["campaign_id", "advertiser_id", "campaign_name", "campaign_type", "status",
-                    "objective", "start_date", "end_date", "budget_daily", "budget_total"]
-ADVERTISER_COLUMNS = ["advertiser_id", "advertiser_name", "industry", "country", "account_manager"]
-
-
 def latest_performance(bronze: DataFrame, count_as: str | None = None, lineage: bool = False) -> DataFrame:
     """Typed, deduplicated but not yet validated performance rows."""
     return _dedup(type_performance(bronze), "performance_id", PERFORMANCE_COLUMNS, count_as, lineage)

@@ -10,6 +10,9 @@ version in force. Two ways to maintain a history are provided:
 * ``history_from_loads`` rebuilds, in one pass over the landed loads, the
   history that snapshots taken after every load would have recorded: one
   version per key and distinct load stamp, closed by the key's next version.
+
+``version_ranges`` and ``at_dates`` answer questions about many past dates in
+one pass: a version is landed once and counts for every date in its range.
 """
 
 from __future__ import annotations
@@ -36,6 +39,41 @@ def history_from_loads(typed: DataFrame, key: str, business: list[str], standard
                            following.alias("valid_to"))
 
 
+def version_ranges(typed: DataFrame, key: str, business: list[str], period: Column | None = None) -> DataFrame:
+    """The newest version of each non-NULL key in each period, with the period that the next one replaces it in.
+
+    ``period`` is computed from a row's load stamp, and is the stamp itself
+    unless given. The columns ``valid_from`` and ``valid_to`` hold periods;
+    ``valid_to`` is NULL for a key's last version. Rows are shuffled once, by key.
+    """
+    rest = [c for c in business if c != key]
+    began = (F.col(TS) if period is None else period).alias("valid_from")
+    rows = typed.filter(F.col(key).isNotNull()).select(key, began, TS, *rest).repartition(key)
+    newest = latest_per_key(rows, [key, "valid_from"], [TS, *rest])
+    replaced = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    return newest.select(*business, "valid_from", replaced.alias("valid_to"))
+
+
+def merge_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """The periods in which a key has any version: its overlapping or touching ranges as one."""
+    edges = F.array(F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("step")),
+                    F.struct(F.col("valid_to").alias("at"), F.lit(-1).alias("step")))
+    steps = (ranges.select(*keys, F.explode(edges).alias("edge")).select(*keys, "edge.*").filter(F.col("at").isNotNull())
+             .groupBy(*keys, "at").agg(F.sum("step").alias("step")))
+    order = Window.partitionBy(*keys).orderBy("at")
+    live = steps.withColumn("live", F.sum("step").over(order) > 0)
+    turns = live.withColumn("was", F.lag("live", 1, False).over(order)).filter(F.col("live") != F.col("was"))
+    return (turns.withColumn("valid_to", F.lead("at").over(order)).filter("live")
+            .select(*keys, F.col("at").alias("valid_from"), "valid_to"))
+
+
+def at_dates(ranges: DataFrame, dates: list, name: str) -> DataFrame:
+    """A row for each of the dates in a row's range; ``dates`` is bounded by the calendar."""
+    listed = F.array(*[F.lit(d).cast("date") for d in dates]).cast("array<date>")
+    inside = F.filter(listed, lambda d: (d >= F.col("valid_from")) & (F.col("valid_to").isNull() | (d < F.col("valid_to"))))
+    return ranges.withColumn(name, F.explode(inside)).drop("valid_from", "valid_to")
+
+
 def scd2_merge(history: DataFrame | None, source: DataFrame, key: str, at, updated_at: str = "updated_at",
                invalidate_hard_deletes: bool = True) -> DataFrame:
     """The history after one snapshot of ``source`` (one row per key) taken at time ``at``.
@@ -113,6 +151,19 @@ def attach_version_at(facts: DataFrame, history: DataFrame, key: str, ts: Column
     return f.join(h, cond, "left")
 
 
+def time_in_status(history: DataFrame, key: str, column: str, until) -> DataFrame:
+    """Per key and value of ``column``: how often the key entered it, and for how many days it had it.
+
+    An unbroken run of versions with one value, NULL included, is one spell.
+    The version in force counts up to ``until``.
+    """
+    before = F.lag(F.struct(column)).over(Window.partitionBy(key).orderBy("valid_from"))
+    enters = before.isNull() | ~before[column].eqNullSafe(F.col(column))
+    micros = F.unix_micros(F.coalesce("valid_to", F.lit(str(until)).cast("timestamp"))) - F.unix_micros("valid_from")
+    return (history.select(key, column, enters.cast("long").alias("enters"), micros.alias("micros")).groupBy(key, column)
+            .agg(F.sum("enters").alias("spells"), (F.sum("micros") / F.lit(86_400_000_000.0)).alias("days_in_status")))
+
+
 def attribute_changes(history: DataFrame, key: str, columns: list[str], formats: dict | None = None) -> DataFrame:
     """One row per (key, change time, column) where consecutive versions differ.
 

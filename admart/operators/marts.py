@@ -25,16 +25,16 @@ from admart.sources.schemas import ENRICHED_COLUMNS, METRICS_COLUMNS, SUMMARY_CO
 # -- staging -----------------------------------------------------------------------------
 
 
-def stg_advertisers(silver: DataFrame) -> DataFrame:
+def stg_advertisers(silver: DataFrame, by: tuple = ()) -> DataFrame:
     return silver.select(
-        "advertiser_id", "advertiser_name", "industry",
+        *by, "advertiser_id", "advertiser_name", "industry",
         F.col("country").alias("country_code"), "account_manager",
         F.col("_silver_processed_at").alias("silver_loaded_at"))
 
 
-def stg_campaigns(silver: DataFrame) -> DataFrame:
+def stg_campaigns(silver: DataFrame, by: tuple = ()) -> DataFrame:
     return silver.select(
-        "campaign_id", "advertiser_id", "campaign_name", "campaign_type",
+        *by, "campaign_id", "advertiser_id", "campaign_name", "campaign_type",
         F.col("status").alias("campaign_status"),
         F.col("objective").alias("campaign_objective"),
         F.col("start_date").alias("campaign_start_date"),
@@ -44,8 +44,9 @@ def stg_campaigns(silver: DataFrame) -> DataFrame:
         F.col("_silver_processed_at").alias("silver_loaded_at"))
 
 
-def stg_performance(silver: DataFrame) -> DataFrame:
+def stg_performance(silver: DataFrame, more: tuple = ()) -> DataFrame:
     return silver.select(
+        *more,
         "performance_id", "campaign_id",
         F.col("date").alias("performance_date"),
         "impressions", "clicks", "conversions",
@@ -56,9 +57,9 @@ def stg_performance(silver: DataFrame) -> DataFrame:
 
 # -- intermediate ------------------------------------------------------------------------
 
-def performance_metrics(silver_performance: DataFrame) -> DataFrame:
-    """Per silver row: the ten KPIs, validity flags and the return tier. No shuffle."""
-    stg = stg_performance(silver_performance)
+def performance_metrics(silver_performance: DataFrame, more: tuple = ()) -> DataFrame:
+    """Per silver row: the ten KPIs, validity flags and the return tier, then the columns ``more``. No shuffle."""
+    stg = stg_performance(silver_performance, more)
     measures = ("impressions", "clicks", "conversions", "cost_usd", "revenue_usd")
     return stg.select(
         "performance_id", "campaign_id", "performance_date",
@@ -66,22 +67,23 @@ def performance_metrics(silver_performance: DataFrame) -> DataFrame:
         *[c.alias(n) for n, c in K.campaign_kpis(*measures).items()],
         *[c.alias(n) for n, c in K.row_flags(*measures).items()],
         K.row_tier("cost_usd", "revenue_usd").alias("performance_tier"),
-        "silver_loaded_at",
+        "silver_loaded_at", *more,
     )
 
 
-def campaigns_enriched(silver_campaigns: DataFrame, silver_advertisers: DataFrame, as_of) -> DataFrame:
+def campaigns_enriched(silver_campaigns: DataFrame, silver_advertisers: DataFrame, as_of, by: tuple = ()) -> DataFrame:
     """Campaigns with their advertiser's attributes and lifecycle columns as of a date.
 
     Inner join: campaigns with a NULL or unknown advertiser drop out. Both
-    sides are one row per key, so the join cannot multiply rows.
+    sides are one row per key, so the join cannot multiply rows. ``by`` names
+    columns, such as a date, for each of whose values both sides hold a table.
     """
-    c = stg_campaigns(silver_campaigns)
-    a = stg_advertisers(silver_advertisers).drop("silver_loaded_at")
-    joined = c.join(a, "advertiser_id", "inner")
+    c = stg_campaigns(silver_campaigns, by)
+    a = stg_advertisers(silver_advertisers, by).drop("silver_loaded_at")
+    joined = c.join(a, [*by, "advertiser_id"], "inner")
     duration = L.campaign_duration("campaign_start_date", "campaign_end_date")
     return joined.select(
-        *[col for col in ENRICHED_COLUMNS[:12]],
+        *by, *[col for col in ENRICHED_COLUMNS[:12]],
         duration.alias("campaign_duration_days"),
         "daily_budget_usd", "total_budget_usd",
         L.campaign_state("campaign_status", "campaign_start_date", "campaign_end_date", as_of)
@@ -144,10 +146,15 @@ def campaign_totals(fact: DataFrame) -> DataFrame:
         F.count("performance_date").alias("days_active"),
         F.min("performance_date").alias("first_activity_date"),
         F.max("performance_date").alias("last_activity_date"))
+    return with_weighted_kpis(totals)
+
+
+def with_weighted_kpis(totals: DataFrame, by: tuple = ()) -> DataFrame:
+    """Campaign totals and activity with profit and the KPIs that follow from the totals."""
     measures = ("total_impressions", "total_clicks", "total_conversions", "total_cost_usd", "total_revenue_usd")
     profit = (F.col("total_revenue_usd") - F.col("total_cost_usd")).cast("decimal(21,2)")
     return totals.select(
-        "campaign_id", *measures,
+        *by, "campaign_id", *measures,
         profit.alias("total_profit_usd"),
         *[c.alias(n) for n, c in K.weighted_kpis(*measures).items()],
         K.safe_divide(profit, "total_cost_usd", 2, 100).alias("total_roi_percent"),
@@ -161,16 +168,19 @@ def campaign_performance_summary(fact: DataFrame, dim_campaigns_df: DataFrame,
     Attributes come from the dimensions; campaigns without facts and facts
     without campaigns drop out. Ordered by total revenue, largest first.
     """
-    totals = campaign_totals(fact)
-    c = dim_campaigns_df.select(*ENRICHED_COLUMNS[:5], "advertiser_id", *ENRICHED_COLUMNS[10:16])
-    a = dim_advertisers_df.select("advertiser_id", "advertiser_name", "industry", "country_code",
-                                  "account_manager")
-    joined = totals.join(c, "campaign_id", "inner").join(a, "advertiser_id", "inner")
-    out = joined.select(
-        *[col for col in SUMMARY_COLUMNS[:30]],
+    summary = summarize(campaign_totals(fact), dim_campaigns_df, dim_advertisers_df)
+    return summary.orderBy(F.col("total_revenue_usd").desc_nulls_last(), F.col("campaign_id"))
+
+
+def summarize(totals: DataFrame, campaigns: DataFrame, advertisers: DataFrame, by: tuple = ()) -> DataFrame:
+    """Campaign totals with the attributes, tier and budget use of the summary, for each value of the columns ``by``."""
+    c = campaigns.select(*by, *ENRICHED_COLUMNS[:5], "advertiser_id", *ENRICHED_COLUMNS[10:16])
+    a = advertisers.select(*by, "advertiser_id", "advertiser_name", "industry", "country_code", "account_manager")
+    joined = totals.join(c, [*by, "campaign_id"], "inner").join(a, [*by, "advertiser_id"], "inner")
+    return joined.select(
+        *by, *[col for col in SUMMARY_COLUMNS[:30]],
         K.roi_tier("total_roi_percent").alias("performance_tier"),
         K.safe_divide("total_cost_usd", "total_revenue_usd", 2, 100, default=None)
          .alias("cost_revenue_ratio_percent"),
         K.safe_divide("total_cost_usd", "total_budget_usd", 2, 100).alias("budget_utilization_percent"),
     )
-    return out.orderBy(F.col("total_revenue_usd").desc_nulls_last(), F.col("campaign_id"))

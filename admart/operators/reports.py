@@ -1,7 +1,9 @@
-"""Reports over the marts: segments, pacing, trends, leaderboards, tiers and counts."""
+"""Reports over the marts: segments, pacing, budgets, tests, trends, leaderboards, tiers and counts."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -171,3 +173,82 @@ def layer_counts(tables: list[tuple[str, str, DataFrame]]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def executive_rollup(fact: DataFrame, dim_campaigns: DataFrame) -> DataFrame:
+    """Totals and weighted KPIs by month, industry and campaign type, with every subtotal.
+
+    Facts are summed by month and campaign first, so the eight levels are built
+    from few rows. A campaign has one industry and one type, so over all months
+    it is counted in its first month only, and no level needs distinct counts.
+    """
+    levels = ["month", "industry", "campaign_type"]
+    monthly = fact.groupBy(F.trunc("performance_date", "month").alias("month"), "campaign_id").agg(
+        *[F.sum(c.removeprefix("total_")).alias(c) for c in TOTALS])
+    first = F.min("month").over(Window.partitionBy("campaign_id"))
+    named = monthly.join(dim_campaigns.select("campaign_id", "industry", "campaign_type"), "campaign_id") \
+        .withColumn("starts", (F.col("month") == first).cast("int"))
+    cube = named.cube(*levels).agg(
+        *[(F.grouping(c) == 1).alias(flag) for c, flag in zip(levels, ["all_months", "all_industries", "all_types"])],
+        F.when(F.grouping("month") == 1, F.sum("starts")).otherwise(F.count("*")).alias("campaigns"),
+        *[F.sum(c).alias(c) for c in TOTALS[:3]], *[F.sum(c).cast("decimal(20,2)").alias(c) for c in TOTALS[3:]])
+    # The grand total is there even without any facts, and then counts nothing.
+    return cube.filter("campaigns > 0").select(*levels, "all_months", "all_industries", "all_types", "campaigns", *TOTALS,
+                                               *_roll_up_kpis())
+
+
+def optimize_budgets(summary: DataFrame, least: str, most: str) -> DataFrame:
+    """Running campaigns with the share of their advertiser's budget that brings the highest revenue.
+
+    A campaign keeps at least ``least`` and at most ``most`` times its budget (as
+    decimal text). With returns taken as constant, the best split fills campaigns
+    up in order of their return; a running sum over that order tells how much is
+    left for each.
+    """
+    low, high = Decimal(least), Decimal(most)
+    if not 0 <= low <= 1 <= high:
+        raise ValueError("limits must lie on both sides of the present budget")
+    running = summary.filter((F.col("campaign_current_state") == "Running") & (F.col("total_budget_usd") > 0)
+                             & (F.col("total_cost_usd") > 0))
+    times = lambda factor: (F.col("total_budget_usd") * F.lit(factor).cast("decimal(6,2)")).cast("decimal(20,4)")
+    rows = running.select("campaign_id", "advertiser_id", "total_budget_usd",
+                          (F.col("total_revenue_usd").cast("double") / F.col("total_cost_usd").cast("double")).alias("return_ratio"),
+                          times(low).alias("kept"), times(high - low).alias("room"), times(1 - low).alias("free"))
+    advertiser = Window.partitionBy("advertiser_id")
+    ahead = advertiser.orderBy(F.desc("return_ratio"), "campaign_id").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.sum("free").over(advertiser) - F.coalesce(F.sum("room").over(ahead), F.lit(0))
+    given = F.greatest(F.least(F.col("room"), left), F.lit(0))
+    return rows.select("campaign_id", "advertiser_id", "total_budget_usd", "return_ratio",
+                       (F.col("kept") + given).cast("decimal(14,4)").alias("recommended_budget_usd"))
+
+
+def type_ab_tests(fact: DataFrame, dim_campaigns: DataFrame, critical_z: float = 1.96) -> DataFrame:
+    """Two-sided tests of whether an advertiser's campaign types differ in conversion rate, one row a pair of types."""
+    per_campaign = fact.groupBy("campaign_id").agg(F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions"))
+    per_type = (per_campaign.join(dim_campaigns.select("campaign_id", "advertiser_id", "campaign_type"), "campaign_id")
+                .filter(F.col("campaign_type").isNotNull()).groupBy("advertiser_id", "campaign_type")
+                .agg(F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions")).filter("clicks > 0"))
+    side = lambda s: per_type.select("advertiser_id", F.col("campaign_type").alias(f"type_{s}"),
+                                     F.col("clicks").alias(f"clicks_{s}"), F.col("conversions").alias(f"conversions_{s}"))
+    pairs = side("a").join(side("b"), "advertiser_id").filter("type_a < type_b")
+    clicks_a, clicks_b = F.col("clicks_a").cast("double"), F.col("clicks_b").cast("double")
+    both = F.col("conversions_a") + F.col("conversions_b")
+    difference = F.col("conversions_a") / clicks_a - F.col("conversions_b") / clicks_b
+    share = both / (clicks_a + clicks_b)
+    error = F.sqrt(share * (1 - share) * (1 / clicks_a + 1 / clicks_b))
+    certain = (both == 0) | (both == F.col("clicks_a") + F.col("clicks_b"))
+    return pairs.select("advertiser_id", "type_a", "type_b", "clicks_a", "conversions_a", "clicks_b", "conversions_b",
+                        (difference * 100).alias("cvr_difference_percent"),
+                        F.when(certain, 0.0).otherwise(difference / error).alias("z_score")) \
+        .withColumn("is_significant", F.abs("z_score") > critical_z)
+
+
+def pacing_alerts(pacing: DataFrame, dim_campaigns: DataFrame, low: float, high: float) -> DataFrame:
+    """Running campaigns whose spend is below ``low`` or above ``high`` percent of what their budget implies."""
+    alert = F.when(F.col("pacing_percent") < low, "under").when(F.col("pacing_percent") > high, "over")
+    running = dim_campaigns.filter(F.col("campaign_current_state") == "Running").select(
+        "campaign_id", "campaign_name", "advertiser_name", "account_manager")
+    return (pacing.filter(F.col("expected_spend_to_date_usd") > 0).join(running, "campaign_id").withColumn("alert", alert)
+            .filter(F.col("alert").isNotNull())
+            .select("campaign_id", "campaign_name", "advertiser_name", "account_manager", "alert", "spend_to_date_usd",
+                    "expected_spend_to_date_usd", "pacing_percent"))

@@ -17,9 +17,20 @@ from admart.functions import casting as C
 from admart.operators.dedup import TS
 
 
-def stamp_of_batch(bronze: DataFrame, batch_id: str):
-    """The load stamp of a batch id (one scalar)."""
-    return bronze.filter(F.col("_batch_id") == batch_id).agg(F.max(TS).alias("t")).first()["t"]
+def stamp_of_batch(bronze: DataFrame, batch_id: str | None):
+    """The load stamp of a batch id (one scalar); None for no batch, an error for an unknown one."""
+    if batch_id is None:
+        return None
+    stamp = bronze.filter(F.col("_batch_id") == batch_id).agg(F.max(TS).alias("t")).first()["t"]
+    if stamp is None:
+        raise ValueError(f"no load has the batch id {batch_id!r}")
+    return stamp
+
+
+def newest_batch(bronze: DataFrame) -> str | None:
+    """The batch id of the last load (one scalar)."""
+    last = bronze.agg(F.max(F.struct(TS, "_batch_id")).alias("last")).first()["last"]
+    return last and last["_batch_id"]
 
 
 def loaded_until(bronze: DataFrame, until) -> DataFrame:

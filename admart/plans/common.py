@@ -101,8 +101,9 @@ class Inputs:
         return marts.campaign_performance_summary(self.fact, self.dim_campaigns, self.dim_advertisers)
 
 
-def ts_literal(value: str) -> "F.Column":
-    return F.lit(value).cast("timestamp")
+def ts_literal(value) -> "F.Column":
+    """A point in time, given in the session's time zone, as text or a datetime or date without a zone."""
+    return F.lit(str(value)).cast("timestamp")
 
 
 # -- DuckDB fragments --------------------------------------------------------------------

@@ -93,12 +93,9 @@ ENRICHED_BODY = (
     "a.country AS country_code, a.account_manager, c.start_date AS campaign_start_date, "
     "c.end_date AS campaign_end_date, CAST(c.end_date - c.start_date AS INTEGER) AS campaign_duration_days, "
     "c.budget_daily AS daily_budget_usd, c.budget_total AS total_budget_usd, "
-    f"CASE WHEN c.status = 'Active' AND c.start_date IS NOT NULL AND c.end_date IS NOT NULL "
-    f"AND DATE '{AS_OF}' BETWEEN c.start_date AND c.end_date THEN 'Running' "
-    f"WHEN c.status = 'Active' AND c.start_date IS NOT NULL AND c.end_date IS NOT NULL "
-    f"AND DATE '{AS_OF}' < c.start_date THEN 'Scheduled' "
-    f"WHEN c.status = 'Active' AND c.start_date IS NOT NULL AND c.end_date IS NOT NULL "
-    f"AND DATE '{AS_OF}' > c.end_date THEN 'Ended' "
+    f"CASE WHEN c.status = 'Active' AND DATE '{AS_OF}' BETWEEN c.start_date AND c.end_date THEN 'Running' "
+    f"WHEN c.status = 'Active' AND DATE '{AS_OF}' < c.start_date THEN 'Scheduled' "
+    f"WHEN c.status = 'Active' AND DATE '{AS_OF}' > c.end_date THEN 'Ended' "
     "WHEN c.status IN ('Paused', 'Completed', 'Draft') THEN c.status ELSE 'Unknown' END "
     "AS campaign_current_state, "
     f"coalesce(DATE '{AS_OF}' BETWEEN c.start_date AND c.end_date, false) AS is_currently_active, "

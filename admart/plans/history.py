@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,14 @@ from admart.operators import cleaning
 from admart.operators import history as H
 from admart.operators.dedup import TS
 from admart.plans.common import (ADVERTISER_ORDER, ADVERTISER_TYPED, AT, CAMPAIGN_ORDER, CAMPAIGN_TYPED,
-                                 read_bronze, with_silver)
+                                 read_bronze, ts_literal, with_silver)
 from admart.session import run_folder
 from admart.sources.lake import Lake
 
 CAMPAIGNS_AS_OF_TS = "2024-07-01 00:00:00"
+LIFECYCLE_UNTIL = "2025-02-01 00:00:00"
+# A campaign that no load has carried for this long has left the source.
+SOURCE_DAYS = 45
 
 
 def campaign_history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,6 +69,48 @@ def snapshot_advertisers(spark: SparkSession, sf_dir: str) -> DataFrame:
                                      cleaning.standardize_advertisers, cleaning.clean_advertisers)
 
 
+def month_starts(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
+    """Midnights on the first of every month, from the first one at or after ``first`` to that of ``last``."""
+    def following(t: dt.datetime) -> dt.datetime:
+        start = t.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+        return start if start == t else (start + dt.timedelta(days=32)).replace(day=1)
+    runs = [following(first)]
+    while runs[-1] < last:
+        runs.append(following(runs[-1] + dt.timedelta(days=1)))
+    return runs
+
+
+def run_snapshots(lake: Lake, name: str, bronze: DataFrame, runs: list[dt.datetime]) -> DataFrame:
+    """Bring the stored campaign history up to date at each run time, from the campaigns loaded in the weeks before it."""
+    table = None
+    for at in runs:
+        recent = bronze.filter((F.col(TS) > ts_literal(at - dt.timedelta(days=SOURCE_DAYS))) & (F.col(TS) <= ts_literal(at)))
+        silver = cleaning.clean_campaigns(recent, at, keep_lineage=True).filter("campaign_id IS NOT NULL")
+        table = take_snapshot(lake, name, silver.select(*cleaning.CAMPAIGN_COLUMNS, F.col(TS).alias("updated_at")), "campaign_id", at)
+    return table
+
+
+def campaign_snapshot_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The campaign history after a snapshot at the start of every month, with campaigns that vanish and return."""
+    bronze = read_bronze(spark, sf_dir, "campaigns")
+    first, last = bronze.agg(F.min(TS).cast("string"), F.max(TS).cast("string")).first()
+    lake = Lake(spark, run_folder(spark, "campaign_snapshot_runs") + "/lake")
+    # Without any load, one run stores an empty history.
+    runs = month_starts(*map(dt.datetime.fromisoformat, (first, last))) if first else [dt.datetime(1970, 1, 1)]
+    return run_snapshots(lake, "snapshots/campaigns", bronze, runs).select(
+        *cleaning.CAMPAIGN_COLUMNS, "updated_at", "valid_from", "valid_to")
+
+
+def campaign_lifecycle_report(spark: SparkSession, sf_dir: str, until: str = LIFECYCLE_UNTIL) -> DataFrame:
+    """How long each campaign was in each status, how often it entered it, and what it delivered meanwhile."""
+    spent = performance_with_campaign_as_of(spark, sf_dir).filter(F.col("version_from").isNotNull()) \
+        .groupBy(F.col("campaign_id").alias("spender"), F.col("status").alias("then")).agg(F.sum("cost").alias("cost"), F.sum("revenue").alias("revenue"))
+    times = H.time_in_status(campaign_history(spark, sf_dir), "campaign_id", "status", until)
+    joined = times.join(spent, (F.col("campaign_id") == F.col("spender")) & F.col("status").eqNullSafe(F.col("then")), "left")
+    amount = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(20,2)").alias(f"{c}_usd")
+    return joined.select("campaign_id", "status", "spells", "days_in_status", amount("cost"), amount("revenue"))
+
+
 def campaigns_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Campaign versions in force at mid-year."""
     current = H.as_of(campaign_history(spark, sf_dir), CAMPAIGNS_AS_OF_TS)
@@ -120,6 +167,16 @@ PERFORMANCE_WITH_CAMPAIGN_AS_OF_SQL = with_silver(
     "h.budget_daily, h.budget_total, h.valid_from AS version_from FROM silver_performance p LEFT JOIN h "
     "ON p.campaign_id = h.campaign_id AND h.valid_from < CAST(p.date + 1 AS TIMESTAMP) "
     "AND (h.valid_to IS NULL OR h.valid_to >= CAST(p.date + 1 AS TIMESTAMP))")
+CAMPAIGN_LIFECYCLE_REPORT_SQL = (
+    f"WITH h AS ({CAMPAIGN_HISTORY_SQL}), p AS ({PERFORMANCE_WITH_CAMPAIGN_AS_OF_SQL}), "
+    "s AS (SELECT *, row_number() OVER w > 1 AND status IS NOT DISTINCT FROM lag(status) OVER w AS stays FROM h "
+    "WINDOW w AS (PARTITION BY campaign_id ORDER BY valid_from)) "
+    "SELECT campaign_id, status, count(*) FILTER (NOT stays) AS spells, "
+    f"sum(epoch(coalesce(valid_to, TIMESTAMP '{LIFECYCLE_UNTIL}') - valid_from)) / 86400 AS days_in_status, "
+    "coalesce((SELECT sum(cost) FROM p WHERE p.version_from IS NOT NULL AND p.campaign_id = s.campaign_id AND p.status IS NOT DISTINCT "
+    "FROM s.status), 0) AS cost_usd, coalesce((SELECT sum(revenue) FROM p WHERE p.version_from IS NOT NULL AND p.campaign_id = "
+    "s.campaign_id AND p.status IS NOT DISTINCT FROM s.status), 0) AS revenue_usd FROM s GROUP BY campaign_id, status")
+
 CAMPAIGN_ATTRIBUTE_CHANGES_SQL = (
     "SELECT campaign_id, valid_from AS changed_at, column_name, old_value, new_value FROM ("
     "SELECT campaign_id, valid_from, 'status' AS column_name, lag(status) OVER w AS old_value, status AS new_value, "

@@ -15,8 +15,8 @@ from admart.functions import casting as C
 from admart.operators import cleaning, marts, upkeep
 from admart.operators import incremental as I
 from admart.operators.dedup import TS, dedup_latest, latest_per_key
-from admart.plans.common import (AT, BUILT_AT, PERFORMANCE_TYPED, PERFORMANCE_VALID_SQL, SILVER_CAMPAIGNS_SQL,
-                                 SILVER_PERFORMANCE_SQL, read_bronze, sql_int)
+from admart.plans.common import (AS_OF, AT, BUILT_AT, PERFORMANCE_TYPED, PERFORMANCE_VALID_SQL, SILVER_CAMPAIGNS_SQL,
+                                 SILVER_PERFORMANCE_SQL, Inputs, read_bronze, sql_int)
 from admart.plans.gold import METRICS_BODY
 from admart.session import run_folder
 from admart.sources.lake import Lake, month_key, partition_key
@@ -28,6 +28,7 @@ BACKFILL_LAST_DAY = "2025-01-15"
 BACKFILL_T0 = "2024-12-19 06:00:00"
 STATE_AS_OF = "2024-09-30 23:59:59"
 RETENTION_CUTOFF = "2025-01-09 06:00:00"
+NEW_COLUMN_FROM = "2024-12-01 00:00:00"
 
 
 def _lake(spark: SparkSession, name: str) -> Lake:
@@ -186,6 +187,63 @@ def fact_performance_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_fact_incremental(lake, name, today, BUILT_AT)
 
 
+def reclean_touched(bronze: DataFrame, since, at) -> DataFrame:
+    """Silver rows, with their source file, of the keys that a load from ``since`` on has touched."""
+    touched = (cleaning.type_performance(bronze.filter(F.col(TS) >= F.lit(str(since)).cast("timestamp")))
+               .select("performance_id").filter("performance_id IS NOT NULL").distinct())
+    versions = cleaning.type_performance(bronze).join(touched, "performance_id", "left_semi")
+    latest = dedup_latest(versions.select("performance_id", TS, *cleaning.PERFORMANCE_COLUMNS[1:], F.col("_source_file").alias("source_file")),
+                          "performance_id")
+    return latest.filter(cleaning.performance_is_valid()).select(
+        *cleaning.PERFORMANCE_COLUMNS, cleaning.stamp(at).alias("_silver_processed_at"), "source_file")
+
+
+def fact_load_new_column(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A fact built before December, then loaded from metrics that have gained the source file as a column."""
+    bronze = read_bronze(spark, sf_dir, "performance")
+    lake = _lake(spark, "fact_load_new_column")
+    name = "core/fact_performance"
+    early = cleaning.clean_performance(bronze.filter(F.col(TS) < F.lit(NEW_COLUMN_FROM).cast("timestamp")), NEW_COLUMN_FROM)
+    load_fact_incremental(lake, name, marts.performance_metrics(early), NEW_COLUMN_FROM)
+    metrics = marts.performance_metrics(reclean_touched(bronze, NEW_COLUMN_FROM, AT), ("source_file",))
+    return load_fact_incremental(lake, name, metrics, BUILT_AT)
+
+
+def fact_totals(fact: DataFrame, when: str) -> DataFrame:
+    """Rows, cost and revenue of each campaign in a fact, in columns that end with ``when``."""
+    return fact.groupBy("campaign_id").agg(
+        F.count("*").alias(f"rows_{when}"), F.sum("cost_usd").alias(f"cost_{when}_usd"), F.sum("revenue_usd").alias(f"revenue_{when}_usd"))
+
+
+def refresh_gold(lake: Lake, silver_performance: DataFrame, silver_campaigns: DataFrame, silver_advertisers: DataFrame,
+                 as_of, built_at) -> DataFrame:
+    """Replace the stored fact by one built from all of silver, and all models on it.
+
+    Returns what that changed: each campaign's rows, cost and revenue before and after.
+    """
+    before = lake.read("core/fact_performance")
+    fact = marts.fact_performance(marts.performance_metrics(silver_performance), built_at)
+    fact = lake.publish(fact.withColumn("perf_month", month_key("performance_date")).hint("rebalance", "perf_month"),
+                        "core/fact_performance", ["perf_month"])
+    enriched = marts.campaigns_enriched(silver_campaigns, silver_advertisers, as_of)
+    campaigns = lake.publish(marts.dim_campaigns(enriched, built_at), "core/dim_campaigns")
+    advertisers = lake.publish(marts.dim_advertisers(silver_advertisers, built_at), "core/dim_advertisers")
+    lake.publish(marts.campaign_performance_summary(fact, campaigns, advertisers), "analytics/campaign_performance_summary")
+    both = fact_totals(before, "before").join(fact_totals(fact, "after"), "campaign_id", "full_outer")
+    number = lambda c, t: F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c)
+    return both.select("campaign_id", number("rows_before", "long"), number("rows_after", "long"),
+                       *[number(f"{m}_{when}_usd", "decimal(20,2)") for m in ("cost", "revenue") for when in ("before", "after")])
+
+
+def gold_full_refresh(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """What a full refresh changes in a fact that a daily schedule has loaded incrementally."""
+    lake = _lake(spark, "gold_full_refresh")
+    old = fact_incremental_replay(spark, sf_dir).withColumn("perf_month", month_key("performance_date"))
+    lake.publish(old.hint("rebalance", "perf_month"), "core/fact_performance", ["perf_month"])
+    inputs = Inputs(spark, sf_dir, as_of=as_of)
+    return refresh_gold(lake, inputs.silver_performance, inputs.silver_campaigns, inputs.silver_advertisers, as_of, BUILT_AT)
+
+
 def fact_incremental_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact a daily schedule would have built by replaying every load in order."""
     typed = cleaning.type_performance(read_bronze(spark, sf_dir, "performance"))
@@ -290,3 +348,19 @@ FACT_INCREMENTAL_REPLAY_SQL = (
     "ELSE (SELECT prev FROM loads WHERE t = nxt) END AS TIMESTAMP) AS _silver_processed_at FROM lv) "
     f"SELECT * EXCLUDE (silver_loaded_at), silver_loaded_at AS last_updated_at, silver_loaded_at AS built_at FROM "
     f"({METRICS_BODY})")
+
+GOLD_FULL_REFRESH_SQL = (
+    f"WITH old AS ({FACT_INCREMENTAL_REPLAY_SQL}), new AS ({SILVER_PERFORMANCE_SQL}), "
+    "b AS (SELECT campaign_id, count(*) AS n, sum(cost_usd) AS c, sum(revenue_usd) AS r FROM old GROUP BY campaign_id), "
+    "a AS (SELECT campaign_id, count(*) AS n, sum(cost) AS c, sum(revenue) AS r FROM new GROUP BY campaign_id) "
+    "SELECT coalesce(b.campaign_id, a.campaign_id) AS campaign_id, coalesce(b.n, 0), coalesce(a.n, 0), coalesce(b.c, 0), coalesce(a.c, 0), "
+    "coalesce(b.r, 0), coalesce(a.r, 0) FROM b FULL OUTER JOIN a ON a.campaign_id = b.campaign_id")
+
+_WITH_FILE_SQL = SILVER_PERFORMANCE_SQL.replace("revenue DESC NULLS LAST", "revenue DESC NULLS LAST, _source_file DESC")
+FACT_LOAD_NEW_COLUMN_SQL = (
+    f"WITH old AS ({_FACT_SELECT.format(built=f'TIMESTAMP {chr(39)}{NEW_COLUMN_FROM}{chr(39)}', metrics=_metrics_over(_silver_perf_where(f'_ingestion_timestamp < TIMESTAMPTZ {chr(39)}{NEW_COLUMN_FROM}+00{chr(39)}', NEW_COLUMN_FROM)))}), "
+    f"touched AS (SELECT DISTINCT {sql_int('performance_id')} AS k FROM performance_loads WHERE _ingestion_timestamp >= TIMESTAMPTZ '{NEW_COLUMN_FROM}+00'), "
+    f"new AS ({_FACT_SELECT.format(built=f'TIMESTAMP {chr(39)}{BUILT_AT}{chr(39)}', metrics=_metrics_over(SILVER_PERFORMANCE_SQL))}), "
+    f"files AS ({_WITH_FILE_SQL.replace('AS _silver_processed_at', 'AS _silver_processed_at, _source_file', 1)}), "
+    "loaded AS (SELECT new.*, files._source_file AS source_file FROM new JOIN touched ON performance_id = k JOIN files USING (performance_id)) "
+    "SELECT * FROM loaded UNION ALL SELECT *, NULL FROM old WHERE performance_id NOT IN (SELECT performance_id FROM loaded)")

@@ -9,6 +9,8 @@ from admart.plans.common import AS_OF, Inputs, sql_ratio, with_silver
 from admart.plans.gold import with_gold
 
 LEADERBOARD_K = 10
+BUDGET_LIMITS = ("0.5", "1.5")
+PACING_LIMITS = (80, 120)
 REVENUE_SINCE_DAY = "2024-06-30"
 
 
@@ -30,6 +32,29 @@ def roi_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     return R.roi_leaderboard(Inputs(spark, sf_dir, materialize=True).summary, LEADERBOARD_K)
 
 
+def executive_monthly_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Totals and KPIs by month, industry and campaign type, with every subtotal."""
+    inputs = Inputs(spark, sf_dir)
+    return R.executive_rollup(inputs.fact, inputs.dim_campaigns)
+
+
+def advertiser_budget_optimization(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Each advertiser's budget shifted between its running campaigns towards the highest return."""
+    return R.optimize_budgets(Inputs(spark, sf_dir, as_of=as_of).summary, *BUDGET_LIMITS)
+
+
+def campaign_type_ab_tests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether an advertiser's campaign types differ significantly in conversion rate."""
+    inputs = Inputs(spark, sf_dir)
+    return R.type_ab_tests(inputs.fact, inputs.dim_campaigns)
+
+
+def campaign_pacing_alerts(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Running campaigns that spend clearly slower or faster than their budget implies."""
+    inputs = Inputs(spark, sf_dir, as_of=as_of, materialize=True)
+    return R.pacing_alerts(R.budget_pacing(inputs.dim_campaigns, inputs.fact, as_of), inputs.dim_campaigns, *PACING_LIMITS)
+
+
 def campaign_budget_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return R.campaign_budget_tiers(Inputs(spark, sf_dir).silver_campaigns)
 
@@ -120,6 +145,40 @@ BUDGET_PACING_SQL = with_gold(
     "END AS elapsed FROM dim_campaigns c LEFT JOIN (SELECT campaign_id, sum(cost_usd) AS spend FROM fact "
     f"WHERE performance_date <= DATE '{AS_OF}' GROUP BY campaign_id) s ON c.campaign_id = s.campaign_id)")
 
+EXECUTIVE_MONTHLY_ROLLUP_SQL = with_gold(
+    f"SELECT month, industry, campaign_type, all_months, all_industries, all_types, campaigns, total_impressions, total_clicks, "
+    f"total_conversions, total_cost_usd, total_revenue_usd, {_rollup_sql()} FROM (SELECT month, industry, campaign_type, "
+    "grouping(month) = 1 AS all_months, grouping(industry) = 1 AS all_industries, grouping(campaign_type) = 1 AS all_types, "
+    "count(DISTINCT campaign_id) AS campaigns, sum(impressions)::BIGINT AS total_impressions, sum(clicks)::BIGINT AS total_clicks, "
+    "sum(conversions)::BIGINT AS total_conversions, sum(cost_usd) AS total_cost_usd, sum(revenue_usd) AS total_revenue_usd FROM ("
+    "SELECT CAST(date_trunc('month', f.performance_date) AS DATE) AS month, c.industry, c.campaign_type, f.* FROM fact f "
+    "JOIN dim_campaigns c ON f.campaign_id = c.campaign_id) GROUP BY CUBE (month, industry, campaign_type))")
+
+ADVERTISER_BUDGET_OPTIMIZATION_SQL = with_gold(
+    ", running AS (SELECT *, CAST(total_revenue_usd AS DOUBLE) / CAST(total_cost_usd AS DOUBLE) AS return_ratio FROM summary "
+    "WHERE campaign_current_state = 'Running' AND total_budget_usd > 0 AND total_cost_usd > 0) "
+    "SELECT r.campaign_id, r.advertiser_id, r.total_budget_usd, r.return_ratio, r.total_budget_usd * 0.5 + greatest(0, least("
+    "r.total_budget_usd, (SELECT sum(o.total_budget_usd) * 0.5 FROM running o WHERE o.advertiser_id = r.advertiser_id) - "
+    "coalesce((SELECT sum(o.total_budget_usd) FROM running o WHERE o.advertiser_id = r.advertiser_id AND (o.return_ratio > "
+    "r.return_ratio OR (o.return_ratio = r.return_ratio AND o.campaign_id < r.campaign_id))), 0))) AS recommended_budget_usd "
+    "FROM running r")
+
+CAMPAIGN_TYPE_AB_TESTS_SQL = with_gold(
+    ", t AS (SELECT c.advertiser_id, c.campaign_type, sum(f.clicks)::BIGINT AS n, sum(f.conversions)::BIGINT AS k FROM fact f "
+    "JOIN dim_campaigns c ON f.campaign_id = c.campaign_id WHERE c.campaign_type IS NOT NULL GROUP BY ALL HAVING sum(f.clicks) > 0), "
+    "p AS (SELECT a.advertiser_id, a.campaign_type AS type_a, b.campaign_type AS type_b, a.n AS na, a.k AS ka, b.n AS nb, b.k AS kb, "
+    "a.k / a.n - b.k / b.n AS d, (a.k + b.k) / (a.n + b.n) AS p FROM t a JOIN t b ON a.advertiser_id = b.advertiser_id "
+    "AND a.campaign_type < b.campaign_type), "
+    "z AS (SELECT *, CASE WHEN p IN (0, 1) THEN 0 ELSE d / sqrt(p * (1 - p) * (1 / na + 1 / nb)) END AS z FROM p) "
+    "SELECT advertiser_id, type_a, type_b, na, ka, nb, kb, d * 100 AS cvr_difference_percent, z, abs(z) > 1.96 FROM z")
+
+CAMPAIGN_PACING_ALERTS_SQL = (
+    f"SELECT c.campaign_id, c.campaign_name, c.advertiser_name, c.account_manager, CASE WHEN p.pacing_percent < {PACING_LIMITS[0]} "
+    "THEN 'under' ELSE 'over' END AS alert, p.spend_to_date_usd, p.expected_spend_to_date_usd, p.pacing_percent "
+    f"FROM ({BUDGET_PACING_SQL}) p JOIN ({with_gold('SELECT * FROM dim_campaigns')}) c ON p.campaign_id = c.campaign_id "
+    "WHERE c.campaign_current_state = 'Running' AND p.expected_spend_to_date_usd > 0 "
+    f"AND (p.pacing_percent < {PACING_LIMITS[0]} OR p.pacing_percent > {PACING_LIMITS[1]})")
+
 DAILY_TREND_SQL = with_gold(
     "SELECT date_day, total_impressions, total_clicks, total_conversions, total_cost_usd, total_revenue_usd, "
     f"{_rollup_sql('', 'roi_percent')} FROM (SELECT d.date_day, "

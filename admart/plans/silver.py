@@ -11,15 +11,16 @@ over a folder of landed tables and return the published rows.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from admart.functions import kpis as K
 from admart.operators import cleaning, quality
-from admart.plans.common import (AT, LATEST_ADVERTISERS_SQL, LATEST_CAMPAIGNS_SQL, LATEST_PERFORMANCE_SQL,
-                                 PERFORMANCE_VALID_SQL, SILVER_ADVERTISERS_SQL, SILVER_CAMPAIGNS_SQL,
-                                 SILVER_PERFORMANCE_SQL, Inputs, read_bronze, with_silver)
+from admart.plans.common import (ADVERTISER_TYPED, AT, CAMPAIGN_TYPED, LATEST_ADVERTISERS_SQL, LATEST_CAMPAIGNS_SQL, LATEST_PERFORMANCE_SQL,
+                                 PERFORMANCE_TYPED, PERFORMANCE_VALID_SQL, SILVER_ADVERTISERS_SQL, SILVER_CAMPAIGNS_SQL,
+                                 SILVER_PERFORMANCE_SQL, TABLES, Inputs, read_bronze, sql_int, with_silver)
 from admart.session import run_folder
 from admart.sources.lake import Lake, month_key, partition_key
 from admart.sources.schemas import WAREHOUSE_RULES
@@ -155,6 +156,14 @@ def silver_warehouse_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
         "table_name string, violations bigint, reloaded boolean, rows_loaded bigint")
 
 
+def feed_typing_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per typed column of every feed, the filled values that typing turns into NULL."""
+    typed = {"performance": cleaning.PERFORMANCE_TYPES, "campaigns": cleaning.CAMPAIGN_TYPES,
+             "advertisers": cleaning.ADVERTISER_TYPES, "campaign_updates": {"campaign_id": cleaning.CAMPAIGN_TYPES["campaign_id"]}}
+    losses = [cleaning.typing_losses(read_bronze(spark, sf_dir, feed), TABLES[feed], types) for feed, types in typed.items()]
+    return reduce(DataFrame.unionByName, losses)
+
+
 def layer_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bronze and silver performance row counts side by side, in one aggregate job."""
     inputs = Inputs(spark, sf_dir)
@@ -263,3 +272,19 @@ def warehouse_partitioned_read(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 WAREHOUSE_PARTITIONED_READ_SQL = SILVER_PERFORMANCE_SQL
+
+
+def _losses_sql(feed: str, typed: list[str]) -> str:
+    """Each typed column's lost values; ``typed`` holds SQL like ``expression AS column``."""
+    columns = [t.rsplit(" AS ", 1) for t in typed if " AS " in t]
+    return " UNION ALL ".join(
+        f"SELECT '{feed}' AS feed, '{name}' AS column_name, count(*) AS total_rows, count(*) - count({name}) AS null_values, "
+        f"count({name}) FILTER (({expr}) IS NULL) AS lost_values, min(_ingestion_timestamp) FILTER ({name} IS NOT NULL AND ({expr}) IS NULL)"
+        f"::TIMESTAMP AS first_lost_at, max(_ingestion_timestamp) FILTER ({name} IS NOT NULL AND ({expr}) IS NULL)::TIMESTAMP AS last_lost_at, "
+        f"(SELECT {name} FROM {feed} WHERE {name} IS NOT NULL AND ({expr}) IS NULL GROUP BY {name} ORDER BY count(*) DESC, {name} LIMIT 1) "
+        f"AS commonest_lost_value FROM {feed}" for expr, name in columns)
+
+
+FEED_TYPING_LOSSES_SQL = " UNION ALL ".join([
+    _losses_sql("performance_loads", PERFORMANCE_TYPED), _losses_sql("campaign_loads", CAMPAIGN_TYPED),
+    _losses_sql("advertiser_loads", ADVERTISER_TYPED), _losses_sql("campaign_updates", [f"{sql_int('campaign_id')} AS campaign_id"])])

@@ -3,7 +3,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from admart.operators import cleaning
-from tests.helpers import bronze
+from tests.helpers import bronze, stamp
 
 
 # Made-up performance rows for the test: one valid id later corrected to an invalid
@@ -80,3 +80,14 @@ def test_odd_tables_clean_without_errors(spark, data_dir):
     inputs = Inputs(spark, f"{data_dir}/odd")
     assert inputs.summary.count() >= 0
     assert inputs.silver_performance.groupBy("performance_id").count().filter("count > 1").count() == 0
+
+
+def test_values_that_typing_loses(spark):
+    """Commonest means most rows; of equally common ones, the smallest string."""
+    rows = [("1", "n", None, None, None, 0), ("x", "n", None, None, None, 2), ("é", "n", None, None, None, 1), ("x", "n", None, None, None, 1),
+            ("é", "n", None, None, None, 3), (None, "n", None, None, None, 1), (" ", "n", None, None, None, 4)]
+    feed = bronze(spark, "advertisers", rows)
+    (got,) = cleaning.typing_losses(feed, "advertiser_loads", cleaning.ADVERTISER_TYPES).collect()
+    assert tuple(got) == ("advertiser_loads", "advertiser_id", 7, 1, 5, stamp(1), stamp(4), "x")
+    (none,) = cleaning.typing_losses(feed.limit(0), "advertiser_loads", cleaning.ADVERTISER_TYPES).collect()
+    assert tuple(none)[2:] == (0, 0, 0, None, None, None)

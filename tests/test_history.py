@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from admart.operators import cleaning
 from admart.operators import history as H
-from admart.plans.history import take_snapshot
+from admart.plans.history import month_starts, run_snapshots, take_snapshot
 from admart.sources.lake import Lake
 from tests.helpers import bronze, stamp
 
@@ -107,3 +107,26 @@ def test_snapshots_update_a_stored_history(spark, scratch):
     snap([(1, "b", t[1]), (2, "x", t[0])], t[3])  # 2 is back
     assert sorted((r.k, r.name, r.valid_from, r.valid_to or t[4]) for r in lake.read("names").collect()) == [
         (1, "a", t[0], t[1]), (1, "b", t[1], t[4]), (2, "x", t[0], t[2]), (2, "x", t[2], t[4])]
+
+
+def test_monthly_runs_close_vanished_campaigns_and_reopen_them(spark, scratch):
+    """Campaign 1 is loaded in January and again in late March; 2 changes twice between two runs and stays."""
+    row = lambda c, status, load: (c, "3", "A", "Search", status, "Sales", None, None, "1", "1", load)
+    loads = bronze(spark, "campaigns", [row("1", "Active", 8), row("1", "Active", 78), row("2", "Draft", 9), row("2", "Active", 40), row("2", "Paused", 41),
+                                        row("2", "Paused", 70), row(None, "Draft", 70)])
+    runs = month_starts(stamp(8), stamp(78))
+    assert runs == [dt.datetime(2024, m, 1) for m in (2, 3, 4)]
+    got = sorted((r.campaign_id, r.status, r.valid_from, r.valid_to or "open") for r in run_snapshots(Lake(spark, scratch), "h", loads, runs).collect())
+    assert got == [(1, "Active", stamp(8), runs[1]), (1, "Active", stamp(78), "open"),
+                   (2, "Draft", stamp(9), stamp(41)), (2, "Paused", stamp(41), stamp(70)), (2, "Paused", stamp(70), "open")]
+    assert month_starts(dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1)) == [dt.datetime(2024, 1, 1)]
+
+
+def test_days_in_status_add_up(spark):
+    """A rerun and a budget change start no new spell; a return to an earlier status does."""
+    until = stamp(10)
+    got = sorted((r.campaign_id, r.status, r.spells, r.days_in_status) for r in H.time_in_status(_history(spark), "campaign_id", "status", until).collect())
+    assert got == [(1, "Active", 2, 7.0), (1, "Paused", 1, 3.0), (2, "Draft", 1, 6.0)]
+    blank = spark.createDataFrame([(1, None, stamp(0), stamp(1)), (1, None, stamp(1), stamp(2)), (1, "x", stamp(2), None)],
+                                  "k int, s string, valid_from timestamp, valid_to timestamp")
+    assert sorted((r.s or "", r.spells) for r in H.time_in_status(blank, "k", "s", until).collect()) == [("", 1), ("x", 1)]

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from admart.operators import cleaning, marts
 from admart.operators import incremental as I
 from admart.operators.dedup import TS
+from admart.plans.incremental import load_fact_incremental, reclean_touched, refresh_gold
+from admart.sources.lake import Lake
 from tests.helpers import bronze, stamp
 
 # Made-up performance loads for the test: an id corrected to invalid and back, one
@@ -101,3 +103,30 @@ def test_fact_load_onto_an_empty_fact_and_with_a_new_column(spark, scratch):
     load_fact_incremental(lake, "fact", loaded(1, "1"), "2024-02-01 06:00:00")
     fact = load_fact_incremental(lake, "fact", loaded(2, "2").withColumn("channel", F.lit("web")), "2024-02-02 06:00:00")
     assert sorted((r.performance_id, r.channel) for r in fact.collect()) == [(1, None), (2, "web")]
+
+
+def test_a_fact_gains_a_column_and_keeps_its_rows(spark, scratch):
+    """Id 2 turned invalid and 3 was never loaded again: both keep their old row, without the new column."""
+    b = bronze(spark, "performance", [*LOADS, ("5", "9", "2024-01-05", "10", "1", "0", "1.00", "1", 0)])
+    lake, name = Lake(spark, scratch), "fact"
+    load_fact_incremental(lake, name, marts.performance_metrics(cleaning.clean_performance(b.filter(F.col(TS) < F.lit(stamp(2))), stamp(2))), stamp(2))
+    metrics = marts.performance_metrics(reclean_touched(b, stamp(2), stamp(9)), ("source_file",))
+    table = load_fact_incremental(lake, name, metrics, stamp(9))
+    got = {r.performance_id: (r.source_file, str(r.revenue_usd)) for r in table.collect()}
+    assert got == {1: ("performance_export_20240105.csv", "9.00"), 2: (None, "0.00"), 3: ("performance_export_20240104.csv", "2.00"),
+                   4: ("performance_export_20240106.csv", "1.00"), 5: (None, "1.00")}
+    again = load_fact_incremental(lake, name, metrics, stamp(10))
+    assert sorted(map(str, again.collect())) == sorted(map(str, table.collect()))
+
+
+def test_full_refresh_drops_what_incremental_loading_left(spark, scratch):
+    b, lake = bronze(spark, "performance", LOADS), Lake(spark, scratch)
+    empty = lambda feed, clean: clean(bronze(spark, feed, []), stamp(9))
+    silver = lambda until: cleaning.clean_performance(b.filter(F.col(TS) <= F.lit(stamp(until))), stamp(until))
+    load_fact_incremental(lake, "core/fact_performance", marts.performance_metrics(silver(0)), stamp(0))
+    load_fact_incremental(lake, "core/fact_performance", marts.performance_metrics(silver(4)), stamp(4))
+    refresh = lambda: sorted((r.campaign_id, r.rows_before, r.rows_after, str(r.cost_before_usd), str(r.cost_after_usd)) for r in refresh_gold(
+        lake, silver(4), empty("campaigns", cleaning.clean_campaigns), empty("advertisers", cleaning.clean_advertisers), "2024-01-09", stamp(9)).collect())
+    assert refresh() == [(7, 1, 1, "5.00", "5.00"), (8, 2, 1, "2.00", "1.00"), (9, 1, 1, "1.00", "1.00")]
+    assert refresh() == [(7, 1, 1, "5.00", "5.00"), (8, 1, 1, "1.00", "1.00"), (9, 1, 1, "1.00", "1.00")]
+    assert lake.exists("core/dim_campaigns") and lake.exists("analytics/campaign_performance_summary")

@@ -8,7 +8,8 @@ from admart.functions.dates import date_spine
 def test_states_and_flags(spark):
     rows = [("Active", "2024-01-01", "2024-06-30"), ("Paused", "2024-06-01", "2024-07-01"),
             ("active", "2024-06-01", "2024-07-01"), ("Active", "2024-07-01", "2024-08-01"),
-            ("Active", "2024-01-01", "2024-02-01"), ("Active", None, "2024-02-01"), ("Archived", None, None)]
+            ("Active", "2024-01-01", "2024-02-01"), ("Active", None, "2024-02-01"), ("Archived", None, None),
+            ("Active", "2024-07-01", None), ("Active", "2024-01-01", None), ("Active", None, "2024-08-01"), (None, None, None)]
     df = spark.createDataFrame(rows, "s string, b string, e string").selectExpr(
         "s", "cast(b as date) b", "cast(e as date) e")
     as_of = dt.date(2024, 6, 30)
@@ -16,7 +17,8 @@ def test_states_and_flags(spark):
                     L.has_ended("e", as_of)).collect()
     assert [tuple(r) for r in got] == [
         ("Running", True, False), ("Paused", True, False), ("Unknown", True, False),
-        ("Scheduled", False, False), ("Ended", False, True), ("Unknown", False, True), ("Unknown", False, False)]
+        ("Scheduled", False, False), ("Ended", False, True), ("Ended", False, True), ("Unknown", False, False),
+        ("Scheduled", False, False), ("Unknown", False, False), ("Unknown", False, False), ("Unknown", False, False)]
 
 
 def test_expected_daily_spend(spark):

@@ -6,10 +6,10 @@ import inspect
 
 import pytest
 
-from admart.plans import gold, history, incremental, medallion, quality, reports, silver, upkeep
+from admart.plans import gold, history, incremental, medallion, past_states, quality, reports, silver, upkeep
 from tests.compare import compare_query, duck_connection
 
-MODULES = [silver, gold, quality, reports, history, incremental, medallion, upkeep]
+MODULES = [silver, gold, quality, reports, history, incremental, medallion, upkeep, past_states]
 
 
 def _pairs():
