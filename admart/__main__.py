@@ -7,7 +7,8 @@
 ``run`` lands the three CSV feeds, cleans them to silver, reloads the
 warehouse copies, builds gold and runs the declared data tests; it exits
 with status 1 when a stage fails or any data test fails. ``job`` runs one
-named job over a folder of landed tables and prints or saves its rows.
+named job over a folder of landed tables and prints or saves its rows; jobs
+that depend on a date take it as a parameter, as in ``--set as_of=2025-03-31``.
 """
 
 from __future__ import annotations
@@ -31,6 +32,16 @@ def _jobs() -> dict:
     return found
 
 
+def job_parameters(job, settings: list[str]) -> dict:
+    """NAME=VALUE settings as arguments of a job; values take the type of the parameter's default."""
+    known = {name: p.default for name, p in list(inspect.signature(job).parameters.items())[2:]}
+    given = dict(setting.partition("=")[::2] for setting in settings)
+    unknown = sorted(set(given) - set(known))
+    if unknown:
+        raise ValueError(f"{job.__name__} has no parameter {', '.join(unknown)}; it takes {', '.join(known) or 'none'}")
+    return {name: int(value) if isinstance(known[name], int) else value for name, value in given.items()}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="admart")
     parser.add_argument("--master", default="local[*]")
@@ -46,7 +57,13 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("--tables", required=True)
     job.add_argument("--show", type=int, default=20)
     job.add_argument("--output", help="write the rows as Parquet here instead of printing them")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     args = parser.parse_args(argv)
+    if args.command == "job":
+        try:
+            parameters = job_parameters(_jobs()[args.name], args.set)
+        except ValueError as error:
+            parser.error(str(error))
 
     logging.basicConfig(level=logging.WARNING, format="%(message)s")
     logging.getLogger("admart").setLevel(logging.INFO)
@@ -63,7 +80,7 @@ def main(argv: list[str] | None = None) -> int:
         result.suite.show(200, truncate=False)
         print(f"stage seconds: {result.seconds}")
         return 1 if result.tests_failed else 0
-    df = _jobs()[args.name](spark, args.tables)
+    df = _jobs()[args.name](spark, args.tables, **parameters)
     if args.name == "quality_suite":
         df = df.persist()
     if args.output:

@@ -118,15 +118,14 @@ def replay_versions(typed: DataFrame, key: str, business: list[str], valid: Colu
     last_load = loads.agg(F.max(TS).alias("m")).first()["m"]
     versions = latest_per_key(typed.filter(F.col(key).isNotNull()).select(key, TS, *[c for c in business if c != key]),
                               [key, TS], [c for c in business if c != key])
-    w = Window.partitionBy(key).orderBy(TS)
-    flagged = versions.withColumn("_valid", valid).withColumn("_next", F.lead(TS).over(w))
+    order = Window.partitionBy(key).orderBy(TS)
     # The latest valid version of each key, and when the following version arrived.
-    pick = Window.partitionBy(key).orderBy(F.col(TS).desc())
-    last_valid = (flagged.filter("_valid").withColumn("_r", F.row_number().over(pick)).filter("_r = 1")
-                  .drop("_r", "_valid"))
-    # The last load strictly before the next version; the load calendar is small.
+    last = F.max(F.when(valid, F.col(TS))).over(Window.partitionBy(key))
+    last_valid = (versions.withColumns({"_next": F.lead(TS).over(order), "_last": last})
+                  .filter(F.col(TS) == F.col("_last")).drop("_last"))
+    # The last load strictly before the next version.
     prior = loads.withColumn("_prev_load", F.lag(TS).over(Window.orderBy(TS)))
-    with_prev = last_valid.join(F.broadcast(prior.select(F.col(TS).alias("_next"), "_prev_load")), "_next", "left")
+    with_prev = last_valid.join(prior.select(F.col(TS).alias("_next"), "_prev_load"), "_next", "left")
     stamped = with_prev.withColumn("_held_until", F.when(F.col("_next").isNull(), F.lit(last_load))
                                    .otherwise(F.col("_prev_load")))
     return stamped.select(*business, "_held_until")

@@ -58,7 +58,8 @@ class Inputs:
         self.at, self.as_of, self.built_at = at, as_of, built_at
         self._lake = Lake(spark, run_folder(spark, "models")) if materialize else None
 
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` as a stored table if this run materializes, so that several reads compute it once."""
         return self._lake.publish(df, name) if self._lake is not None else df
 
     def bronze(self, feed: str) -> DataFrame:
@@ -66,15 +67,15 @@ class Inputs:
 
     @cached_property
     def silver_advertisers(self) -> DataFrame:
-        return self._keep(cleaning.clean_advertisers(self.bronze("advertisers"), self.at), "silver_advertisers")
+        return self.keep(cleaning.clean_advertisers(self.bronze("advertisers"), self.at), "silver_advertisers")
 
     @cached_property
     def silver_campaigns(self) -> DataFrame:
-        return self._keep(cleaning.clean_campaigns(self.bronze("campaigns"), self.at), "silver_campaigns")
+        return self.keep(cleaning.clean_campaigns(self.bronze("campaigns"), self.at), "silver_campaigns")
 
     @cached_property
     def silver_performance(self) -> DataFrame:
-        return self._keep(cleaning.clean_performance(self.bronze("performance"), self.at), "silver_performance")
+        return self.keep(cleaning.clean_performance(self.bronze("performance"), self.at), "silver_performance")
 
     @cached_property
     def metrics(self) -> DataFrame:

@@ -16,9 +16,9 @@ def performance_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Inputs(spark, sf_dir).metrics
 
 
-def campaigns_enriched(spark: SparkSession, sf_dir: str) -> DataFrame:
+def campaigns_enriched(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Campaigns with advertiser attributes and lifecycle columns as of the run date."""
-    return Inputs(spark, sf_dir).enriched
+    return Inputs(spark, sf_dir, as_of=as_of).enriched
 
 
 def _published(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -30,9 +30,9 @@ def dim_advertisers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _published(spark, Inputs(spark, sf_dir).dim_advertisers, "dim_advertisers")
 
 
-def dim_campaigns(spark: SparkSession, sf_dir: str) -> DataFrame:
+def dim_campaigns(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The campaign dimension, written as a table and read back."""
-    return _published(spark, Inputs(spark, sf_dir).dim_campaigns, "dim_campaigns")
+    return _published(spark, Inputs(spark, sf_dir, as_of=as_of).dim_campaigns, "dim_campaigns")
 
 
 def fact_performance_full(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,9 +41,9 @@ def fact_performance_full(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _published(spark, fact.hint("rebalance", "perf_month"), "fact_performance", ["perf_month"]).drop("perf_month")
 
 
-def campaign_performance_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+def campaign_performance_summary(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Flagship mart: per-campaign totals, weighted KPIs, activity, tier and budget use."""
-    return Inputs(spark, sf_dir).summary
+    return Inputs(spark, sf_dir, as_of=as_of).summary
 
 
 def campaign_day_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -111,9 +111,9 @@ def campaign_lifecycle_report(spark: SparkSession, sf_dir: str, until: str = LIF
     return joined.select("campaign_id", "status", "spells", "days_in_status", amount("cost"), amount("revenue"))
 
 
-def campaigns_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Campaign versions in force at mid-year."""
-    current = H.as_of(campaign_history(spark, sf_dir), CAMPAIGNS_AS_OF_TS)
+def campaigns_as_of(spark: SparkSession, sf_dir: str, ts: str = CAMPAIGNS_AS_OF_TS) -> DataFrame:
+    """Campaign versions in force at a time."""
+    current = H.as_of(campaign_history(spark, sf_dir), ts)
     return current.select(*cleaning.CAMPAIGN_COLUMNS, "valid_from", "valid_to")
 
 

@@ -35,6 +35,11 @@ def _lake(spark: SparkSession, name: str) -> Lake:
     return Lake(spark, run_folder(spark, name) + "/lake")
 
 
+def _by_month(silver: DataFrame) -> DataFrame:
+    """Silver rows with their month partition, gathered so that each month is written as few files."""
+    return silver.withColumn("metric_month", month_key("date")).hint("rebalance", "metric_month")
+
+
 def _campaigns_stamped_by(bronze: DataFrame, cutoff: str, after: bool, at: str) -> DataFrame:
     t = F.lit(cutoff).cast("timestamp")
     rows = bronze.filter(F.col(TS) > t) if after else bronze.filter(F.col(TS) <= t)
@@ -114,7 +119,8 @@ def backfill_performance(lake: Lake, name: str, bronze: DataFrame, dates: list[s
                .withColumn("metric_month", month_key("date")))
     current = lake.read(name)
     rows, parts = I.rewrite_partitions(current, rebuilt, "performance_id", "metric_month", replaced_keys=touched)
-    return lake.replace_partitions(rows.select(*current.columns), name, ["metric_month"], parts).drop("metric_month")
+    rows = rows.select(*current.columns).hint("rebalance", "metric_month")
+    return lake.replace_partitions(rows, name, ["metric_month"], parts).drop("metric_month")
 
 
 def performance_ingest_date_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,14 +130,15 @@ def performance_ingest_date_backfill(spark: SparkSession, sf_dir: str) -> DataFr
     name = "silver/performance"
     before = cleaning.clean_performance(
         bronze.filter(F.col("ingest_date") < F.lit(BACKFILL_FIRST_DAY).cast("date")), BACKFILL_T0)
-    lake.publish(before.withColumn("metric_month", month_key("date")), name, ["metric_month"])
+    lake.publish(_by_month(before), name, ["metric_month"])
     return backfill_performance(lake, name, bronze, _calendar(BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY), AT)
 
 
-def performance_state_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Silver performance as it stood at the end of September, rebuilt from stamped bronze."""
+def performance_state_as_of(spark: SparkSession, sf_dir: str, until: str = STATE_AS_OF, batch_id: str | None = None) -> DataFrame:
+    """Silver performance as it stood at a time, or after the load ``batch_id``, rebuilt from stamped bronze."""
     bronze = read_bronze(spark, sf_dir, "performance")
-    return cleaning.clean_performance(upkeep.loaded_until(bronze, STATE_AS_OF), AT)
+    state = upkeep.loaded_until(bronze, F.lit(upkeep.stamp_of_batch(bronze, batch_id)) if batch_id else until)
+    return cleaning.clean_performance(state, AT)
 
 
 def silver_restore_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,11 +146,9 @@ def silver_restore_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     bronze = read_bronze(spark, sf_dir, "performance")
     lake = _lake(spark, "silver_restore_as_of")
     name = "silver/performance"
-    lake.publish(cleaning.clean_performance(bronze, BUILT_AT).withColumn("metric_month", month_key("date")),
-                 name, ["metric_month"])
+    lake.publish(_by_month(cleaning.clean_performance(bronze, BUILT_AT)), name, ["metric_month"])
     restored = cleaning.clean_performance(upkeep.loaded_until(bronze, STATE_AS_OF), AT)
-    return lake.publish(restored.withColumn("metric_month", month_key("date")), name,
-                        ["metric_month"]).drop("metric_month")
+    return lake.publish(_by_month(restored), name, ["metric_month"]).drop("metric_month")
 
 
 def bronze_retention_prune(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -151,7 +156,7 @@ def bronze_retention_prune(spark: SparkSession, sf_dir: str) -> DataFrame:
     bronze = read_bronze(spark, sf_dir, "performance")
     lake = _lake(spark, "bronze_retention_prune")
     kept = upkeep.retention_prune(bronze, "performance_id", RETENTION_CUTOFF)
-    return lake.publish(kept, "bronze/performance", ["ingest_date"]).select(*bronze.columns)
+    return lake.publish(kept.hint("rebalance", "ingest_date"), "bronze/performance", ["ingest_date"]).select(*bronze.columns)
 
 
 def bronze_load_history(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -169,18 +169,18 @@ def bronze_ingest_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _land_only(spark, sf_dir, "performance")
 
 
-def gold_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+def gold_build(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Build every gold model from the silver tables and return the campaign summary."""
     inputs = Inputs(spark, sf_dir)
     lake = Lake(spark, run_folder(spark, "gold_build") + "/lake")
     gold = build_gold(spark, lake, inputs.silver_advertisers, inputs.silver_campaigns, inputs.silver_performance,
-                      AS_OF, BUILT_AT)
+                      as_of, BUILT_AT)
     return ordered_summary(gold["campaign_performance_summary"])
 
 
-def medallion_full_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def medallion_full_run(spark: SparkSession, sf_dir: str, at: str = AT, as_of: str = AS_OF) -> DataFrame:
     """The whole daily job over the day's feeds; returns one row per data test."""
-    result = run_pipeline(spark, run_folder(spark, "medallion_full_run"), feed_rows(spark, sf_dir), AT, AS_OF)
+    result = run_pipeline(spark, run_folder(spark, "medallion_full_run"), feed_rows(spark, sf_dir), at, as_of)
     return result.suite
 
 

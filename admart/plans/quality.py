@@ -110,9 +110,9 @@ def check_date_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Q.check_date_order(Inputs(spark, sf_dir).silver_campaigns)
 
 
-def check_recency(spark: SparkSession, sf_dir: str) -> DataFrame:
+def check_recency(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Flags silver performance when its newest metric date lags the run date by over a week."""
-    return Q.check_recency(Inputs(spark, sf_dir).silver_performance, "date", AS_OF, RECENCY_DAYS)
+    return Q.check_recency(Inputs(spark, sf_dir).silver_performance, "date", as_of, RECENCY_DAYS)
 
 
 def source_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -130,8 +130,8 @@ def check_active_campaigns_have_performance(spark: SparkSession, sf_dir: str) ->
     return Q.check_active_campaigns_have_performance(inputs.silver_campaigns, inputs.silver_performance)
 
 
-def check_no_future_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return Q.check_no_future_dates(Inputs(spark, sf_dir).silver_performance, AS_OF)
+def check_no_future_dates(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return Q.check_no_future_dates(Inputs(spark, sf_dir).silver_performance, as_of)
 
 
 def check_ctr_consistent(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -262,17 +262,17 @@ def run_suite(models: dict[str, DataFrame | None], as_of) -> DataFrame:
     return Q.suite_for(models, SUITE, {}, singular)
 
 
-def quality_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quality_suite(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The 103 declared tests over silver and gold for the run date.
 
     Silver is written once and read back, since the tests read it through many models.
     """
-    inputs = Inputs(spark, sf_dir, materialize=True)
+    inputs = Inputs(spark, sf_dir, as_of=as_of, materialize=True)
     gold = {"int_campaigns_enriched": inputs.enriched, "int_performance_metrics": inputs.metrics,
             "dim_advertisers": inputs.dim_advertisers, "dim_campaigns": inputs.dim_campaigns,
             "fact_performance": inputs.fact, "campaign_performance_summary": inputs.summary}
     models = suite_models(inputs.silver_advertisers, inputs.silver_campaigns, inputs.silver_performance, gold)
-    return run_suite(models, AS_OF)
+    return run_suite(models, as_of)
 
 
 # -- the same checks in DuckDB SQL -------------------------------------------------------

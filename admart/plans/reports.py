@@ -18,9 +18,9 @@ def segment_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return R.segment_performance(Inputs(spark, sf_dir, materialize=True).summary)
 
 
-def budget_pacing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    inputs = Inputs(spark, sf_dir)
-    return R.budget_pacing(inputs.dim_campaigns, inputs.fact, AS_OF)
+def budget_pacing(spark: SparkSession, sf_dir: str, as_of: str = AS_OF) -> DataFrame:
+    inputs = Inputs(spark, sf_dir, as_of=as_of)
+    return R.budget_pacing(inputs.dim_campaigns, inputs.fact, as_of)
 
 
 def daily_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,7 +29,8 @@ def daily_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def roi_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Top and bottom ten campaigns by all-time ROI."""
-    return R.roi_leaderboard(Inputs(spark, sf_dir, materialize=True).summary, LEADERBOARD_K)
+    inputs = Inputs(spark, sf_dir, materialize=True)
+    return R.roi_leaderboard(inputs.keep(inputs.summary, "summary"), LEADERBOARD_K)
 
 
 def executive_monthly_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,13 +65,13 @@ def campaign_flight_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     return R.campaign_flight_days(inputs.dim_campaigns, inputs.fact)
 
 
-def revenue_since_date(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return R.revenue_since(Inputs(spark, sf_dir).silver_performance, REVENUE_SINCE_DAY)
+def revenue_since_date(spark: SparkSession, sf_dir: str, day: str = REVENUE_SINCE_DAY) -> DataFrame:
+    return R.revenue_since(Inputs(spark, sf_dir).silver_performance, day)
 
 
-def revenue_by_campaign_name(spark: SparkSession, sf_dir: str) -> DataFrame:
+def revenue_by_campaign_name(spark: SparkSession, sf_dir: str, day: str = REVENUE_SINCE_DAY) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
-    return R.revenue_by_campaign_name(inputs.fact, inputs.dim_campaigns, REVENUE_SINCE_DAY)
+    return R.revenue_by_campaign_name(inputs.fact, inputs.dim_campaigns, day)
 
 
 def campaign_status_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

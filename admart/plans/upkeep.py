@@ -17,17 +17,15 @@ PROFILE_VALUE = 7
 LAKE_FORMAT = "parquet"
 
 
-def compact_table(spark: SparkSession, source: str, target: str, rows_per_file: int,
-                  part: str = "ingest_date", ddl: str | None = None) -> DataFrame:
-    """Rewrite a partitioned table's many small files as few large ones at a new location.
+def compact_table(lake: Lake, name: str, rows_per_file: int, part: str = "ingest_date", ddl: str | None = None) -> DataFrame:
+    """Rewrite a partitioned lake table's many small files as few large ones.
 
-    Readers switch over by reading ``target``; the source is left untouched.
+    The new files go to a new location. When they are complete, everybody who
+    reads the table by its name gets them; the old ones stay for readers that
+    have begun. ``ddl`` declares the columns of a table written by appends.
     """
-    reader = spark.read.schema(ddl) if ddl else spark.read
-    rows = reader.parquet(source)
-    upkeep.compaction_layout(rows, rows_per_file, part).write.mode("errorifexists").partitionBy(part).parquet(target)
-    reader = spark.read.schema(ddl) if ddl else spark.read
-    return reader.parquet(target).select(*rows.columns)
+    rows = lake.read(name, schema=ddl)
+    return lake.publish(upkeep.compaction_layout(rows, rows_per_file, part), name, [part])
 
 
 def zorder_cluster_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,7 +51,8 @@ def convert_parquet_to_lake(spark: SparkSession, sf_dir: str, fmt: str = LAKE_FO
     """Copy the plain Parquet bronze performance dataset into the lake's format, partitioned by load date."""
     source = read_bronze(spark, sf_dir, "performance")
     target = run_folder(spark, "convert_parquet_to_lake") + "/lake/bronze/performance"
-    source.write.format(fmt).mode("errorifexists").partitionBy("ingest_date").save(target)
+    # Rebalancing gathers each date's rows, so a date has few files however many tasks read the source.
+    source.hint("rebalance", "ingest_date").write.format(fmt).mode("errorifexists").partitionBy("ingest_date").save(target)
     return spark.read.format(fmt).schema(bronze_ddl("performance")).load(target).select(*source.columns)
 
 

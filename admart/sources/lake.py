@@ -85,8 +85,11 @@ class Lake:
         names = [n for n in names if n.endswith(".json")]
         if not names:
             return None
-        (row,) = self.spark.read.text(f"{folder.toString()}/{names[-1]}", wholetext=True).collect()
-        return json.loads(row.value)
+        newest = fs.open(_fs(self.spark, f"{folder.toString()}/{names[-1]}")[1])
+        try:
+            return json.loads(bytes(newest.readAllBytes()))
+        finally:
+            newest.close()
 
     def _switch(self, name: str, schema: StructType, part: str | None, folders: list[str]) -> None:
         """Make these folders the table: the index gets its final name only when it is complete."""
@@ -110,6 +113,12 @@ class Lake:
         writer.parquet(path)
         return [f"{folder}/{d}" for d in list_dirs(self.spark, path) if "=" in d] if part else [folder]
 
+    @staticmethod
+    def _widened(index: dict, df: DataFrame) -> StructType:
+        """The table's columns, then those that only ``df`` has."""
+        columns = StructType.fromJson(index["schema"])
+        return StructType([*columns.fields, *[f for f in df.schema.fields if f.name not in columns.names]])
+
     def exists(self, name: str) -> bool:
         return self._current(name) is not None or path_exists(self.spark, self.table_path(name) + "/_SUCCESS")
 
@@ -141,7 +150,14 @@ class Lake:
     # -- append-only and partition-level writes ---------------------------------------
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        """Add rows to an append-only table; each call adds new files, never rewrites old ones."""
+        """Add rows to a table; each call adds new files, never rewrites old ones.
+
+        A table that has been published keeps its own partition column.
+        """
+        index = self._current(name)
+        if index is not None:
+            self._switch(name, self._widened(index, df), index["part"], index["folders"] + self._write(df, name, index["part"]))
+            return
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -162,9 +178,7 @@ class Lake:
         new = self._write(df, name, part)
         value = lambda folder: unquote(folder.rsplit("/", 1)[-1].split("=", 1)[1])
         gone = {NULL_PARTITION if v is None else str(v) for v in touched or []} | {value(f) for f in new}
-        columns = StructType.fromJson(index["schema"])
-        columns = StructType([*columns.fields, *[f for f in df.schema.fields if f.name not in columns.names]])
-        self._switch(name, columns, part, [f for f in index["folders"] if value(f) not in gone] + new)
+        self._switch(name, self._widened(index, df), part, [f for f in index["folders"] if value(f) not in gone] + new)
         return self.read(name)
 
 

@@ -1,118 +1,79 @@
 """Silver performance and daily campaign totals kept current from a stream of bronze loads.
 
-The stream is keyed by performance id. Spark's state store keeps each id's
-newest version (newest load stamp, ties to the greatest row, as in batch
-silver), so a late row of any age or a correction is always judged against
-everything seen before, and nothing is dropped. For every id whose newest
-version changes, the keyed step emits the previous and the new version; each
-micro-batch then
-
-* rewrites only the silver month partitions those versions live in: the new
-  version goes in if valid, the old one goes out; an invalid newest version
-  removes the id;
-* recomputes the daily totals of every (campaign, day) the old or new version
-  belonged to, from silver itself.
-
-Both steps are pure functions of the state after the batch, so a replayed
-micro-batch writes the same result and the checkpoint makes the whole run
-exactly once across restarts.
+Every micro-batch appends the newest version of each id that it holds, valid or
+not, so it costs no more than its own rows. Silver is the newest stored version
+of every id, where that is valid: a correction replaces an earlier version, an
+invalid one removes the id, and a late row of any age is judged against
+everything seen before, by the same rule as batch silver.
+
+Stored versions are partitioned by ranges of ids. After every few micro-batches
+the ranges that they touched are rewritten with one version an id, which bounds
+what readers have to sort out. Appending or rewriting twice changes no result,
+so a replayed micro-batch does no harm and restarts resume exactly once.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from admart.operators import cleaning
-from admart.operators.dedup import TS
-from admart.sources.lake import Lake, month_key
+from admart.operators.dedup import TS, latest_per_key
+from admart.sources.lake import Lake
 from admart.sources.schemas import bronze_ddl
 
-PAYLOAD = ["campaign_id", "date", "impressions", "clicks", "conversions", "cost", "revenue"]
-STATE_DDL = ("ts timestamp, campaign_id int, date date, impressions bigint, clicks bigint, conversions bigint, "
-             "cost decimal(10,2), revenue decimal(10,2)")
-CHANGE_DDL = "role string, performance_id int, " + STATE_DDL
-_INTEGERS = {"campaign_id", "impressions", "clicks", "conversions"}
-SILVER = "silver/performance"
+PAYLOAD = cleaning.PERFORMANCE_COLUMNS[1:]
+VERSIONS = "silver/performance_versions"
 TOTALS = "gold/campaign_daily_totals"
+# Ids in one partition of the stored versions.
+IDS_PER_RANGE = 1_000_000
+# Micro-batches between two rewrites of the partitions that they touched.
+REWRITE_EVERY = 50
 
 
-def _value(column: str, v):
-    if v is None or (not isinstance(v, (str, bytes)) and pd.isna(v)):
-        return None
-    return int(v) if column in _INTEGERS else v
+def id_range(performance_id: str) -> Column:
+    return F.floor(F.col(performance_id) / IDS_PER_RANGE).cast("int")
 
 
-def _rank(version: tuple) -> tuple:
-    """Order of versions: newest stamp, then the greatest payload, NULL lowest."""
-    return tuple((v is not None, v) for v in version)
+def typed_loads(bronze: DataFrame) -> DataFrame:
+    """Typed bronze rows with a key, their partition and whether they are valid."""
+    return (cleaning.type_performance(bronze).filter(F.col("performance_id").isNotNull())
+            .select("performance_id", TS, *PAYLOAD, F.current_timestamp().alias("_silver_processed_at"),
+                    cleaning.performance_is_valid().alias("is_valid"), id_range("performance_id").alias("id_range")))
 
 
-def track_newest(key, batches, state):
-    """Per id: keep the newest version in state; emit the old and new version when it changes."""
-    previous = tuple(state.get) if state.exists else None
-    best = previous
-    for pdf in batches:
-        cols = [TS] + PAYLOAD
-        for row in pdf[cols].itertuples(index=False, name=None):
-            version = tuple(_value(c, v) for c, v in zip(cols, row))
-            if best is None or _rank(version) > _rank(best):
-                best = version
-    if best is not None and best != previous:
-        state.update(best)
-        rows = ([("old", key[0]) + previous] if previous is not None else []) + [("new", key[0]) + best]
-        yield pd.DataFrame(rows, columns=["role", "performance_id", "ts"] + PAYLOAD)
+def newest_versions(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, ["performance_id", "id_range"], [TS, *PAYLOAD])
 
 
-def version_changes(bronze_stream: DataFrame) -> DataFrame:
-    """Typed rows keyed by id, reduced to (old, new) version pairs for ids whose newest version changed."""
-    typed = cleaning.type_performance(bronze_stream).filter(F.col("performance_id").isNotNull())
-    return (typed.select("performance_id", TS, *PAYLOAD).groupBy("performance_id")
-            .applyInPandasWithState(track_newest, CHANGE_DDL, STATE_DDL, "update", GroupStateTimeout.NoTimeout))
-
-
-def daily_totals(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("campaign_id", "date").agg(
+def daily_totals(silver: DataFrame, by: tuple = ()) -> DataFrame:
+    return silver.groupBy(*by, "campaign_id", "date").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions"),
         F.sum("cost").cast("decimal(20,2)").alias("cost"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
 
 
-def apply_changes(lake: Lake, changes: DataFrame, with_totals: bool) -> None:
-    """Apply one micro-batch of version changes to silver (and the daily totals)."""
-    changes = changes.withColumnRenamed("ts", TS).persist()
-    try:
-        months = [r[0] for r in changes.select(month_key("date")).distinct().collect()]
-        if not months:
-            return
-        new = changes.filter(F.col("role") == "new")
-        fresh = (new.filter(cleaning.performance_is_valid())
-                 .select(*cleaning.PERFORMANCE_COLUMNS, F.current_timestamp().alias("_silver_processed_at"))
-                 .withColumn("metric_month", month_key("date")))
-        if lake.exists(SILVER):
-            current = lake.read(SILVER).filter(F.col("metric_month").isin(months))
-            kept = current.join(new.select("performance_id"), "performance_id", "left_anti")
-            lake.replace_partitions(kept.unionByName(fresh), SILVER, ["metric_month"], months)
-        else:
-            lake.publish(fresh, SILVER, ["metric_month"])
-        if not with_totals:
-            return
-        valid = changes.filter(cleaning.performance_is_valid())
-        groups = valid.select("campaign_id", "date").distinct()
-        silver_now = lake.read(SILVER).filter(F.col("metric_month").isin(months))
-        recomputed = (daily_totals(silver_now.join(groups, ["campaign_id", "date"], "left_semi"))
-                      .withColumn("metric_month", month_key("date")))
-        if lake.exists(TOTALS):
-            totals = lake.read(TOTALS).filter(F.col("metric_month").isin(months))
-            kept = totals.join(groups, ["campaign_id", "date"], "left_anti")
-            lake.replace_partitions(kept.unionByName(recomputed), TOTALS, ["metric_month"], months)
-        else:
-            lake.publish(recomputed, TOTALS, ["metric_month"])
-    finally:
-        changes.unpersist()
+def _ranges(rows: DataFrame) -> list[int]:
+    """The partitions that rows belong to; bounded by the number of partitions."""
+    return [r[0] for r in rows.select("id_range").distinct().collect()]
+
+
+def apply_loads(lake: Lake, rows: DataFrame, epoch: int, with_totals: bool) -> None:
+    """Store one micro-batch of typed rows and, if asked for, the daily totals of the partitions that it touched."""
+    rows = rows.withColumn("epoch", F.lit(epoch).cast("long"))
+    if lake.exists(VERSIONS):
+        lake.append(rows, VERSIONS)
+    else:
+        lake.publish(rows, VERSIONS, ["id_range"])
+    if with_totals:
+        ranges = _ranges(rows)
+        silver = newest_versions(lake.read(VERSIONS).filter(F.col("id_range").isin(ranges))).filter("is_valid")
+        lake.replace_partitions(daily_totals(silver, ("id_range",)), TOTALS, ["id_range"], ranges)
+    if epoch % REWRITE_EVERY == REWRITE_EVERY - 1:
+        stored = lake.read(VERSIONS)
+        ranges = _ranges(stored.filter(F.col("epoch") > epoch - REWRITE_EVERY))
+        lake.replace_partitions(newest_versions(stored.filter(F.col("id_range").isin(ranges))), VERSIONS, ["id_range"], ranges)
 
 
 def start_silver(spark: SparkSession, bronze_dir: str, lake_root: str, checkpoint: str, with_totals: bool = False,
@@ -122,17 +83,20 @@ def start_silver(spark: SparkSession, bronze_dir: str, lake_root: str, checkpoin
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lake = Lake(spark, lake_root)
-    changes = version_changes(reader.parquet(bronze_dir))
-    writer = (changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, epoch: apply_changes(lake, batch, with_totals)))
+    writer = (typed_loads(reader.parquet(bronze_dir)).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, epoch: apply_loads(lake, batch, epoch, with_totals)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_silver(lake: Lake) -> DataFrame:
-    return lake.read(SILVER).select(*cleaning.PERFORMANCE_COLUMNS, "_silver_processed_at")
+    """Silver performance: the newest version of every id, where it is valid."""
+    return newest_versions(lake.read(VERSIONS)).filter("is_valid").select(*cleaning.PERFORMANCE_COLUMNS, "_silver_processed_at")
 
 
 def read_totals(lake: Lake) -> DataFrame:
-    return lake.read(TOTALS).select("campaign_id", "date", "rows", "impressions", "clicks", "conversions",
-                                    "cost", "revenue")
+    """Daily totals per campaign, added up over the partitions that hold its ids."""
+    parts = lake.read(TOTALS)
+    sums = parts.groupBy("campaign_id", "date").agg(*[F.sum(c).alias(c) for c in parts.columns if c not in ("campaign_id", "date", "id_range")])
+    return sums.select("campaign_id", "date", "rows", "impressions", "clicks", "conversions",
+                       F.col("cost").cast("decimal(20,2)").alias("cost"), F.col("revenue").cast("decimal(20,2)").alias("revenue"))

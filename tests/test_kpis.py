@@ -63,3 +63,9 @@ def test_budget_tiers(spark):
     df = spark.createDataFrame([(Decimal("0"),), (Decimal("9999.99"),), (Decimal("10000"),), (Decimal("50000"),),
                                 (None,)], "b decimal(10,2)")
     assert [r[0] for r in df.select(K.budget_tier("b")).collect()] == ["Small", "Small", "Medium", "Large", None]
+
+
+def test_cents_to_dollars_rounds_half_away_from_zero(spark):
+    df = spark.createDataFrame([(12345,), (-150,), (150,), (0,), (None,)], "cents bigint")
+    got = [tuple(r) for r in df.select(K.cents_to_dollars("cents"), K.cents_to_dollars("cents", 0)).collect()]
+    assert got == [(Decimal("123.45"), 123), (Decimal("-1.50"), -2), (Decimal("1.50"), 2), (0, 0), (None, None)]

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from admart.plans.upkeep import compact_table
 from admart.sources.lake import Lake, partition_key
 
 
@@ -53,3 +54,17 @@ def test_published_partitions_prune_the_scan(spark, scratch):
     lake.publish(spark.createDataFrame([(1, "2024-01"), (2, "2024-02")], "a int, m string"), "t", ["m"])
     plan = lake.read("t").filter(F.col("m") == "2024-02").select("a")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(m" in plan and "ReadSchema: struct<a:int>" in plan
+
+
+def test_compaction_switches_readers_who_know_only_the_name(spark, scratch):
+    lake = Lake(spark, scratch)
+    for k in range(4):
+        lake.append(spark.range(k * 10, k * 10 + 10).selectExpr("id", "id % 2 AS day").repartition(3), "t", ["day"])
+    opened = lake.read("t")
+    files = lambda: lake.read("t").select(F.input_file_name(), "day").distinct().groupBy("day").count().agg(F.max("count")).first()[0]
+    assert files() > 4
+    compact_table(lake, "t", rows_per_file=20, part="day")
+    assert files() <= 2 and lake.read("t").count() == opened.count() == 40
+    # Later rows go to the compacted table.
+    lake.append(spark.createDataFrame([(99, 1, "x")], "id long, day long, more string"), "t", ["day"])
+    assert lake.read("t").filter("id = 99").first()["more"] == "x" and lake.read("t").count() == 41

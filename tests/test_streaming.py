@@ -18,7 +18,8 @@ def _land_loads(b, folder: str, loads) -> None:
             .coalesce(1).write.parquet(f"{folder}/load={load}")
 
 
-def test_stream_silver_and_totals_match_batch_across_a_restart(spark, scratch):
+def test_stream_silver_and_totals_match_batch_across_a_restart(spark, scratch, monkeypatch):
+    monkeypatch.setattr(silver, "REWRITE_EVERY", 2)
     b = bronze(spark, "performance", LOADS)
     loads = sorted({r[-1] for r in LOADS})
     _land_loads(b, f"{scratch}/in", loads[:2])
@@ -30,6 +31,8 @@ def test_stream_silver_and_totals_match_batch_across_a_restart(spark, scratch):
     expected = cleaning.clean_performance(b, "2025-01-01 00:00:00")
     got = silver.read_silver(lake).drop("_silver_processed_at")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.drop("_silver_processed_at").collect()))
+    versions = lake.read(silver.VERSIONS)
+    assert versions.filter("epoch < 4").count() == versions.filter("epoch < 4").select("performance_id").distinct().count()
     totals = sorted(map(tuple, silver.read_totals(lake).collect()))
     assert totals == sorted(map(tuple, silver.daily_totals(expected).select(*silver.read_totals(lake).columns).collect()))
 
@@ -46,3 +49,15 @@ def test_stream_ingest_lands_every_row_once(spark, scratch):
     landed = spark.read.parquet(f"{scratch}/bronze")
     assert landed.count() == len(LOADS)
     assert landed.filter(F.col("_batch_id").isNull() | F.col("ingest_date").isNull()).count() == 0
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    lake, rows = Lake(spark, scratch), silver.typed_loads(bronze(spark, "performance", LOADS))
+    for epoch in (0, 1, 1):
+        silver.apply_loads(lake, rows, epoch, with_totals=True)
+    once = Lake(spark, f"{scratch}-once")
+    silver.apply_loads(once, rows, 0, with_totals=True)
+    for read in (lambda of: silver.read_silver(of).drop("_silver_processed_at"), silver.read_totals):
+        assert sorted(map(tuple, read(lake).collect())) == sorted(map(tuple, read(once).collect()))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
