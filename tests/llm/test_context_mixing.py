@@ -9,7 +9,9 @@ import re
 
 import numpy as np
 
-from admart.llm.context_mixing import GATES, MixingModel, mixing_scores
+from admart.llm.context_mixing import SLICE, _numbers, _packed, huffman, mixing_scores
+from admart.llm.storage import Scratch
+from admart.llm.word_counts import count_words, score_texts
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -55,22 +57,13 @@ def test_next_word_probabilities_stay_below_one(spark):
     assert sum(10 ** r.score for r in mixing_scores(frame(texts), frame(learnt)).collect()) < 1
 
 
-def test_blocks_do_not_change_scores(spark):
+def test_rare_words_are_joined(spark):
     frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    learnt, new = frame(["a a a b b c", "a c d"]), frame(["a b c d e e", "a", "", "a a a b"]).coalesce(1)
-    full, few = ([tuple(r) for r in mixing_scores(new, learnt, n).sort("doc_id").collect()] for n in (1 << 20, 1))
-    assert np.allclose(np.array(full, float), np.array(few, float))
-
-
-def test_every_context_counts_for_itself(spark):
-    """However many contexts a corpus has, and however rare their words, each predicts its own next word."""
-    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    pairs = [(f"left{k}", f"right{k * 7919 % 60_000}") for k in range(60_000)]
-    learnt = [" ".join(f"{a} {b}" for a, b in random.Random(k).sample(pairs, len(pairs))) for k in range(3)]
-    right, wrong = " ".join(f"{a} {b}" for a, b in pairs[:500]), " ".join(f"{a} {b}" for (a, _), (_, b) in zip(pairs[:500], pairs[1:501], strict=True))
-    out = {r.doc_id: r for r in mixing_scores(frame([right, wrong]), frame(learnt)).collect()}
-    assert math.isclose(out[0].base_score, out[1].base_score, rel_tol=1e-9)
-    assert out[0].score > out[1].score + 500 * 3
+    scratch = Scratch(spark, "test")
+    counts = scratch.keep(count_words(frame(["a a a b b c", "a c d"])))
+    full, few = ([tuple(r) for r in score_texts(frame(["a b c d e e", "a"]), counts, scratch, common=n).sort("doc_id").collect()]
+                 for n in (100, 1))
+    assert np.allclose(np.array(full, float)[:, :5], np.array(few, float)[:, :5])
 
 
 def test_no_texts(spark):
@@ -81,10 +74,30 @@ def test_no_texts(spark):
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0.0) and math.isfinite(row.score)
 
 
-def test_shares_of_all_words_sum_to_one():
-    """After a pair of words seen 5 times, of which the latter was seen 9 times."""
-    model = MixingModel(tokens=40, words=4, texts=3, new_words=0.1, gates=np.zeros((2, GATES)) + [[0.3], [-0.4]], letters=np.empty(0))
-    after = [(20, 6, 4), (10, 3, 1), (7, 0, 0), (3, 0, 0), (0, 0, 0)]  # the last one is any new word
-    first = model.score(np.array([[9], [5], [5]]), np.array([0, 1]))[0]
-    total = sum(10 ** (model.score(np.array([[9, a], [5, b], [5, c]]), np.array([0, 2]))[0] - first) for a, b, c in after)
-    assert math.isclose(total, 1)
+def test_paths_are_prefix_free():
+    code = huffman(np.arange(9, dtype=np.uint64), np.array([50, 1, 1, 3, 9, 9, 2, 0, 7]), 5)
+    paths = ["".join(map(str, code.bits[a:b])) for a, b in zip(code.bounds[:-1], code.bounds[1:], strict=True)]
+    assert not any(p != q and q.startswith(p) for p in paths for q in paths) and sum(2.0 ** -len(p) for p in paths) == 1
+
+
+def test_learnt_and_new_texts_score_alike(spark):
+    """A text's own passages are in the tables, but do not dominate what they say."""
+    rng = random.Random(5)
+    learnt, new = made_up(rng, 1500), made_up(rng, 300)
+    frame = lambda texts: spark.createDataFrame([(k, t, 0.0) for k, t in enumerate(texts)], "doc_id long, text string, score double")
+    out = {r.doc_id: r.score / r.n_tokens for r in mixing_scores(frame(learnt[:300] + new), frame(learnt)).collect()}
+    mean = lambda ids: sum(out[k] for k in ids) / len(ids)
+    assert abs(mean(range(300)) - mean(range(300, 600))) < 0.05
+
+
+def test_repeated_rows_score_alike(spark):
+    docs = spark.createDataFrame([(1, "a b c zz"), (1, "a b c zz"), (None, "a b c zz")], "doc_id long, text string")
+    rows = mixing_scores(docs, spark.createDataFrame([(1, "a b c a b")], docs.schema)).collect()
+    assert len(rows) == 3 and len({r.score for r in rows}) == 1
+
+
+def test_packed_counts_come_back():
+    for most in (0, 255, 256, 70_000, 1 << 33):
+        counts = np.zeros(SLICE)
+        counts[3] = most
+        assert (_numbers(_packed(counts)) == counts).all()
