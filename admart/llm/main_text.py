@@ -1,22 +1,26 @@
 """Main text of web pages, told from boilerplate with a suffix array per host.
 
-Pages of one host are read together. Their word streams are concatenated and
-their suffixes sorted, so passages that stand on several pages lie next to each
-other. Elements whose tag or class says what they are need no such evidence:
-an article is kept whole, menus, adverts, forms and the like go. All other
-text loses the words that such repeated passages cover and keeps its unique runs.
-
-The pages of a large host are dealt out to several groups. Its passages are
-first counted by hash over the whole host, and each group is told which of its
-own are repeated.
+Elements whose tag or class says what they are need no evidence: menus, adverts,
+forms and the like go, and the text of articles is main text. But much of a page
+has no such mark, and sites also paste their notices into articles. So pages of
+one host are read together: their word streams are concatenated and their
+suffixes sorted, and equal passages lie next to each other. A passage that stands
+outside the articles of several pages is boilerplate. The words it covers are
+removed everywhere, inside articles too, and the unique runs stay. Passages that
+only articles share are text. Menus and footers are no evidence, as they quote
+headlines and first lines.
+
+The pages of a large host are dealt out to several groups. The passages around
+their articles are first counted over the whole host, and those found often
+enough join each group's streams.
 """
 
 from __future__ import annotations
 
-import hashlib
 import html
 import re
 import zlib
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +32,6 @@ from admart.llm.decontaminate import suffix_order
 from admart.llm.grouped import whole_groups
 from admart.llm.host_reputation import host_of
 from admart.llm.storage import Scratch
-from admart.llm.words import mix
 
 #: Pages and bytes of a host that are read together; larger hosts are dealt out by page, after their passages are counted.
 GROUP_PAGES = 500
@@ -103,13 +106,39 @@ def blocks_of(page: str) -> list[Block]:
     return found
 
 
-def repeated_words(streams: list[list[str]], length: int, pages: int) -> list[np.ndarray]:
-    """Per stream, which words lie in a passage of ``length`` words that stands in at least ``pages`` streams."""
+class Stream(NamedTuple):
+    """The visible words of a page, and which of them stand outside its articles."""
+    words: list[str]
+    outside: np.ndarray
+
+
+def stream_of(blocks: list[Block]) -> Stream:
+    words = [b.text.split(" ") for b in blocks]
+    return Stream([w for own in words for w in own], np.repeat(np.array([not b.article for b in blocks], bool), [len(own) for own in words]))
+
+
+def windows_outside(stream: Stream, length: int) -> np.ndarray:
+    """The words at which a passage begins that lies outside articles as a whole."""
+    inside = np.concatenate([[0], np.cumsum(~stream.outside)])
+    return np.flatnonzero(inside[length:] == inside[:-length]) if len(stream.words) >= length else np.empty(0, np.int64)
+
+
+def repeated_words(streams: list[Stream], length: int, pages: int, known: list[str] = ()) -> list[np.ndarray]:
+    """Per stream, which words lie in a boilerplate passage.
+
+    That is one of ``length`` words that stands outside the articles of at least
+    ``pages`` streams, or one of those ``known`` to do so over the whole host.
+    """
     codes: dict[str, int] = {}
-    text = np.array([c for s in streams for c in (*(codes.setdefault(w, len(codes) + 1) for w in s), 0)], np.int64)
-    bounds = np.concatenate([[0], np.cumsum([len(s) + 1 for s in streams])])
+    words = [s.words for s in streams] + [passage.split(" ") for passage in known]
+    text = np.array([c for own in words for c in (*(codes.setdefault(w, len(codes) + 1) for w in own), 0)], np.int64)
+    bounds = np.concatenate([[0], np.cumsum([len(own) + 1 for own in words])])
     covered = np.zeros(len(text) + 1, np.int64)
-    if len(text):
+    evidence = np.zeros(len(text), bool)
+    for lo, stream in zip(bounds.tolist(), streams):
+        evidence[lo + windows_outside(stream, length)] = True
+    evidence[bounds[len(streams):-1]] = True
+    if evidence.any():
         order = suffix_order(text, len(codes))
         padded = np.concatenate([text, np.zeros(length, np.int64)])
         whole, same = np.ones(len(order), bool), np.ones(len(order), bool)
@@ -120,98 +149,61 @@ def repeated_words(streams: list[list[str]], length: int, pages: int) -> list[np
             same[1:] &= word[1:] == word[:-1]
         run = np.cumsum(~same)
         owner = np.searchsorted(bounds, order, "right") - 1
-        pairs = np.unique(run[whole] * len(streams) + owner[whole])
-        often = np.bincount(pairs // len(streams), minlength=run[-1] + 1) >= pages
+        counts = whole & evidence[order]
+        pairs = np.unique(run[counts] * len(words) + owner[counts])
+        weight = np.where(pairs % len(words) < len(streams), 1, pages)
+        often = np.bincount(pairs // len(words), weights=weight, minlength=run[-1] + 1) >= pages
         hit = order[whole & often[run]]
         np.add.at(covered, hit, 1)
         np.add.at(covered, hit + length, -1)
     inside = np.cumsum(covered) > 0
-    return [inside[a:b - 1] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-
-
-def passage_hashes(streams: list[list[str]], length: int, hosts: list[int]) -> list[np.ndarray]:
-    """Per stream, the hash of its host and the ``length`` words that begin at each word but the last ones."""
-    codes: dict[str, int] = {}
-    found = []
-    for stream, host in zip(streams, hosts, strict=True):
-        for w in stream:
-            if w not in codes:
-                codes[w] = int.from_bytes(hashlib.blake2b(w.encode(), digest_size=8).digest(), "little")
-        words = np.array([codes[w] for w in stream], np.uint64)
-        n = max(len(words) - length + 1, 0)
-        hashes = np.full(n, host, np.int64).view(np.uint64)
-        for k in range(length):
-            hashes = mix(hashes + words[k:k + n])
-        found.append(hashes.view(np.int64))
-    return found
-
-
-def known_words(streams: list[list[str]], length: int, host: int, repeated: np.ndarray) -> list[np.ndarray]:
-    """Per stream, which words lie in a passage whose hash is in ``repeated``."""
-    out = []
-    for stream, hashes in zip(streams, passage_hashes(streams, length, [host] * len(streams)), strict=True):
-        change = np.zeros(len(stream) + 1, np.int64)
-        hit = np.flatnonzero(np.isin(hashes, repeated))
-        change[hit] += 1
-        change[hit + length] -= 1
-        out.append(np.cumsum(change[:-1]) > 0)
-    return out
-
+    return [inside[a:b - 1] for a, b in zip(bounds[:len(streams)], bounds[1:len(streams) + 1], strict=True)]
 
-def words_of(blocks: list[Block]) -> list[str]:
-    return [w for b in blocks for w in b.text.split(" ")]
 
-
-def main_texts(pages: list[str], length: int, least_pages: int, known: tuple[int, np.ndarray] | None = None) -> list[tuple[str, int]]:
-    """(main text, repeated words) of pages of one host: all of them, or some with what is ``known``, the host and its repeated passages."""
+def main_texts(pages: list[str], length: int, least_pages: int, known: list[str] = ()) -> list[tuple[str, int]]:
+    """(main text, boilerplate words) of pages of one host, with the passages ``known`` to be boilerplate there."""
     blocks = [blocks_of(p) for p in pages]
-    streams = [words_of(page) for page in blocks]
-    marks = repeated_words(streams, length, least_pages) if known is None else known_words(streams, length, *known)
     out = []
-    for page, words, repeated in zip(blocks, streams, marks, strict=True):
-        if any(b.article for b in page):
-            text = " ".join(b.text for b in page if b.article)
-        else:
-            text = " ".join(w for w, r in zip(words, repeated, strict=True) if not r)
-        out.append((text, int(np.count_nonzero(repeated))))
+    for page, repeated in zip(blocks, repeated_words([stream_of(page) for page in blocks], length, least_pages, known), strict=True):
+        marked = any(b.article for b in page)
+        at, kept = 0, []
+        for block in page:
+            words = block.text.split(" ")
+            if block.article == marked:
+                covered = repeated[at:at + len(words)]
+                kept.append(" ".join(w for w, r in zip(words, covered, strict=True) if not r) if covered.any() else block.text)
+            at += len(words)
+        out.append((" ".join(filter(None, kept)), int(np.count_nonzero(repeated))))
     return out
 
 
 def host_passages(pages: DataFrame, length: int, least_pages: int) -> DataFrame:
-    """(grp, passage): the hashes of passages that stand on ``least_pages`` pages of a host, for each group that has them.
+    """(host, passage): the passages that stand outside the articles of ``least_pages`` pages of a host.
 
-    ``pages`` has host, grp and the compressed html.
+    ``pages`` has host and the compressed html. Only what surrounds the articles is counted.
     """
 
     def run(batches):
         for batch in batches:
-            for lo in range(0, batch.num_rows, GROUP_PAGES):
-                some = batch.slice(lo, GROUP_PAGES)
-                streams = [words_of(blocks_of(zlib.decompress(page.as_buffer()).decode())) for page in some.column("html")]
-                own = [np.unique(x) for x in passage_hashes(streams, length, some.column("host").to_pylist())]
-                grp = np.repeat(some.column("grp").to_numpy(), [len(x) for x in own])
-                passage = np.concatenate(own)
-                order = np.lexsort((grp, passage))
-                grp, passage = grp[order], passage[order]
-                first = np.flatnonzero(np.concatenate([[True], (grp[1:] != grp[:-1]) | (passage[1:] != passage[:-1])])[:len(grp)])
-                yield pa.record_batch({"passage": pa.array(passage[first]), "grp": pa.array(grp[first]),
-                                       "pages": pa.array(np.diff(np.append(first, len(grp))))})
-
-    # Dealt out by passage once, the rows need no other shuffle for both sums.
-    parts = pages.select("host", "grp", "html").mapInArrow(run, "passage long, grp long, pages long").repartition("passage") \
-        .groupBy("passage", "grp").agg(F.sum("pages").alias("pages"))
-    return parts.groupBy("passage").agg(F.sum("pages").alias("pages"), F.collect_list("grp").alias("grps")) \
-        .where(F.col("pages") >= least_pages).select(F.explode("grps").alias("grp"), "passage")
+            counts: Counter = Counter()
+            for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
+                stream = stream_of(blocks_of(zlib.decompress(page.as_buffer()).decode()))
+                counts.update({(host, " ".join(stream.words[k:k + length])) for k in windows_outside(stream, length).tolist()})
+            yield pa.record_batch({"host": pa.array([h for h, _ in counts], pa.int64()), "passage": pa.array([p for _, p in counts], pa.string()),
+                                   "pages": pa.array(counts.values(), pa.int64())})
+
+    return pages.select("host", "html").mapInArrow(run, "host long, passage string, pages long") \
+        .groupBy("host", "passage").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= least_pages).select("host", "passage")
 
 
 def extract_main_text(pages: DataFrame, length: int = 6, least_pages: int = 3) -> DataFrame:
     """(page_id, url, text, repeated_words) for every row of ``pages`` (page_id long, url, html).
 
-    The text of articles is whole, even where pages share it. In pages without
-    an article, passages of ``length`` words or more that ``least_pages`` pages
-    of the host have in common are dropped. Null pages are empty; pages without
-    a host are read together. ``repeated_words`` counts the words of such
-    passages anywhere in the visible text.
+    The text is that of the articles, or all visible text of a page without one, less
+    passages of ``length`` words or more that stand outside the articles of
+    ``least_pages`` pages of the host. Null pages are empty; pages without a
+    host are read together. ``repeated_words`` counts the words of such passages
+    anywhere in the visible text.
     """
     def packed(batches):
         for batch in batches:
@@ -225,11 +217,12 @@ def extract_main_text(pages: DataFrame, length: int = 6, least_pages: int = 3) -
     # Stored, this table has a known size: while it is small, the join sends it to the pages and not the pages around.
     large = Scratch(pages.sparkSession, "main-text").keep(
         pages.groupBy(host.alias("host")).agg(parts.alias("parts")).where("parts > 1"))
-    parted = rows.join(large, "host", "left").withColumn(
-        "grp", F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))))).withColumn("host", F.when(F.col("parts") > 1, F.col("host")))
-    rows = parted.select("grp", "page_id", "url", "html", "host", F.lit(None).cast("long").alias("passage"))
+    parted = rows.join(large, "host", "left").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)).cast("long")))
+    rows = parted.select(F.xxhash64("host", "part").alias("grp"), "page_id", "url", "html", F.lit(None).cast("string").alias("passage"))
     if not large.isEmpty():
-        rows = rows.unionByName(host_passages(parted.where("host is not null"), length, least_pages), allowMissingColumns=True)
+        known = host_passages(parted.where("parts > 1"), length, least_pages).join(large, "host") \
+            .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)))
+        rows = rows.unionByName(known.select(F.xxhash64("host", "part").alias("grp"), "passage"), allowMissingColumns=True)
 
     def run(batches):
         for table, bounds in whole_groups(batches, "grp"):
@@ -237,9 +230,10 @@ def extract_main_text(pages: DataFrame, length: int = 6, least_pages: int = 3) -
                 group = table.slice(lo, hi - lo)
                 passage = group.column("passage")
                 some = group.filter(passage.is_null())
-                large_host = some.column("host")[0].as_py()
-                known = None if large_host is None else (large_host, passage.drop_null().to_numpy())
-                found = main_texts([zlib.decompress(x).decode() for x in some.column("html").to_pylist()], length, least_pages, known)
+                if not some.num_rows:
+                    continue
+                found = main_texts([zlib.decompress(x).decode() for x in some.column("html").to_pylist()], length, least_pages,
+                                   passage.drop_null().to_pylist())
                 yield from pa.table({"page_id": some.column("page_id"), "url": some.column("url"), "text": pa.array([t for t, _ in found], pa.string()),
                                      "repeated_words": pa.array([n for _, n in found], pa.int64())}).to_batches()
 

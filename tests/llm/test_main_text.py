@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from admart.llm import main_text
-from admart.llm.main_text import blocks_of, extract_main_text, repeated_words
+from admart.llm.main_text import Stream, blocks_of, extract_main_text, repeated_words
 
 FURNITURE = ('<head><title>T</title><style>p{}</style><script>var t="</p><article>";</script></head><body><nav><ul><li><a href="/x>">Menu</a>'
              '</li></ul></nav><!-- <article> --><div class="ad">Buy</div><header>Site</header>')
@@ -26,20 +26,30 @@ def test_articles():
 
 def test_repeated_passages():
     rng = np.random.default_rng(4)
-    streams = [[f"w{w}" for w in rng.integers(0, 4, rng.integers(0, 40))] for _ in range(12)]
-    for s, got in zip(streams, repeated_words(streams, 4, 3), strict=True):
+    streams = [Stream([f"w{w}" for w in rng.integers(0, 4, n)], rng.random(n) < 0.9) for n in rng.integers(0, 40, 12)]
+    known = ["w0 w0 w0 w0", "w3 w2 w1 w0"]
+    for (s, _), got in zip(streams, repeated_words(streams, 4, 3, known), strict=True):
         want = np.zeros(len(s), bool)
         for k in range(len(s) - 3):
-            if sum(any(o[j:j + 4] == s[k:k + 4] for j in range(len(o))) for o in streams) >= 3:
+            if " ".join(s[k:k + 4]) in known or sum(any(o[j:j + 4] == s[k:k + 4] and out[j:j + 4].all() for j in range(len(o))) for o, out in streams) >= 3:
                 want[k:k + 4] = True
         assert got.tolist() == want.tolist()
 
 
+def test_notices_go_from_articles_too(spark):
+    """What stands around three articles goes everywhere on that host; what only articles share stays."""
+    notice, shared = "we value your privacy and use cookies", "the council met on monday to vote again"
+    page = lambda k, inside: f"<div>{notice}</div><article><p>start{k} {inside}</p><p>{shared}</p></article>"
+    rows = [(k, "http://a.com", page(k, notice if k == 1 else "plain")) for k in range(4)] + [(9, "http://b.com", page(9, notice))]
+    out = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == {0: f"start0 plain {shared}", 1: f"start1 {shared}", 2: f"start2 plain {shared}", 3: f"start3 plain {shared}", 9: f"start9 {notice} {shared}"}
+
+
 def test_hosts(spark):
     line = "this site uses cookies to serve you better every day"
     rows = [(k, f"http://a.com/{k}", f"<body><div>{line}</div><div>page{k} tells{k} its{k} own{k} story{k}</div></body>") for k in range(5)]
     rows += [(9, "http://b.com/", f"<div>{line}</div>"), (10, None, None), (11, "http://a.com/x", ""),
-             (12, "http://a.com/y", f"{FURNITURE}<article>{line}</article>"), (13, "http://c.com", "<p>" + "long " * 50_000)]
+             (12, "http://d.com/y", f"{FURNITURE}<article>{line}</article>"), (13, "http://c.com", "<p>" + "long " * 50_000)]
     df = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
     out = {r.page_id: r.text for r in extract_main_text(df).collect()}
     assert out == {**{k: f"page{k} tells{k} its{k} own{k} story{k}" for k in range(5)}, 9: line, 10: "", 11: "", 12: line, 13: ("long " * 50_000).strip()}
