@@ -11,6 +11,10 @@ probability equal to their similarity. Small nodes are compared exhaustively.
 Large nodes branch again, by several further minwise values. Independent trees
 repeat this until the chance to miss a link is below one in a million.
 
+A node or group can also be large because all of it is nearly the same. So its
+documents are first compared with one of them. Those alike to it are linked
+already and need not meet each other; only the others still meet all of them.
+
 The sketches only decide which documents meet. Links are confirmed on the full
 sets, which are computed just for documents that have a candidate at all.
 """
@@ -18,6 +22,7 @@ sets, which are computed just for documents that have a candidate at all.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -96,19 +101,42 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, s1 long, s2 long, sketch binary")
 
 
-def in_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Deal groups out to cells in which every two members of a group meet at least once.
+def in_blocks(members: DataFrame, node_docs: int, node_shingles: int | None = None) -> DataFrame:
+    """Deal groups out to cells in which every two members meet, unless both are ``linked`` to their group's first one.
 
-    ``members`` has ``grp``, ``doc_id`` and more; ``sizes`` has ``grp`` and the
-    number of ``parts``. A group of one part is one cell. Others are cut into
-    parts by a hash of the id, and each pair of parts is a cell.
+    ``members`` has ``grp``, ``doc_id``, ``n_shingles``, ``linked`` and more. Both
+    the linked and the other members are cut into parts by a hash of the id. Each
+    part of the others meets itself and every other part in a cell of its own, so
+    a group of one part is one cell, and one in which all are linked has none.
     """
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    def parts(linked: bool):
+        own = F.when(F.col("linked") == linked, F.col("n_shingles"))
+        by_size = F.ceil(F.sum(own.cast("double")) / node_shingles) if node_shingles else F.lit(0)
+        return F.greatest(F.ceil(F.count(own) / node_docs), by_size, F.lit(0)).cast("long")
+
+    sizes = members.groupBy("grp").agg(parts(False).alias("others"), parts(True).alias("alike")).where("others > 0")
+    place = lambda n: F.pmod(F.xxhash64("doc_id"), F.greatest(F.col(n), F.lit(1)))
+    part = F.when(F.col("linked"), F.col("others") + place("alike")).otherwise(place("others"))
+    meets = F.when(F.col("linked"), F.col("others")).otherwise(F.col("others") + F.col("alike"))
     return (members.join(sizes, "grp").withColumn("part", part)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-            .withColumn("cell", F.when(F.col("parts") == 1, F.col("grp"))
-                        .otherwise(F.xxhash64("grp", F.least("part", "other"), F.greatest("part", "other"))))
-            .drop("part", "other", "parts", "grp"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)))
+            .withColumn("cell", F.xxhash64("grp", F.least("part", "other"), F.greatest("part", "other")))
+            .drop("part", "other", "others", "alike", "grp", "linked"))
+
+
+def least_agreeing(percent: int) -> int:
+    """Equal minwise values that two sets at the threshold have but for a negligible chance."""
+    return SKETCH * percent // 100 - 4 * int(np.ceil((SKETCH * percent * (100 - percent)) ** 0.5 / 100)) - 4
+
+
+def compare_with_first(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` (grp, doc_id, n_shingles, sketch) with their group's ``first_id`` and whether their sketches are alike, ``linked``."""
+    first = members.groupBy("grp").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first"))
+    equal = F.filter(F.sequence(F.lit(0), F.lit(SKETCH - 1)), lambda k: F.substring(F.col("sketch"), k * 4 + 1, F.lit(4))
+                     == F.substring(F.col("first.sketch"), k * 4 + 1, F.lit(4)))
+    sizes = (F.col("n_shingles"), F.col("first.n_shingles"))
+    alike = (F.size(equal) >= least_agreeing(percent)) & (100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+    return members.join(first, "grp").select(*members.columns, F.col("first.doc_id").alias("first_id"), alike.alias("linked"))
 
 
 def _forest(near: np.ndarray) -> list[tuple[int, int]]:
@@ -136,7 +164,7 @@ def _link_batch(ids: np.ndarray, pairs: list[tuple[int, int]]) -> pa.RecordBatch
 
 def sketch_links(cells: DataFrame, percent: int) -> DataFrame:
     """Links that join all members of a cell whose sketches look similar enough to be worth an exact comparison."""
-    least = SKETCH * percent // 100 - 4 * int(np.ceil((SKETCH * percent * (100 - percent)) ** 0.5 / 100)) - 4
+    least = least_agreeing(percent)
 
     def run(batches):
         for table, bounds in whole_groups(batches, "cell"):
@@ -220,28 +248,57 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, shingles binary")
 
 
-def tree_leaves(sets: DataFrame, scratch: Scratch, node_docs: int) -> DataFrame:
-    """(grp, doc_id, n_shingles, sketch): the nodes, of two documents or more, at which the trees stop branching."""
+def exact_with_first(candidates: DataFrame, groups: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """(grp, doc_id, first_id, linked): which members of ``groups`` (grp, doc_id) reach the threshold with their group's first one."""
+    first = groups.groupBy("grp").agg(F.min("doc_id").alias("first_id"))
+    whole = scratch.keep(candidates.join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    firsts = first.join(whole.select(F.col("doc_id").alias("first_id"), F.col("shingles").alias("first")), "first_id")
+
+    def run(batches):
+        for batch in batches:
+            linked = []
+            for own, other in zip(batch.column("shingles"), batch.column("first"), strict=True):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (own, other))
+                both = len(np.intersect1d(a, b, assume_unique=True))
+                linked.append(100 * both >= percent * (len(a) + len(b) - both))
+            yield batch.select(["grp", "doc_id", "first_id"]).append_column("linked", pa.array(linked, pa.bool_()))
+
+    return scratch.keep(candidates.join(groups.select("grp", "doc_id"), "doc_id").join(firsts, "grp")
+                        .select("grp", "doc_id", "first_id", "shingles", "first")
+                        .mapInArrow(run, "grp long, doc_id long, first_id long, linked boolean"))
+
+
+def tree_leaves(sets: DataFrame, scratch: Scratch, percent: int, node_docs: int) -> tuple[DataFrame, DataFrame]:
+    """The nodes at which the trees stop branching, and links (a, b) found on the way.
+
+    Nodes have two documents or more: grp, doc_id, n_shingles, sketch, and
+    whether it is ``linked`` to the first one. A large node branches only if many
+    of its documents are not.
+    """
     value = lambda k: F.substring("sketch", k * 4 + 1, 4)
     nodes = sets.select("doc_id", F.explode(F.array(*[F.xxhash64(F.lit(t), value(F.lit(t))) for t in range(TREES)]))
                         .alias("grp"))
-    leaves = []
+    leaves, links = [], []
     for depth in range(DEPTH):
         sizes = nodes.groupBy("grp").agg(F.count("*").alias("docs")).where("docs > 1")
         nodes = scratch.keep(nodes.join(sizes, "grp"))
-        last = depth == DEPTH - 1
-        leaves.append(nodes if last else nodes.where(F.col("docs") <= node_docs))
+        leaves.append(nodes.where(F.col("docs") <= node_docs).select("grp", "doc_id", F.lit(False).alias("linked")))
         large = nodes.where(F.col("docs") > node_docs)
-        if last or large.isEmpty():
+        if large.isEmpty():
             break
+        compared = scratch.keep(compare_with_first(large.select("grp", "doc_id").join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id"), percent))
+        links.append(compared.where("linked and doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
+        many = compared.groupBy("grp").agg(F.count_if(~F.col("linked")).alias("others")).where(F.col("others") > node_docs)
+        if depth == DEPTH - 1:
+            many = many.limit(0)
+        leaves.append(compared.join(many, "grp", "left_anti").select("grp", "doc_id", "linked"))
         # The node's own key picks the minwise values by which it branches, so all its documents use the same ones.
         pick = lambda b: F.pmod(F.xxhash64("grp", F.lit(b)), F.lit(SKETCH)).cast("int")
-        nodes = large.join(sets, "doc_id").select(
+        nodes = compared.join(many, "grp", "left_semi").select(
             "doc_id", F.explode(F.array(*[F.xxhash64("grp", F.lit(b), value(pick(b))) for b in range(BRANCHES)])).alias("grp"))
-    found = leaves[0]
-    for more in leaves[1:]:
-        found = found.union(more)
-    return found.select("grp", "doc_id").join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    found = reduce(DataFrame.union, leaves)
+    return (scratch.keep(found.join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")),
+            reduce(DataFrame.union, links) if links else sets.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, node_docs: int = NODE_DOCS,
@@ -263,19 +320,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, node_doc
     sets = scratch.keep(rows.join(equal.select("doc_id", "s1", "s2"), ["doc_id", "s1", "s2"], "left_semi")
                         .dropDuplicates(["doc_id", "s1", "s2"]))
 
-    leaves = scratch.keep(tree_leaves(sets, scratch, node_docs))
-    parts = lambda docs_in, shingles_in: F.greatest(F.ceil(docs_in / node_docs), F.ceil(shingles_in / node_shingles), F.lit(1))
-    leaf_sizes = leaves.groupBy("grp").agg(parts(F.count("*"), F.lit(0)).alias("parts"))
-    likely = connected_components(sketch_links(in_blocks(leaves, leaf_sizes), percent), scratch)
+    leaves, found = tree_leaves(sets, scratch, percent, node_docs)
+    likely = connected_components(found.union(sketch_links(in_blocks(leaves, node_docs), percent)), scratch)
 
     grouped = scratch.keep(likely.select(F.col("id").alias("doc_id"), F.col("component").alias("grp"))
                            .join(sets.select("doc_id", "n_shingles"), "doc_id"))
-    group_sizes = scratch.keep(grouped.groupBy("grp").agg(
-        parts(F.count("*") * F.lit(1.0), F.sum("n_shingles") * F.lit(1.0)).cast("long").alias("parts")))
+    large = grouped.groupBy("grp").agg(F.count("*").alias("docs"), F.sum(F.col("n_shingles").cast("double")).alias("shingles")) \
+        .where((F.col("docs") > node_docs) | (F.col("shingles") > node_shingles)).select("grp")
     chosen = grouped.select("doc_id").distinct()
     candidates = full_sets(docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi"), width)
-    cells = candidates.join(in_blocks(grouped.drop("n_shingles"), group_sizes), "doc_id")
-    links = scratch.keep(exact_links(cells, percent))
+    compared = exact_with_first(candidates, grouped.join(large, "grp", "left_semi"), percent, scratch)
+    members = grouped.join(compared.select("doc_id", "linked").distinct(), "doc_id", "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
+    cells = candidates.join(in_blocks(members, node_docs, node_shingles).drop("n_shingles"), "doc_id")
+    links = scratch.keep(exact_links(cells, percent).union(
+        compared.where("linked and doc_id <> first_id").select("doc_id", "first_id")))
 
     same = rows.join(copies, ["s1", "s2", "n_shingles"], "left").select("doc_id", "n_shingles", "first_id")
     groups = connected_components(links, scratch).select(F.col("id").alias("first_id"), "component")
