@@ -4,7 +4,9 @@ Two searches run side by side. Exact phrases such as "mit license" are found
 by comparing word hashes. Short notices, which scans and copies garble, are
 found with a bounded number of edits: a notice cut into one more seed than the
 edits allowed has at least one seed left intact (pigeonhole), so plain searches
-for the seeds locate all candidates, and fuzzy matching verifies them.
+for the seeds locate all candidates, and fuzzy matching verifies them. The words
+that name the license must stand there as they are, since few letters tell one
+license from another. A run of white space counts as one space.
 """
 
 from __future__ import annotations
@@ -15,26 +17,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from admart.llm.words import ALNUM, LOWER, hash_words, split_words, text_blocks
+from admart.llm.words import ALNUM, LOWER, SPACED, hash_words, split_words, text_blocks
 
 #: Phrases whose mention names a license, and the license's label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Short notices as they stand in published texts, lower-cased, and their labels.
+#: Short notices as they stand in published texts, lower-cased, and their labels. Brackets hold what names the license.
 NOTICES = {
-    "released under the mit license": "mit",
+    "released under the [mit] license": "mit",
     "permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
-    "licensed under the apache license, version 2.0": "apache",
-    "licensed under the gnu general public license": "gpl",
-    "licensed under the gnu lesser general public license": "lgpl",
+    "licensed under the [apache] license, version 2.0": "apache",
+    "licensed under the [gnu general] public license": "gpl",
+    "licensed under the gnu [lesser general] public license": "lgpl",
     "redistribution and use in source and binary forms, with or without modification": "bsd",
-    "subject to the terms of the mozilla public license": "mpl",
-    "licensed under cc by 4.0": "cc-by",
-    "licensed under cc by-sa 4.0": "cc-by-sa",
-    "licensed under cc by-nc 4.0": "cc-by-nc",
-    "creative commons attribution 4.0 international license": "cc-by",
-    "creative commons attribution-sharealike 4.0 international license": "cc-by-sa",
-    "creative commons attribution-noncommercial 4.0 international license": "cc-by-nc",
+    "subject to the terms of the [mozilla] public license": "mpl",
+    "licensed under cc [by] 4.0": "cc-by",
+    "licensed under cc [by-sa] 4.0": "cc-by-sa",
+    "licensed under cc [by-nc] 4.0": "cc-by-nc",
+    "creative commons [attribution] 4.0 international license": "cc-by",
+    "creative commons [attribution-sharealike] 4.0 international license": "cc-by-sa",
+    "creative commons [attribution-noncommercial] 4.0 international license": "cc-by-nc",
 }
 #: One edit is allowed for so many characters of a notice.
 CHARS_PER_EDIT = 12
@@ -45,6 +47,16 @@ def _seeds(notice: bytes, edits: int) -> list[tuple[int, bytes]]:
     return [(a, notice[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
+def _single_spaces(data: bytes, bounds: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The texts with one space for each run of white space, their bounds, and the place that each byte left came from."""
+    codes = np.frombuffer(data, np.uint8)
+    space = ~SPACED[codes]
+    follows = np.concatenate([[False], space[:-1]])
+    follows[bounds[:-1][bounds[:-1] < len(codes)]] = False
+    kept = np.flatnonzero(~(space & follows))
+    return np.where(space[kept], 0x20, codes[kept]).astype(np.uint8).tobytes(), np.searchsorted(kept, bounds), kept
+
+
 def find_notices(data: bytes, notices: dict[str, str], bounds: np.ndarray) -> list[tuple[int, int, str, int, int]]:
     """(start, end, label, edits, notice length) of the notices in lower-cased texts that lie one after another.
 
@@ -53,8 +65,11 @@ def find_notices(data: bytes, notices: dict[str, str], bounds: np.ndarray) -> li
     import regex
 
     found = set()
+    data, bounds, origin = _single_spaces(data, bounds)
     for notice, label in notices.items():
-        plain = notice.encode()
+        plain = notice.replace("[", "").replace("]", "").encode()
+        name = notice.partition("[")[2].partition("]")[0].encode()
+        named = regex.compile(rb"(?<![a-z0-9-])" + regex.escape(name) + rb"(?![a-z0-9-])" if name else b"")
         edits = len(plain) // CHARS_PER_EDIT
         pattern = regex.compile(b"(?b)(?:" + regex.escape(plain) + b"){e<=" + str(edits).encode() + b"}")
         starts = set()
@@ -69,8 +84,9 @@ def find_notices(data: bytes, notices: dict[str, str], bounds: np.ndarray) -> li
                 continue
             text = int(np.searchsorted(bounds, min(max(start, 0) + len(plain) // 2, len(data) - 1), "right")) - 1
             lo, hi = max(start - edits, int(bounds[text])), min(start + len(plain) + edits, int(bounds[text + 1]))
-            if m := pattern.search(data, lo, hi):
-                found.add((m.start(), m.end(), label, sum(m.fuzzy_counts), len(plain)))
+            m = pattern.search(data, lo, hi)
+            if m and named.search(data, m.start(), m.end()):
+                found.add((int(origin[m.start()]), int(origin[m.end() - 1]) + 1, label, sum(m.fuzzy_counts), len(plain)))
                 done = m.end() - edits
     chosen: list[tuple[int, int, str, int, int]] = []
     for match in sorted(found, key=lambda x: (x[3] / x[4], -x[4], x)):

@@ -39,6 +39,8 @@ class TextEncoder:
 
     They are computed by tiktoken, in a quarter of the time. It merges the pair
     with the lowest id first, so the file's merges must be numbered in order.
+    Texts that it refuses, such as those with a million spaces in a row, are
+    left to the tokenizers library itself.
     """
 
     def __init__(self, path: str):
@@ -55,11 +57,16 @@ class TextEncoder:
         special = {token.content: id_ for id_, token in tokenizer.get_added_tokens_decoder().items()}
         ranks = {bytes(byte[c] for c in token): id_ for token, id_ in vocabulary.items() if token not in special}
         self.dtype = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self._tokenizer = tokenizer
         self._encoding = tiktoken.Encoding(path, pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text."""
-        return np.array(self._encoding.encode(text, allowed_special="all"), self.dtype).tobytes()
+        try:
+            ids = self._encoding.encode(text, allowed_special="all")
+        except ValueError:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, self.dtype).tobytes()
 
 
 _encoders: dict[str, TextEncoder] = {}

@@ -30,23 +30,23 @@ QUALITY_SAMPLE = 3000
 
 URL_RULES = [Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"),
              Rule("allow", "org", "/fr/")]
-#: Words in host names that stand for gambling, quack medicine, pornography and advertising.
-UNWANTED_TOPICS = ["casino", "bet", "bets", "betting", "poker", "pills", "pharma", "adult", "porn", "xxx", "ads", "adserver"]
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's url judged by fixed rules, then by its host's reputation.
 
-    A page's address ends with the number of the document it shows, whose labels are the page's outcome:
-    bad if the document is of low quality or toxic. Pages of hosts that name an unwanted topic are bad as well.
+    A page's address ends with the number of the document it shows. The page is bad if that document is labelled
+    as toxic or of low quality or, where it has no such label, if a classifier fitted on the labels calls it toxic.
     """
-    pages, labels = read_table(spark, folder, "pages"), read_table(spark, folder, "labels")
+    pages, docs = read_table(spark, folder, "pages"), read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality", "toxic")
+    model = fit_toxicity(labelled_sample(docs, labels, "toxic", F.lit(True), TOXICITY_SAMPLE))
+    labelled = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    judged = score_toxicity(docs, model).join(labels, "doc_id", "left").groupBy("doc_id") \
+        .agg(F.max(F.coalesce(labelled, F.col("score") >= 0.5)).alias("bad"))
     number = F.regexp_extract(path_of(F.col("url")), r"/(\d{1,18})(?:\.\w+|/)?$", 1)
     shown = pages.select(host_of(F.col("url")).alias("host"), F.when(number != "", number).cast("long").alias("doc_id"))
-    labelled = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    outcomes = shown.join(labels, "doc_id", "left").select(
-        "host", F.when(F.col("host").rlike(rf"(^|[.-])({'|'.join(UNWANTED_TOPICS)})([.-]|$)"), True).otherwise(labelled).alias("bad"))
-    return judge_urls(pages, outcomes, URL_RULES)
+    return judge_urls(pages, shown.join(judged, "doc_id").select("host", "bad"), URL_RULES)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,11 +43,11 @@ def distinct_words(docs: DataFrame) -> DataFrame:
 
 
 def fit_toxicity(sample: DataFrame, groups: list[str] = GROUPS, penalty: float = 10.0, least_texts: int = 8,
-                 most_words: int = 500, ridge: float = 0.3, steps: int = 40) -> WordModel:
+                 ridge: float = 0.3, steps: int = 40) -> WordModel:
     """Fit the model on a bounded ``sample`` (label int, text).
 
     Only words in at least ``least_texts`` texts whose share of toxic ones is
-    out of line take part, the ``most_words`` clearest ones, and the groups.
+    clearly out of line take part, and the groups.
     Without both labels in the sample, the model scores every text alike.
     """
     rows = [(r["label"], np.frombuffer(r["words"], np.uint64)) for r in distinct_words(sample).toLocalIterator()]
@@ -62,7 +62,7 @@ def fit_toxicity(sample: DataFrame, groups: list[str] = GROUPS, penalty: float =
     toxic = np.bincount(codes, weights=y[doc], minlength=len(vocabulary))
     z = (toxic - texts * base) / np.sqrt(texts * base * (1 - base) + 1)
     clear = np.where(texts >= least_texts, np.abs(z), 0)
-    chosen = vocabulary[np.argsort(-clear, kind="stable")[:most_words]][np.sort(-clear)[:most_words] < -3]
+    chosen = vocabulary[clear > 3]
     group = np.unique(hash_words(groups))
     features = np.union1d(chosen, group)
     column = np.minimum(np.searchsorted(features, vocabulary), len(features) - 1)

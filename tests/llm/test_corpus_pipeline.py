@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import STAGES, remove_near_duplicates, run
+from corpus_pipeline import STAGES, remove_leaks, remove_near_duplicates, run
 
 
 def corpus(spark, folder):
@@ -47,3 +47,24 @@ def test_copies_with_repeated_or_missing_ids(spark, scratch):
     out = remove_near_duplicates(spark, docs, scratch)
     assert out.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in out.collect()) == sorted({(d or 0, t) for d, t in rows})
+
+
+def test_leaks_go_by_row(spark, scratch):
+    """Of two rows with one id, only the one that leaks goes; so does a leaking row without an id. Columns keep their values."""
+    passage = " ".join(f"item{k}" for k in range(12))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, passage, 7), (1, "clean text", 8), (None, f"so {passage} it is", 9), (None, "clean as well", 10), (2, None, 11), (3, "", 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row long")
+    for stage, gone in ((remove_leaks, {7, 9}), (remove_near_duplicates, set())):
+        out = stage(spark, docs, scratch)
+        assert out.columns == docs.columns
+        assert sorted(map(str, out.collect())) == sorted(str(r) for r in docs.collect() if r._row not in gone)
+
+
+def test_stages_pass_empty_tables_and_texts(spark, scratch):
+    corpus(spark, scratch)
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    odd = spark.createDataFrame([(1, None, None, None, None), (None, "", "en", "s", 0)], docs.schema)
+    for _, stage in STAGES:
+        assert stage(spark, docs.limit(0), scratch).collect() == []
+        assert stage(spark, odd, scratch).count() <= 2

@@ -37,3 +37,43 @@ def test_shares_shrink(spark):
 
 def test_no_pages(spark):
     assert judge(spark, []) == []
+
+
+def test_posterior_by_hand(spark):
+    """Each level's share is (bad + share above * strength) / (pages + strength), worked out here in plain Python."""
+    counts = {("a.x.com", "x.com", "com"): (40, 30), ("b.x.com", "x.com", "com"): (2, 0), ("c.y.com", "y.com", "com"): (50, 5),
+              ("d.y.com", "y.com", "com"): (9, 2), ("e.z.org", "z.org", "org"): (30, 1), ("f.w.org", "w.org", "org"): (12, 0)}
+    outcomes = [(host[0], k < bad) for host, (n, bad) in counts.items() for k in range(n)]
+
+    def level(k):
+        groups = {}
+        for host, (n, bad) in counts.items():
+            a, b = groups.get(host[k], (0, 0))
+            groups[host[k]] = (a + n, b + bad)
+        return groups
+
+    def strength(groups, mean):
+        several = [(n, bad) for n, bad in groups.values() if n > 1]
+        if len(several) < 2:
+            return 10.0
+        n = sum(a for a, _ in several)
+        spread = sum(a * (b / a - mean) ** 2 for a, b in several)
+        between = (spread - (len(several) - 1) * mean * (1 - mean)) / (n - sum(a * a for a, _ in several) / n)
+        return min(max(mean * (1 - mean) / between - 1, 1.0), 1000.0) if between > 0 else 1000.0
+
+    pages, bad = (sum(c[k] for c in counts.values()) for k in (0, 1))
+    mean = (bad + 1) / (pages + 2)
+    got = {r.host: r for r in host_reputation(spark.createDataFrame(outcomes, NONE)).collect()}
+    for host, (n, b) in counts.items():
+        share = mean
+        for k in (2, 1, 0):
+            a, own = level(k)[host[k]]
+            weight = strength(level(k), mean)
+            share = (own + share * weight) / (a + weight)
+        assert got[host[0]].pages == n and abs(got[host[0]].bad_share - share) < 1e-9
+        deviation = (share * (1 - share) / (n + strength(level(0), mean) + 1)) ** 0.5
+        assert abs(got[host[0]].bad_at_least - max(share - 1.64 * deviation, 0)) < 1e-9
+
+
+def test_repeated_pages_get_the_same_verdict(spark):
+    assert judge(spark, ["http://a.info/x"] * 3, [("a.info", True)] * 90) == [("a.info", "/x", None, "block")] * 3

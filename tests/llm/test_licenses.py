@@ -29,3 +29,13 @@ def test_notices_with_edits(spark):
     assert out[1].labels == ["cc-by-nc"] and out[2].labels == ["cc-by-sa"]
     assert out[3].labels == [] and out[3].score == 0 and out[4].labels == []
     assert scan(spark, []) == {}
+
+
+def test_names_of_licenses_take_no_edits(spark):
+    texts = ["licensed under cc by-nd 4.0", "released under the mpl license.", "Released under the\n    MIT license", "licensed  under\tcc\r\nby-sa 4.0",
+             "released undr the mit licence", "licensed under the gnu lesser general public license", "licensed under cc by 4.0", "  ", "released under the mitt license"]
+    out = scan(spark, texts * 2)
+    labels = [[], [], ["mit"], ["cc-by-sa"], ["mit"], ["lgpl"], ["cc-by"], [], []]
+    assert [[n.label for n in out[k].notices] for k in range(2 * len(texts))] == labels * 2
+    (span,) = out[2].notices
+    assert texts[2][span.start:span.end] == texts[2] and span.edits == 0

@@ -24,7 +24,7 @@ def test_ids_are_those_of_the_tokenizers_library():
     encoder, rng = TextEncoder(PATH), random.Random(3)
     parts = ["a", "the", "ing", "'s", "'S", "'re", "1", "٣", "é", "日", "\n", "\r\n", "\t", " ", "  ", "\u3000", "\x85", "!", "?<|", "<|endoftext|>", "🙂", "\x00"]
     texts = [t for t in TEXTS if t is not None] + ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(2000)]
-    texts += [" " * 100_000 + "a", "!" * 100_000, *(f"a{chr(c)}1{chr(c)} {chr(c)}{chr(c)}\n{chr(c)}" for c in range(0xD800))]
+    texts += [" " * 1_000_000 + "a", " " * 100_000 + "a", "!" * 100_000, *(f"a{chr(c)}1{chr(c)} {chr(c)}{chr(c)}\n{chr(c)}" for c in range(0xD800))]
     wanted = Tokenizer.from_file(PATH).encode_batch(texts, add_special_tokens=False)
     assert all(np.frombuffer(encoder.encode(t), encoder.dtype).tolist() == w.ids for t, w in zip(texts, wanted, strict=True))
 
