@@ -26,13 +26,13 @@ QUALITY_SAMPLE = 3000
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are more likely toxic than not; null and empty texts are not."""
     sample = labelled_sample(docs, read_table(spark, folder, "labels"), "toxic", F.lit(True), TOXICITY_SAMPLE)
     return drop_toxic(docs, fit_toxicity(sample))
 
 
 def remove_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose lines are mostly bad."""
+    """Drop documents whose lines are mostly bad; null and empty texts are judged like a text without any line."""
     sample = labelled_sample(docs, read_table(spark, folder, "labels"), "quality", F.lit(True), QUALITY_SAMPLE)
     return drop_poor(docs, fit_line_quality(sample))
 
@@ -40,26 +40,27 @@ def remove_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group whose five-word shingles are alike to 0.8 or more.
 
-    Rows count as documents of their own, also if they repeat a doc_id or have none.
+    Rows count as documents of their own, also if they repeat a doc_id or have none. Texts without words are like no other.
     """
     scratch = Scratch(spark, "near-duplicate-stage")
-    rows = numbered(docs, scratch)
-    alike = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), width=5, percent=80)
-    members = scratch.keep(alike.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW))
+    rows = numbered(docs.select(F.struct(*docs.columns).alias("doc")), scratch)
+    alike = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "doc.text"), width=5, percent=80)
+    members = scratch.keep(alike.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc.doc_id"), ROW))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW]
     groups = members.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
     others = members.join(groups, "component_id").where(F.col(ROW) != F.col("first")).select(ROW)
-    return rows.join(others, ROW, "left_anti").select(docs.columns)
+    return rows.join(others, ROW, "left_anti").select("doc.*")
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark"), window=10).where("n_hit > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold ten consecutive words of a benchmark item, each row by its own text; null texts hold none."""
+    rows = numbered(docs.select(F.struct(*docs.columns).alias("doc")), Scratch(spark, "leak-stage"))
+    leaks = find_leaks(rows.select(F.col(ROW).alias("doc_id"), "doc.text"), read_table(spark, folder, "benchmark"), window=10)
+    return rows.join(leaks.where("n_hit > 0").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token sequences of length 1024: a row for each piece of a document in one."""
+    """Token sequences of length 1024: a row for each piece of a document in one; a null or empty text is only an end."""
     return pack(docs, length=1024)
 
 
