@@ -22,9 +22,11 @@ from admart.session import build_session
 
 
 def _jobs() -> dict:
-    from admart.plans import gold, history, incremental, medallion, past_states, quality, reports, silver, upkeep
+    from admart.plans import (features, gold, history, incremental, medallion, monitoring, past_states, quality, refresh, reports,
+                              silver, upkeep)
     found = {}
-    for module in (silver, gold, quality, reports, history, incremental, medallion, past_states, upkeep):
+    for module in (silver, gold, quality, reports, history, incremental, medallion, past_states, features, refresh,
+                   monitoring, upkeep):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "sf_dir"] and not name.startswith("_"):

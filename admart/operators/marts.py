@@ -136,7 +136,11 @@ def campaign_day_totals(fact: DataFrame, date_col: str = "performance_date") ->
 
 def campaign_totals(fact: DataFrame) -> DataFrame:
     """All-time totals, weighted KPIs and activity span per campaign id."""
-    daily = campaign_day_totals(fact)
+    return totals_of_days(campaign_day_totals(fact))
+
+
+def totals_of_days(daily: DataFrame) -> DataFrame:
+    """The same totals from sums per campaign and day."""
     totals = daily.groupBy("campaign_id").agg(
         F.sum("impressions").alias("total_impressions"),
         F.sum("clicks").alias("total_clicks"),

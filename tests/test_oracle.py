@@ -6,10 +6,11 @@ import inspect
 
 import pytest
 
-from admart.plans import gold, history, incremental, medallion, past_states, quality, reports, silver, upkeep
+from admart.plans import (features, gold, history, incremental, medallion, monitoring, past_states, quality, refresh, reports,
+                          silver, upkeep)
 from tests.compare import compare_query, duck_connection
 
-MODULES = [silver, gold, quality, reports, history, incremental, medallion, upkeep, past_states]
+MODULES = [silver, gold, quality, reports, history, incremental, medallion, upkeep, past_states, features, refresh, monitoring]
 
 
 def _pairs():
