@@ -80,3 +80,32 @@ def test_suite_marks_tests_of_unbuilt_models_as_failed(spark):
     tests = [t for t in PQ.SUITE if t.model == "silver_advertisers"]
     out = Q.suite_for(models, tests, {}, {}).collect()
     assert {r["status"] for r in out} == {"fail"} and all(r["failures"] is None for r in out)
+
+
+def test_repeats_are_counted_and_nulls_are_not(spark):
+    rows = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (1, dt.date(2024, 1, 1)), (1, dt.date(2024, 1, 2)), (None, dt.date(2024, 1, 1)), (None, dt.date(2024, 1, 1)),
+                                  (2, None), (2, None)], "campaign_id int, performance_date date")
+    assert sorted(map(tuple, Q.check_unique(rows, "m", "campaign_id").collect())) == [("m", "campaign_id", "1", 3), ("m", "campaign_id", "2", 2)]
+    assert [tuple(r) for r in Q.check_grain(rows).collect()] == [(1, dt.date(2024, 1, 1), 2)]
+
+
+def test_dates_in_order_and_not_ahead(spark):
+    day = lambda d: dt.date(2024, 1, d)
+    rows = spark.createDataFrame([(1, day(2), day(1)), (2, day(1), day(1)), (3, None, day(1)), (4, day(1), None), (5, day(3), day(4))], "campaign_id int, start_date date, end_date date")
+    assert [r.campaign_id for r in Q.check_date_order(rows).collect()] == [1]
+    assert sorted(map(tuple, Q.check_no_future_dates(rows, "2024-01-01", "start_date").collect())) == [(day(2), 1), (day(3), 1)]
+
+
+def test_age_of_sources(spark):
+    at = lambda hours: dt.datetime(2024, 1, 10) - dt.timedelta(hours=hours)
+    source = lambda *ages: spark.createDataFrame([(at(h),) for h in ages], "_silver_processed_at timestamp")
+    graded = Q.source_freshness({"new": source(24, 90), "old": source(24.5), "stale": source(49), "none": source()}, "2024-01-10 00:00:00")
+    assert {r.source: (r.age_hours, r.status) for r in graded.collect()} == {"new": (24, "pass"), "old": (24.5, "warn"), "stale": (49, "error"), "none": (None, "error")}
+
+
+def test_active_campaigns_without_delivery_and_empty_tables(spark):
+    campaigns = spark.createDataFrame([(1, "Active"), (2, "Active"), (2, "Active"), (3, "active"), (None, "Active")], "campaign_id int, status string")
+    delivered = spark.createDataFrame([(1,), (None,)], "campaign_id int")
+    assert [r[0] for r in Q.check_active_campaigns_have_performance(campaigns, delivered).collect()] == [2]
+    counts = spark.createDataFrame([("gold", "a", 0), ("gold", "b", 1)], "layer string, table_name string, row_count long")
+    assert [tuple(r) for r in Q.check_layers_populated(counts).collect()] == [("gold", "a")]
