@@ -135,7 +135,7 @@ def sql_ratio(n: str, d: str, places: int = 2, factor: int = 1, default: str = "
             f"ELSE {default} END")
 
 
-def _dedup_sql(source: str, key: str, typed: list[str], order: list[str], lineage: bool) -> str:
+def dedup_sql(source: str, key: str, typed: list[str], order: list[str], lineage: bool) -> str:
     order_sql = ", ".join(f"{c} DESC NULLS LAST" for c in order)
     extra = ", _source_file, _batch_id, ingest_date" if lineage else ""
     cols = ", ".join(typed)
@@ -173,10 +173,10 @@ ADVERTISER_TYPED = [f"{sql_int('advertiser_id')} AS advertiser_id",
 ADVERTISER_ORDER = ["advertiser_name", "industry", "country", "account_manager"]
 
 # Typed and deduplicated, not yet validated (keeps _ingestion_timestamp and lineage).
-LATEST_PERFORMANCE_SQL = _dedup_sql("performance_loads", "performance_id", PERFORMANCE_TYPED,
+LATEST_PERFORMANCE_SQL = dedup_sql("performance_loads", "performance_id", PERFORMANCE_TYPED,
                                     PERFORMANCE_ORDER, True)
-LATEST_CAMPAIGNS_SQL = _dedup_sql("campaign_loads", "campaign_id", CAMPAIGN_TYPED, CAMPAIGN_ORDER, True)
-LATEST_ADVERTISERS_SQL = _dedup_sql("advertiser_loads", "advertiser_id", ADVERTISER_TYPED,
+LATEST_CAMPAIGNS_SQL = dedup_sql("campaign_loads", "campaign_id", CAMPAIGN_TYPED, CAMPAIGN_ORDER, True)
+LATEST_ADVERTISERS_SQL = dedup_sql("advertiser_loads", "advertiser_id", ADVERTISER_TYPED,
                                     ADVERTISER_ORDER, True)
 
 PERFORMANCE_VALID_SQL = (

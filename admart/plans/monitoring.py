@@ -9,7 +9,7 @@ from admart.functions.dates import date_spine
 from admart.operators import cleaning
 from admart.operators.dedup import TS
 from admart.plans.common import (ADVERTISER_ORDER, ADVERTISER_TYPED, CAMPAIGN_ORDER, CAMPAIGN_TYPED, PERFORMANCE_ORDER, PERFORMANCE_TYPED,
-                                 PERFORMANCE_VALID_SQL, TABLES, _dedup_sql, read_bronze)
+                                 PERFORMANCE_VALID_SQL, TABLES, dedup_sql, read_bronze)
 from admart.sources.schemas import FEED_COLUMNS
 
 USUAL_DAYS = 14
@@ -120,7 +120,7 @@ FEED_ANOMALY_MONITOR_SQL = (
 
 
 def _kept_sql(table: str, key: str, typed: list[str], order: list[str]) -> str:
-    return _dedup_sql(table, key, typed, [*order, "_source_file"], True)
+    return dedup_sql(table, key, typed, [*order, "_source_file"], True)
 
 
 SUMMARY_SOURCE_LINEAGE_SQL = (

@@ -29,7 +29,9 @@ def test_job_matches_its_sql(spark, data_dir, job, sql):
 
 ODD_JOBS = {"silver_clean_performance", "silver_clean_campaigns", "silver_clean_advertisers", "performance_metrics",
             "campaign_performance_summary", "quality_suite", "fact_incremental_replay", "snapshot_campaigns",
-            "performance_with_campaign_as_of", "check_table_contract", "segment_performance"}
+            "performance_with_campaign_as_of", "check_table_contract", "segment_performance",
+            "summary_incremental_refresh", "campaign_weekly_features", "budget_change_effects", "feed_anomaly_monitor",
+            "summary_source_lineage"}
 
 
 @pytest.mark.parametrize("job, sql", [p for p in _pairs() if p.id in ODD_JOBS])
