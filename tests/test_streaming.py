@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from admart.operators import cleaning
 from admart.sources.lake import Lake
 from admart.streaming import ingest, silver
-from tests.helpers import bronze
+from tests.helpers import bronze, stamp
 from tests.test_incremental import LOADS
 
 
@@ -61,3 +61,23 @@ def test_a_replayed_batch_changes_nothing(spark, scratch):
         assert sorted(map(tuple, read(lake).collect())) == sorted(map(tuple, read(once).collect()))
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_a_micro_batch_is_stored_in_one_folder_however_far_its_ids_lie_apart(spark, scratch):
+    lake = Lake(spark, scratch)
+    far = [(str(k * 40_000_000), "7", "2024-01-01", "100", "10", "1", "5.00", "6.00", 0) for k in range(1, 9)]
+    for epoch in range(2):
+        silver.apply_loads(lake, silver.typed_loads(bronze(spark, "performance", far)), epoch, with_totals=False)
+    assert len(lake._current(silver.VERSIONS)["folders"]) == 2 and silver.read_silver(lake).count() == 8
+
+
+def test_totals_follow_rows_that_move_or_go_across_merged_runs(spark, scratch, monkeypatch):
+    monkeypatch.setattr(silver, "REWRITE_EVERY", 2)
+    lake, b = Lake(spark, scratch), bronze(spark, "performance", LOADS)
+    # Some loads come twice, as after a stop, before and after runs are merged.
+    for epoch, load in [(0, 0), (1, 1), (2, 2), (2, 2), (3, 3), (3, 3), (4, 4), (4, 4)]:
+        batch = b.filter(F.col("_ingestion_timestamp") == F.lit(stamp(load)))
+        silver.apply_loads(lake, silver.typed_loads(batch), epoch, with_totals=True)
+        seen = cleaning.clean_performance(b.filter(F.col("_ingestion_timestamp") <= F.lit(stamp(load))), "2025-01-01 00:00:00")
+        totals = silver.read_totals(lake)
+        assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, silver.daily_totals(seen).select(*totals.columns).collect()))
