@@ -1,8 +1,10 @@
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from admart.functions import kpis as K
+from admart.operators import marts
 
 
 def test_safe_divide_edges(spark):
@@ -69,3 +71,18 @@ def test_cents_to_dollars_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(12345,), (-150,), (150,), (0,), (None,)], "cents bigint")
     got = [tuple(r) for r in df.select(K.cents_to_dollars("cents"), K.cents_to_dollars("cents", 0)).collect()]
     assert got == [(Decimal("123.45"), 123), (Decimal("-1.50"), -2), (Decimal("1.50"), 2), (0, 0), (None, None)]
+
+
+def test_generated_code_of_the_row_metrics_is_short_enough_to_be_compiled(spark):
+    silver = spark.createDataFrame([(1, 7, "2024-01-01", 100, 10, 1, "5", "6", "2025-01-01")], "performance_id int, campaign_id int, date string, "
+                                   "impressions bigint, clicks bigint, conversions bigint, cost string, revenue string, _silver_processed_at string")
+    typed = silver.withColumns({c: F.col(c).cast("decimal(10,2)") for c in ("cost", "revenue")})
+    plan = marts.performance_metrics(typed)._jdf.queryExecution()
+    code = spark._jvm.PythonSQLUtils.explainString(plan, "codegen")
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert all(int(size) <= 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", code))
+
+
+def test_ratios_of_values_too_large_for_the_fast_path_are_exact(spark):
+    df = spark.createDataFrame([(10 ** 14, 70_000)], "n bigint, d bigint")
+    assert df.select(K.safe_divide("n", "d", 4, 100)).first()[0] == 142857142857.1429
