@@ -68,6 +68,11 @@ def refresh_days(lake: Lake, performance: DataFrame) -> DataFrame:
     return lake.publish(days.filter("rows > 0").withColumn("loaded_until", ts_literal(newest) if newest else F.lit(None).cast("timestamp")), DAYS)
 
 
+def _by_advertiser(rows: DataFrame) -> DataFrame:
+    """Rows gathered by advertiser over all cores: there is little data, but a file to write for each advertiser."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "advertiser_id")
+
+
 def refresh_summary(lake: Lake, feeds: dict[str, DataFrame], as_of: str, at: str) -> DataFrame:
     """Bring the stored campaign summary up to date with the landed feeds; the first call creates it.
 
@@ -83,7 +88,7 @@ def refresh_summary(lake: Lake, feeds: dict[str, DataFrame], as_of: str, at: str
     current = marts.summarize(totals, enriched, marts.stg_advertisers(advertisers)).select(SUMMARY_COLUMNS)
     stamp = ts_literal(at).alias("refreshed_at")
     if not lake.exists(SUMMARY):
-        return lake.publish(current.select("*", stamp).hint("rebalance", "advertiser_id"), SUMMARY, ["advertiser_id"])
+        return lake.publish(_by_advertiser(current.select("*", stamp)), SUMMARY, ["advertiser_id"])
 
     row = lambda name: F.struct(*SUMMARY_COLUMNS).alias(name)
     pairs = lake.read(SUMMARY).select("campaign_id", row("old"), "refreshed_at").join(current.select("campaign_id", row("new")), "campaign_id", "full")
@@ -96,7 +101,7 @@ def refresh_summary(lake: Lake, feeds: dict[str, DataFrame], as_of: str, at: str
         return lake.read(SUMMARY)
     rows = compared.select("new.*", F.when(F.col("changed"), stamp).otherwise(F.col("refreshed_at")).alias("refreshed_at")) \
         .join(partitions, "advertiser_id", "left_semi").select(*SUMMARY_COLUMNS, "refreshed_at")
-    return lake.replace_partitions(rows.hint("rebalance", "advertiser_id"), SUMMARY, ["advertiser_id"], touched)
+    return lake.replace_partitions(_by_advertiser(rows), SUMMARY, ["advertiser_id"], touched)
 
 
 def summary_incremental_refresh(spark: SparkSession, sf_dir: str, cutoff: str = STORED_AT, at: str = REFRESHED_AT,

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from admart.operators.dedup import TS
 from admart.plans import refresh as R
-from admart.sources.lake import Lake
+from admart.sources.lake import Lake, data_files
 from tests.helpers import bronze, stamp
 
 PERFORMANCE = [
@@ -74,3 +74,10 @@ def test_feeds_without_rows_give_an_empty_summary_that_can_fill_up(spark, scratc
     lake = Lake(spark, scratch)
     assert _refresh(spark, lake, 0, "2024-01-02 00:00:00").collect() == []
     assert _refresh(spark, lake, 5, "2024-02-01 00:00:00").count() == 5
+
+
+def test_a_small_summary_is_written_by_several_tasks(spark, scratch):
+    lake = Lake(spark, scratch)
+    lake.publish(R._by_advertiser(spark.range(40).selectExpr("id AS advertiser_id", "1 AS n")), "t", ["advertiser_id"])
+    files = [f.rsplit("/", 1)[-1] for f in data_files(spark, f"{scratch}/t/_data/{lake._current('t')['folders'][0].split('/')[0]}")]
+    assert len(files) == 40 and len({f[:10] for f in files}) > 1
