@@ -1,4 +1,5 @@
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from admart.plans.upkeep import compact_table
@@ -68,3 +69,13 @@ def test_compaction_switches_readers_who_know_only_the_name(spark, scratch):
     # Later rows go to the compacted table.
     lake.append(spark.createDataFrame([(99, 1, "x")], "id long, day long, more string"), "t", ["day"])
     assert lake.read("t").filter("id = 99").first()["more"] == "x" and lake.read("t").count() == 41
+
+
+def test_only_columns_whose_values_repeat_get_dictionaries(spark, scratch):
+    rows = spark.range(0, 2000, 1, 1).select(F.col("id").cast("string").alias("performance_id"), F.lit("a").alias("_batch_id"))
+    lake = Lake(spark, scratch)
+    lake.append(rows, "appended")
+    for table in (lake.publish(rows, "published"), lake.read("appended")):
+        (file,) = table.inputFiles()
+        group = parquet.read_metadata(file.removeprefix("file://")).row_group(0)
+        assert [group.column(i).has_dictionary_page for i in range(2)] == [False, True]
