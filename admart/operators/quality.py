@@ -185,8 +185,20 @@ def check_table_contract(df: DataFrame, table_name: str, rules: dict) -> DataFra
 
 
 def contract_violations(df: DataFrame, rules: dict) -> DataFrame:
-    """One row: how many rows break at least one warehouse rule."""
-    return table_contract_flags(df, rules).agg(F.count_if(F.size("_rules") > 0).alias("violations"))
+    """One row: how many rows break at least one warehouse rule.
+
+    Rows are counted per key, so the table is read once and joined with nothing:
+    all rows of a NULL or repeated key count, else those that break another rule.
+    """
+    key = F.col(rules["key"])
+    broken = F.lit(False)
+    for c in rules["not_null"]:
+        broken = broken | F.col(c).isNull()
+    for c, n in rules["lengths"].items():
+        broken = broken | F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))
+    keys = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n"), F.count_if(broken).alias("_broken"))
+    rows = F.when(F.col("_key").isNull() | (F.col("_n") > 1), F.col("_n")).otherwise(F.col("_broken"))
+    return keys.agg(F.coalesce(F.sum(rows), F.lit(0)).alias("violations"))
 
 
 def check_positive_budgets(campaigns: DataFrame) -> DataFrame:
@@ -217,6 +229,15 @@ class Test:
     args: tuple = field(default=())
 
 
+def _per_test(row: DataFrame, model: str, labels: list[tuple[int, Test]]) -> DataFrame:
+    """One row per test from a single row that holds the failures of test i as ``t{i}``."""
+    stack = F.explode(F.array(*[
+        F.struct(F.lit(t.check).alias("check_name"), F.lit(model).alias("model"),
+                 F.lit(t.column).cast("string").alias("column_name"),
+                 F.col(f"t{i}").cast("bigint").alias("failures")) for i, t in labels]))
+    return row.select(stack.alias("r")).select("r.*")
+
+
 def suite_for(models: dict[str, DataFrame | None], tests: list[Test], keys: dict[str, str],
               singular: dict[str, tuple[str, DataFrame | None]]) -> DataFrame:
     """One row per declared test: failures and pass / fail.
@@ -237,7 +258,7 @@ def suite_for(models: dict[str, DataFrame | None], tests: list[Test], keys: dict
             rows = [(t.check, model, t.column, None) for t in model_tests]
             parts.append(spark.createDataFrame(rows, schema))
             continue
-        aggs, labels = [], []
+        aggs, labels, odd = [], [], []
         for i, t in enumerate(model_tests):
             c = F.col(t.column) if t.column else None
             if t.check == "not_null":
@@ -249,7 +270,8 @@ def suite_for(models: dict[str, DataFrame | None], tests: list[Test], keys: dict
             elif t.check == "accepted_values":
                 allowed = [str(v).lower() if isinstance(v, bool) else v for v in t.args]
                 s = c.cast("string")
-                aggs.append(F.count_distinct(F.when(s.isNotNull() & ~s.isin(allowed), s)).alias(f"t{i}"))
+                odd.append((i, t, F.when(s.isNotNull() & ~s.isin(allowed), s)))
+                continue
             elif t.check == "clicks_lte_impressions":
                 aggs.append(F.count_if(F.coalesce(F.col("clicks") > F.col("impressions"), F.lit(False)))
                             .alias(f"t{i}"))
@@ -265,13 +287,16 @@ def suite_for(models: dict[str, DataFrame | None], tests: list[Test], keys: dict
             else:
                 raise ValueError(f"unknown check {t.check}")
             labels.append((i, t))
+        distinct = [F.count_distinct(value).alias(f"t{i}") for i, _, value in odd]
+        if len(odd) > 1:
+            # Distinct counts over several columns copy every row for each of them: only rows with an odd value go there.
+            has_odd = F.coalesce(*[value for _, _, value in odd]).isNotNull()
+            parts.append(_per_test(df.filter(has_odd).agg(*distinct), model, [(i, t) for i, t, _ in odd]))
+        else:
+            aggs += distinct
+            labels += [(i, t) for i, t, _ in odd]
         if aggs:
-            row = df.agg(*aggs)
-            stack = F.explode(F.array(*[
-                F.struct(F.lit(t.check).alias("check_name"), F.lit(model).alias("model"),
-                         F.lit(t.column).cast("string").alias("column_name"),
-                         F.col(f"t{i}").cast("bigint").alias("failures")) for i, t in labels]))
-            parts.append(row.select(stack.alias("r")).select("r.*"))
+            parts.append(_per_test(df.agg(*aggs), model, labels))
     for name, (model, violations) in singular.items():
         if violations is None:
             parts.append(spark.createDataFrame([(name, model, None, None)], schema))

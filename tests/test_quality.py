@@ -109,3 +109,21 @@ def test_active_campaigns_without_delivery_and_empty_tables(spark):
     assert [r[0] for r in Q.check_active_campaigns_have_performance(campaigns, delivered).collect()] == [2]
     counts = spark.createDataFrame([("gold", "a", 0), ("gold", "b", 1)], "layer string, table_name string, row_count long")
     assert [tuple(r) for r in Q.check_layers_populated(counts).collect()] == [("gold", "a")]
+
+
+def test_contract_violations_need_no_join(spark):
+    df = spark.createDataFrame([(1, 5, None), (2, None, "long"), (3, 5, "long"), (3, 5, "a"), (None, 5, "a"), (None, None, "a"), (4, 5, "a")],
+                               "k int, n int, s string")
+    found = Q.contract_violations(df, {"key": "k", "not_null": ["n"], "lengths": {"s": 3}})
+    assert found.first()[0] == 5
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_rows_with_odd_values_are_copied_to_count_them(spark):
+    df = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", None), ("c", "y"), (None, "x")], "s string, t string")
+    tests = [Q.Test("accepted_values", "m", "s", ("a",)), Q.Test("accepted_values", "m", "t", ("x", "y")), Q.Test("not_null", "m", "t")]
+    suite = Q.suite_for({"m": df}, tests, {}, {})
+    assert {(r["check_name"], r["column_name"]): r["failures"] for r in suite.collect()} == {
+        ("accepted_values", "s"): 2, ("accepted_values", "t"): 0, ("not_null", "t"): 1}
+    plan = suite._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in plan.split("Expand", 1)[1]
