@@ -166,8 +166,9 @@ def bronze_load_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_fact_incremental(lake: Lake, name: str, metrics: DataFrame, built_at) -> DataFrame:
     """Load metrics rows newer than the fact's high-water mark, rewriting only touched month partitions.
 
-    The new rows are computed once and kept beside the fact: finding the
-    months they touch and replacing their keys reads them several times.
+    Finding the months that the new rows touch and replacing their keys reads
+    them several times, so the metrics should be those of a stored silver table:
+    it is a third as wide as the fact, and the KPIs follow from it row by row.
     Columns that only the new rows have are NULL on the rows already there.
     """
     target = lake.read(name) if lake.exists(name) else None
@@ -176,7 +177,6 @@ def load_fact_incremental(lake: Lake, name: str, metrics: DataFrame, built_at) -
         .withColumn("perf_month", month_key("performance_date"))
     if target is None:
         return lake.publish(new, name, ["perf_month"]).drop("perf_month")
-    new = lake.publish(new, f"{name}_load")
     rows, parts = I.rewrite_partitions(target, new, "performance_id", "perf_month")
     return lake.replace_partitions(rows, name, ["perf_month"], parts).drop("perf_month")
 
@@ -188,8 +188,8 @@ def fact_performance_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     name = "core/fact_performance"
     early = cleaning.clean_performance(bronze.filter(F.col(TS) <= F.lit(MERGE_CUTOFF).cast("timestamp")), TARGET_AT)
     load_fact_incremental(lake, name, marts.performance_metrics(early), TARGET_AT)
-    today = marts.performance_metrics(cleaning.clean_performance(bronze, AT))
-    return load_fact_incremental(lake, name, today, BUILT_AT)
+    today = lake.publish(cleaning.clean_performance(bronze, AT), "silver/performance")
+    return load_fact_incremental(lake, name, marts.performance_metrics(today), BUILT_AT)
 
 
 def reclean_touched(bronze: DataFrame, since, at) -> DataFrame:
@@ -210,8 +210,8 @@ def fact_load_new_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     name = "core/fact_performance"
     early = cleaning.clean_performance(bronze.filter(F.col(TS) < F.lit(NEW_COLUMN_FROM).cast("timestamp")), NEW_COLUMN_FROM)
     load_fact_incremental(lake, name, marts.performance_metrics(early), NEW_COLUMN_FROM)
-    metrics = marts.performance_metrics(reclean_touched(bronze, NEW_COLUMN_FROM, AT), ("source_file",))
-    return load_fact_incremental(lake, name, metrics, BUILT_AT)
+    recleaned = lake.publish(reclean_touched(bronze, NEW_COLUMN_FROM, AT), "silver/performance")
+    return load_fact_incremental(lake, name, marts.performance_metrics(recleaned, ("source_file",)), BUILT_AT)
 
 
 def fact_totals(fact: DataFrame, when: str) -> DataFrame:

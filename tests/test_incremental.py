@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -6,7 +7,7 @@ from admart.operators import cleaning, marts
 from admart.operators import incremental as I
 from admart.operators.dedup import TS
 from admart.plans.incremental import load_fact_incremental, reclean_touched, refresh_gold
-from admart.sources.lake import Lake
+from admart.sources.lake import Lake, list_names
 from tests.helpers import bronze, stamp
 
 # Made-up performance loads for the test: an id corrected to invalid and back, one
@@ -130,3 +131,15 @@ def test_full_refresh_drops_what_incremental_loading_left(spark, scratch):
     assert refresh() == [(7, 1, 1, "5.00", "5.00"), (8, 2, 1, "2.00", "1.00"), (9, 1, 1, "1.00", "1.00")]
     assert refresh() == [(7, 1, 1, "5.00", "5.00"), (8, 1, 1, "1.00", "1.00"), (9, 1, 1, "1.00", "1.00")]
     assert lake.exists("core/dim_campaigns") and lake.exists("analytics/campaign_performance_summary")
+
+
+def test_a_fact_load_stores_its_rows_only_in_the_fact(spark, scratch):
+    lake = Lake(spark, scratch)
+    silver = spark.createDataFrame([(1, 7, dt.date(2024, 1, 1), 10, 5, 1, Decimal("2.00"), Decimal("4.00"))],
+                                   "performance_id int, campaign_id int, date date, impressions bigint, clicks bigint, "
+                                   "conversions bigint, cost decimal(10,2), revenue decimal(10,2)")
+    for at in ("2024-02-01 06:00:00", "2024-02-02 06:00:00"):
+        metrics = marts.performance_metrics(silver.withColumn("_silver_processed_at", F.lit(at).cast("timestamp")))
+        fact = load_fact_incremental(lake, "fact", metrics, at)
+    assert [str(r["built_at"]) for r in fact.collect()] == ["2024-02-02 06:00:00"]
+    assert list_names(spark, scratch) == ["fact"]
