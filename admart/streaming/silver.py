@@ -58,8 +58,12 @@ def _add_up(totals: DataFrame) -> DataFrame:
 
 
 def total_changes(before: DataFrame, rows: DataFrame) -> DataFrame:
-    """What new rows change in the daily totals, given the versions stored before them."""
-    old = newest_versions(before.join(rows.select("performance_id").distinct(), "performance_id", "left_semi"))
+    """What new rows change in the daily totals, given the versions stored before them.
+
+    The new ids are hashed, so the stored versions, which grow, are not sorted to find theirs.
+    """
+    ids = rows.select("performance_id").distinct().hint("shuffle_hash")
+    old = newest_versions(before.join(ids, "performance_id", "left_semi"))
     gone = daily_totals(old.filter("is_valid"))
     kinds = dict(gone.dtypes)
     gone = gone.select("campaign_id", "date", *[(-F.col(c)).cast(kinds[c]).alias(c) for c in SUMS])

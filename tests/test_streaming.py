@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from admart.operators import cleaning
 from admart.sources.lake import Lake
+from admart.sources.schemas import bronze_ddl
 from admart.streaming import ingest, silver
 from tests.helpers import bronze, stamp
 from tests.test_incremental import LOADS
@@ -81,3 +82,9 @@ def test_totals_follow_rows_that_move_or_go_across_merged_runs(spark, scratch, m
         seen = cleaning.clean_performance(b.filter(F.col("_ingestion_timestamp") <= F.lit(stamp(load))), "2025-01-01 00:00:00")
         totals = silver.read_totals(lake)
         assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, silver.daily_totals(seen).select(*totals.columns).collect()))
+
+
+def test_stored_versions_are_not_sorted_to_find_those_of_new_rows(spark):
+    rows = silver.typed_loads(spark.createDataFrame([], bronze_ddl("performance")))
+    plan = silver.total_changes(rows, rows)._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
